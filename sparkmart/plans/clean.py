@@ -8,7 +8,7 @@ together, parents before children.  Every function ends by projecting onto its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -312,31 +312,68 @@ def clean_post_histories(posthistory: DataFrame, history_types: DataFrame, posts
 # ---------------------------------------------------------------------------- layer
 
 
-def build_clean_layer(raw: RawTables) -> dict[str, DataFrame]:
-    """All 15 clean tables as lazy DataFrames, parents before children.
+class CleanLayer(Mapping):
+    """The 15 clean tables as lazy DataFrames, each built on first use.
 
-    The result is a plan, not data: a load materializes the shared parents once
-    before building the children from them.
+    A query that needs two tables builds two (plus the parents they depend on), not
+    fifteen.  Iteration follows the parents-first order.
     """
-    spark = raw.spark
-    out: dict[str, DataFrame] = {}
-    out["users"] = clean_users(raw["users"])
-    out["badges"] = clean_badges(raw["badges"])
-    out["users_badges"] = clean_users_badges(raw["badges"], out["badges"])
-    out["post_types"] = clean_post_types(spark)
-    out["posts"] = clean_posts(raw["posts"])
-    out["posts_answers"] = clean_posts_answers(raw["posts"])
-    out["comments"] = clean_comments(raw["comments"], raw["posts"])
-    out["tags"] = clean_tags(raw["tags"], raw["posts"])
-    out["posts_tags"] = clean_posts_tags(raw["posthistory"], raw["tags"])
-    out["vote_types"] = clean_vote_types(spark)
-    out["votes"] = clean_votes(raw["votes"], out["vote_types"], raw["posts"])
-    out["post_link_types"] = clean_post_link_types(spark)
-    out["post_links"] = clean_post_links(raw["postlinks"], raw["posts"])
-    out["post_history_types"] = clean_post_history_types(spark)
-    out["post_histories"] = clean_post_histories(raw["posthistory"], out["post_history_types"], raw["posts"])
-    assert tuple(out) == CLEAN_ORDER
-    return out
+
+    def __init__(self, raw: RawTables):
+        self.raw = raw
+        self._tables: dict[str, DataFrame] = {}
+
+    def _build(self, name: str) -> DataFrame:
+        raw, spark = self.raw, self.raw.spark
+        if name == "users":
+            return clean_users(raw["users"])
+        if name == "badges":
+            return clean_badges(raw["badges"])
+        if name == "users_badges":
+            return clean_users_badges(raw["badges"], self["badges"])
+        if name == "post_types":
+            return clean_post_types(spark)
+        if name == "posts":
+            return clean_posts(raw["posts"])
+        if name == "posts_answers":
+            return clean_posts_answers(raw["posts"])
+        if name == "comments":
+            return clean_comments(raw["comments"], raw["posts"])
+        if name == "tags":
+            return clean_tags(raw["tags"], raw["posts"])
+        if name == "posts_tags":
+            return clean_posts_tags(raw["posthistory"], raw["tags"])
+        if name == "vote_types":
+            return clean_vote_types(spark)
+        if name == "votes":
+            return clean_votes(raw["votes"], self["vote_types"], raw["posts"])
+        if name == "post_link_types":
+            return clean_post_link_types(spark)
+        if name == "post_links":
+            return clean_post_links(raw["postlinks"], raw["posts"])
+        if name == "post_history_types":
+            return clean_post_history_types(spark)
+        if name == "post_histories":
+            return clean_post_histories(raw["posthistory"], self["post_history_types"], raw["posts"])
+        raise KeyError(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in CLEAN_SPECS:
+            raise KeyError(name)
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(CLEAN_ORDER)
+
+    def __len__(self) -> int:
+        return len(CLEAN_ORDER)
+
+
+def build_clean_layer(raw: RawTables) -> CleanLayer:
+    """All 15 clean tables, parents before children, built lazily on access."""
+    return CleanLayer(raw)
 
 
 # ---------------------------------------------------------------------------- jobs
