@@ -159,3 +159,81 @@ def apply_defaults(df: DataFrame, spec: TableSpec, as_of) -> DataFrame:
         if c not in df.columns
     }
     return df.withColumns(missing) if missing else df
+
+
+def _referencing(specs: Mapping[str, TableSpec], parent: str) -> list[tuple[str, object]]:
+    return [(name, fk) for name, spec in specs.items() for fk in spec.foreign_keys if fk.parent == parent]
+
+
+def propagate_deletes(
+    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], table: str, keys: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame, dict[str, dict[str, DataFrame]]]:
+    """Delete the rows of ``table`` whose key is in ``keys`` (one column, the key's name).
+
+    A key referenced through a blocking foreign key is not deleted; its rows all stay.
+    Cascading references lose their rows; set-NULL references keep their rows with the
+    column nulled.  Returns (changed tables, blocked keys, per-table counts frames with
+    ``deleted`` and ``nulled`` row sets) so callers can report what happened.
+    """
+    pk = specs[table].primary_key[0]
+    request = keys.select(F.col(keys.columns[0]).alias(pk)).distinct()
+    blockers = []
+    for child, fk in _referencing(specs, table):
+        if fk.on_delete == "block" and child in tables:
+            c = tables[child]
+            blockers.append(c.where(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias(pk)))
+    blocked = request.join(_union(blockers, request.limit(0)).distinct(), pk, "left_semi") if blockers else request.limit(0)
+    doomed = request.join(blocked, pk, "left_anti")
+
+    changed: dict[str, DataFrame] = {table: tables[table].join(doomed, pk, "left_anti")}
+    effects: dict[str, dict[str, DataFrame]] = {table: {"deleted": tables[table].join(doomed, pk, "left_semi")}}
+    for child, fk in _referencing(specs, table):
+        if child not in tables or fk.on_delete == "block":
+            continue
+        base = changed.get(child, tables[child])
+        d = doomed.select(F.col(pk).alias("__del"), F.lit(True).alias("__hit"))
+        j = base.join(d, base[fk.column] == d["__del"], "left").drop("__del")
+        hit = F.coalesce(F.col("__hit"), F.lit(False))
+        if fk.on_delete == "cascade":
+            effects.setdefault(child, {})["deleted"] = j.where(hit).drop("__hit")
+            changed[child] = j.where(~hit).drop("__hit")
+        else:
+            effects.setdefault(child, {})["nulled"] = j.where(hit).drop("__hit")
+            changed[child] = j.withColumn(
+                fk.column, F.when(hit, F.lit(None).cast(base.schema[fk.column].dataType)).otherwise(F.col(fk.column))
+            ).drop("__hit")
+    return changed, blocked, effects
+
+
+def propagate_key_updates(
+    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], table: str, mapping: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Re-key ``table`` by ``mapping`` (columns ``old``, ``new``) and cascade into references.
+
+    An old key referenced through a blocking foreign key keeps its old value everywhere.
+    Returns (changed tables, effective mapping with ``old``, ``new`` and ``blocked``).
+    """
+    pk = specs[table].primary_key[0]
+    blockers = []
+    for child, fk in _referencing(specs, table):
+        if fk.on_update == "block" and child in tables:
+            blockers.append(tables[child].where(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias("old")))
+    m = mapping.select("old", "new")
+    if blockers:
+        blocked_keys = _union(blockers, m.select("old").limit(0)).distinct().withColumn("__b", F.lit(True))
+        m = m.join(blocked_keys, "old", "left").withColumn("blocked", F.coalesce(F.col("__b"), F.lit(False))).drop("__b")
+    else:
+        m = m.withColumn("blocked", F.lit(False))
+    effective = m.where(~F.col("blocked")).select("old", "new")
+
+    def remap(df: DataFrame, column: str) -> DataFrame:
+        e = effective.select(F.col("old").alias("__old"), F.col("new").alias("__new"))
+        j = df.join(e, df[column] == e["__old"], "left")
+        return j.withColumn(column, F.coalesce(F.col("__new"), F.col(column))).drop("__old", "__new")
+
+    changed = {table: remap(tables[table], pk)}
+    for child, fk in _referencing(specs, table):
+        if child in tables and fk.on_update == "cascade":
+            changed[child] = remap(changed.get(child, tables[child]), fk.column)
+    final = m.select("old", F.when(F.col("blocked"), F.col("old")).otherwise(F.col("new")).alias("new"), "blocked")
+    return changed, final

@@ -9,7 +9,8 @@ table and rule, in the same commit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,38 +21,71 @@ from sparkmart.plans.specs import CLEAN_ORDER, CLEAN_SPECS
 from sparkmart.session import new_work_path
 from sparkmart.sources.raw import RawTables
 from sparkmart.sources.store import VersionedStore, new_run_id
+from sparkmart.spec import TableSpec
 
-QUARANTINE_TABLE = "_quarantine"
+STATUS = "row_status"
+PUBLISHED = "published"
+PUBLISHED_PART = f"{STATUS}={PUBLISHED}"
 
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    store_probe = VersionedStore(spark, path)
+    if store_probe.path_exists(path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def dependency_levels(specs: Mapping[str, TableSpec], order: Sequence[str]) -> list[list[str]]:
+    """Group tables so every table comes after the tables its foreign keys point at.
+
+    Tables of one level are independent of each other.
+    """
+    level: dict[str, int] = {}
+    for name in order:
+        parents = [fk.parent for fk in specs[name].foreign_keys if fk.parent in specs and fk.parent != name]
+        level[name] = 1 + max((level[p] for p in parents), default=-1)
+    return [[n for n in order if level[n] == k] for k in range(max(level.values()) + 1)]
+
+
 def check_layer(
-    built: dict[str, DataFrame], work: str, on_table_checked: Callable[[str], None] | None = None
+    built: Mapping[str, DataFrame],
+    store: VersionedStore,
+    run_id: str,
+    on_table_written: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
-    """Tag each built table's rows with ``__rule`` and write them under ``work``.
+    """Check and write every clean table of a run, parents first; return the published rows.
 
-    Parents are checked first; a child's foreign keys are tested against the parent's
-    rows that passed, which are read back from the written checked table.
+    Each table is written once, partitioned by ``row_status``: ``published`` for rows
+    that pass, or the first rule a row breaks.  A child's foreign keys are tested
+    against the parent's published rows as written, so children of held-back parents
+    are held back too.  Tables of one dependency level are independent, so their Spark
+    jobs are submitted together and share the cluster.
     """
-    spark = next(iter(built.values())).sparkSession
-    checked: dict[str, DataFrame] = {}
-    for name in CLEAN_ORDER:
+    spark = store.spark
+    published: dict[str, DataFrame] = {}
+
+    def one(name: str) -> tuple[str, DataFrame]:
         spec = CLEAN_SPECS[name]
-        parents = {
-            fk.parent: checked[fk.parent].where(F.col("__rule").isNull())
-            for fk in spec.foreign_keys
-            if fk.parent in checked
-        }
+        parents = {fk.parent: published[fk.parent] for fk in spec.foreign_keys if fk.parent in published}
         flagged = integrity.flag_violations(built[name], spec, parents)
-        path = f"{work}/{name}"
-        flagged.write.mode("errorifexists").parquet(path)
-        checked[name] = spark.read.parquet(path)
-        if on_table_checked:
-            on_table_checked(name)
-    return checked
+        flagged = flagged.withColumn(STATUS, F.coalesce(F.col("__rule"), F.lit(PUBLISHED))).drop("__rule")
+        store.write(name, flagged, run_id, partition_by=[STATUS])
+        if on_table_written:
+            on_table_written(name)
+        return name, _read_or_empty(spark, f"{store.path(name, run_id)}/{PUBLISHED_PART}", spec.schema)
+
+    for level in dependency_levels(CLEAN_SPECS, CLEAN_ORDER):
+        # Building a table may run small eager jobs (surrogate keys), so build in order first.
+        for name in level:
+            built[name]
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for name, df in pool.map(one, level):
+                published[name] = df
+    return published
 
 
 def load_clean_layer(
@@ -62,56 +96,58 @@ def load_clean_layer(
 ) -> DataFrame:
     """Build, check and publish the clean layer under ``target``.
 
-    Returns (table_name, published_rows, quarantined_rows) per clean table.  A stop at
-    any point leaves the previously committed layer as it was; running again publishes
-    a complete new layer exactly once.
+    Returns (table_name, published_rows, quarantined_rows) per clean table.  All 15
+    tables become visible together with one commit after every table was checked; a
+    stop at any point leaves the previously committed layer as it was, and running
+    again publishes a complete new layer exactly once.
     """
     raw = RawTables(spark, raw_dir)
-    built = build_clean_layer(raw)
-    work = new_work_path(spark, "clean-check")
-    checked = check_layer(built, work)
-
     store = VersionedStore(spark, target)
     run_id = new_run_id()
-    quarantine_parts = []
+    check_layer(build_clean_layer(raw), store, run_id, on_table_published)
+    store.commit(run_id, CLEAN_ORDER, {"layer": "clean"}, parts={n: PUBLISHED_PART for n in CLEAN_ORDER})
+    return layer_counts(spark, target)
+
+
+def _run_rows(spark: SparkSession, target: str) -> DataFrame:
+    """(table_name, row_status) of every row of the current run, all tables in one frame."""
+    store = VersionedStore(spark, target)
+    frames = []
     for name in CLEAN_ORDER:
-        t = checked[name]
-        store.write(name, t.where(F.col("__rule").isNull()).drop("__rule"), run_id)
-        bad = t.where(F.col("__rule").isNotNull())
-        quarantine_parts.append(
-            bad.select(
-                F.lit(name).alias("table_name"), F.col("__rule").alias("rule"),
-                F.to_json(F.struct(*[c for c in t.columns if c != "__rule"])).alias("row"),
-            )
-        )
-        if on_table_published:
-            on_table_published(name)
-    quarantine = quarantine_parts[0]
-    for q in quarantine_parts[1:]:
-        quarantine = quarantine.unionByName(q)
-    store.write(QUARANTINE_TABLE, quarantine, run_id, partition_by=["table_name"])
-    store.commit(run_id, [*CLEAN_ORDER, QUARANTINE_TABLE])
-
-    # Published and held-back counts of every table in one aggregate job over the checked rows.
-    tallies = [
-        checked[n].groupBy(F.lit(n).alias("table_name")).agg(
-            F.count_if(F.col("__rule").isNull()).alias("published_rows"),
-            F.count_if(F.col("__rule").isNotNull()).alias("quarantined_rows"),
+        c = store.current_commit(name)
+        frames.append(
+            spark.read.parquet(store.path(name, c["run_id"])).select(F.lit(name).alias("table_name"), STATUS)
         )
-        for n in CLEAN_ORDER
-    ]
-    total = tallies[0]
-    for t in tallies[1:]:
-        total = total.unionByName(t)
-    got = {r["table_name"]: (r["published_rows"], r["quarantined_rows"]) for r in total.collect()}
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def layer_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Published and held-back rows per clean table of the committed run, in one job."""
+    got = {
+        r["table_name"]: (r["p"], r["q"])
+        for r in _run_rows(spark, target).groupBy("table_name").agg(
+            F.count_if(F.col(STATUS) == PUBLISHED).alias("p"), F.count_if(F.col(STATUS) != PUBLISHED).alias("q")
+        ).collect()
+    }
     rows = [(n, int(got.get(n, (0, 0))[0]), int(got.get(n, (0, 0))[1])) for n in CLEAN_ORDER]
     return _summary(spark, rows, "table_name string, published_rows long, quarantined_rows long")
 
 
 def quarantine_report(spark: SparkSession, target: str) -> DataFrame:
-    """(table_name, rule, row_count) over the committed quarantine table."""
-    q = VersionedStore(spark, target).read(QUARANTINE_TABLE)
-    return q.groupBy("table_name", "rule").agg(F.count("*").alias("row_count"))
+    """(table_name, rule, row_count) over the held-back rows of the committed run."""
+    rows = _run_rows(spark, target).where(F.col(STATUS) != PUBLISHED)
+    return rows.groupBy("table_name", F.col(STATUS).alias("rule")).agg(F.count("*").alias("row_count"))
+
+
+def quarantined_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The held-back rows of one table, with the rule each broke."""
+    store = VersionedStore(spark, target)
+    c = store.current_commit(table)
+    rows = spark.read.parquet(store.path(table, c["run_id"]))
+    return rows.where(F.col(STATUS) != PUBLISHED).withColumnRenamed(STATUS, "rule")
 
 
 def quarantine_clean_layer(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
@@ -121,7 +157,7 @@ def quarantine_clean_layer(spark: SparkSession, raw_dir: str, target: str) -> Da
 
 def published_layer(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     store = VersionedStore(spark, target)
-    return {n: store.read(n) for n in CLEAN_ORDER}
+    return {n: store.read(n, CLEAN_SPECS[n].schema) for n in CLEAN_ORDER}
 
 
 # ---------------------------------------------------------------------------- layer checks
@@ -189,8 +225,8 @@ def published_clean_layer(raw: RawTables, materialize_to: str | None = None) ->
     """
     built = build_clean_layer(raw)
     if materialize_to:
-        checked = check_layer(built, materialize_to)
-        return {n: checked[n].where(F.col("__rule").isNull()).drop("__rule") for n in CLEAN_ORDER}
+        spark = raw.spark
+        return check_layer(built, VersionedStore(spark, materialize_to), new_run_id())
     return PublishedLayer(built)
 
 
@@ -214,3 +250,70 @@ class PublishedLayer(Mapping):
 
     def __len__(self) -> int:
         return len(CLEAN_ORDER)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# The layer checks restated over the clean-table statements of ``clean`` (DuckDB dialect).
+
+
+def _clean_ctes() -> str:
+    from sparkmart.plans import clean as C
+
+    sql = {
+        "users": C.CLEAN_USERS_SQL, "badges": C.CLEAN_BADGES_SQL, "users_badges": C.CLEAN_USERS_BADGES_SQL,
+        "post_types": C.CLEAN_POST_TYPES_SQL, "posts": C.CLEAN_POSTS_SQL,
+        "posts_answers": C.CLEAN_POSTS_ANSWERS_SQL, "comments": C.CLEAN_COMMENTS_SQL, "tags": C.CLEAN_TAGS_SQL,
+        "posts_tags": C.CLEAN_POSTS_TAGS_SQL, "vote_types": C.CLEAN_VOTE_TYPES_SQL, "votes": C.CLEAN_VOTES_SQL,
+        "post_link_types": C.CLEAN_POST_LINK_TYPES_SQL, "post_links": C.CLEAN_POST_LINKS_SQL,
+        "post_history_types": C.CLEAN_POST_HISTORY_TYPES_SQL, "post_histories": C.CLEAN_POST_HISTORIES_SQL,
+    }
+    return ",\n".join(f"c_{n} AS ({q})" for n, q in sql.items())
+
+
+def _check_not_null_sql() -> str:
+    parts = [
+        f"SELECT '{n}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS null_count FROM c_{n} WHERE {c} IS NULL"
+        for n in CLEAN_ORDER
+        for c in CLEAN_SPECS[n].not_null
+    ]
+    return f"WITH {_clean_ctes()}\nSELECT * FROM ({' UNION ALL '.join(parts)}) WHERE null_count > 0"
+
+
+def _check_domains_sql() -> str:
+    parts = [
+        f"SELECT '{n}' AS table_name, '{c}' AS column_name, {k}::INTEGER AS max_length, "
+        f"count(*) FILTER (WHERE length({c}) > {k})::BIGINT AS violations, max(length({c}))::INTEGER AS longest "
+        f"FROM c_{n}"
+        for n in CLEAN_ORDER
+        for c, k in CLEAN_SPECS[n].lengths.items()
+    ]
+    return f"WITH {_clean_ctes()}\nSELECT * FROM ({' UNION ALL '.join(parts)}) WHERE violations > 0"
+
+
+def _check_foreign_keys_sql() -> str:
+    parts = [
+        f"SELECT '{n}' AS table_name, '{fk.column}' AS column_name, '{fk.parent}' AS parent_table, "
+        f"count(*)::BIGINT AS orphan_count FROM c_{n} WHERE {fk.column} IS NOT NULL "
+        f"AND {fk.column} NOT IN (SELECT {fk.parent_column} FROM c_{fk.parent} WHERE {fk.parent_column} IS NOT NULL)"
+        for n in CLEAN_ORDER
+        for fk in CLEAN_SPECS[n].foreign_keys
+    ]
+    return f"WITH {_clean_ctes()}\nSELECT * FROM ({' UNION ALL '.join(parts)}) WHERE orphan_count > 0"
+
+
+def _check_primary_keys_sql() -> str:
+    parts = []
+    for n in CLEAN_ORDER:
+        pk = CLEAN_SPECS[n].primary_key
+        text = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), 'NULL')" for c in pk)
+        parts.append(
+            f"SELECT '{n}' AS table_name, {text} AS key_value, count(*)::BIGINT AS occurrences "
+            f"FROM c_{n} GROUP BY {', '.join(pk)} HAVING count(*) > 1"
+        )
+    return f"WITH {_clean_ctes()}\nSELECT * FROM ({' UNION ALL '.join(parts)})"
+
+
+CHECK_NOT_NULL_SQL = _check_not_null_sql()
+CHECK_DOMAINS_SQL = _check_domains_sql()
+CHECK_FOREIGN_KEYS_SQL = _check_foreign_keys_sql()
+CHECK_PRIMARY_KEYS_SQL = _check_primary_keys_sql()

@@ -53,11 +53,17 @@ class VersionedStore:
         writer.parquet(path)
         return path
 
-    def commit(self, run_id: str, tables: Iterable[str], info: dict | None = None) -> None:
-        """Publish a run's tables at once by creating its commit marker."""
+    def commit(
+        self, run_id: str, tables: Iterable[str], info: dict | None = None, parts: dict[str, str] | None = None
+    ) -> None:
+        """Publish a run's tables at once by creating its commit marker.
+
+        ``parts`` names, per table, the sub-folder of its run folder that holds the
+        published rows (for tables written together with their held-back rows).
+        """
         fs, _ = _fs(self.spark, self.root)
         jvm = self.spark.sparkContext._jvm
-        body = json.dumps({"run_id": run_id, "tables": list(tables), "info": info or {}})
+        body = json.dumps({"run_id": run_id, "tables": list(tables), "info": info or {}, "parts": parts or {}})
         tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/.{run_id}.tmp")
         final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{run_id}")
         out = fs.create(tmp, False)
@@ -86,15 +92,32 @@ class VersionedStore:
             out.append(json.loads(data.decode("utf-8")))
         return sorted(out, key=lambda c: c["run_id"])
 
+    def current_commit(self, table: str) -> dict | None:
+        hits = [c for c in self.commits() if table in c["tables"]]
+        return hits[-1] if hits else None
+
     def current_run(self, table: str) -> str | None:
-        runs = [c["run_id"] for c in self.commits() if table in c["tables"]]
-        return runs[-1] if runs else None
+        c = self.current_commit(table)
+        return c["run_id"] if c else None
 
-    def read(self, table: str) -> DataFrame:
-        run_id = self.current_run(table)
-        if run_id is None:
+    def current_path(self, table: str) -> str:
+        c = self.current_commit(table)
+        if c is None:
             raise FileNotFoundError(f"no published version of {table!r} under {self.root}")
-        return self.spark.read.parquet(self.path(table, run_id))
+        base = self.path(table, c["run_id"])
+        part = c.get("parts", {}).get(table)
+        return f"{base}/{part}" if part else base
+
+    def read(self, table: str, schema=None) -> DataFrame:
+        """The published version of ``table``; an empty frame of ``schema`` if it has no rows."""
+        path = self.current_path(table)
+        if schema is not None and not self.path_exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path)
+
+    def path_exists(self, path: str) -> bool:
+        fs, p = _fs(self.spark, path)
+        return bool(fs.exists(p))
 
     def exists(self, table: str) -> bool:
         return self.current_run(table) is not None
