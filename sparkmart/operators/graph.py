@@ -45,9 +45,11 @@ def connected_components(
         jumped = jumped.checkpoint() if (i + 1) % checkpoint_every == 0 else jumped.cache()
         old = labels.select("node", F.col("label").alias("old"))
         changed = jumped.join(old, "node").where(F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
+    und.unpersist()
     return labels.select("node", F.col("label").alias("component"))
 
 

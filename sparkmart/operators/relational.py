@@ -85,12 +85,13 @@ def keep_with_parent(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> D
     A semi join never duplicates a child row.  Spark picks broadcast or a shuffled
     join from the parent's measured size (AQE), so a large parent is never broadcast.
     """
-    return child.join(parent.select(F.col(pk).alias(fk)), on=fk, how="left_semi")
+    return child.join(parent.select(F.col(pk).alias(fk)), on=fk, how="left_semi").select(*child.columns)
 
 
 def keep_known_codes(df: DataFrame, column: str, codes: DataFrame, code_col: str) -> DataFrame:
     """Keep rows whose code is in a small code table (broadcast: code tables are literal)."""
-    return df.join(F.broadcast(codes.select(F.col(code_col).alias(column))), on=column, how="left_semi")
+    small = F.broadcast(codes.select(F.col(code_col).alias(column)))
+    return df.join(small, on=column, how="left_semi").select(*df.columns)
 
 
 def keep_valid_edges(
@@ -155,3 +156,13 @@ def surrogate_key(df: DataFrame, order: Sequence[str | Column], out: str, start:
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (part + 1).cast("int"))
     local = F.col("__rid").bitwiseAND(F.lit((1 << 33) - 1))
     return numbered.withColumn(out, offset + local + F.lit(start)).drop("__rid")
+
+
+def keyed_by(df: DataFrame, natural_key: str, out: str, start: int = 1) -> DataFrame:
+    """Add dense keys following ``natural_key`` order, numbering only the key column.
+
+    Only the narrow key column is range-shuffled and checkpointed; the wide rows meet
+    their keys in one join, so long texts never travel through the numbering.
+    """
+    keys = surrogate_key(df.select(natural_key).distinct(), [natural_key], out, start)
+    return df.join(keys, natural_key)

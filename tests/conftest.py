@@ -46,6 +46,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
