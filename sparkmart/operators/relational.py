@@ -158,11 +158,20 @@ def surrogate_key(df: DataFrame, order: Sequence[str | Column], out: str, start:
     return numbered.withColumn(out, offset + local + F.lit(start)).drop("__rid")
 
 
-def keyed_by(df: DataFrame, natural_key: str, out: str, start: int = 1) -> DataFrame:
-    """Add dense keys following ``natural_key`` order, numbering only the key column.
-
-    Only the narrow key column is range-shuffled and checkpointed; the wide rows meet
-    their keys in one join, so long texts never travel through the numbering.
+def stable_key(df: DataFrame, natural_key: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add a distinct positive key per row in a single pass, without a checkpoint.
+
+    Rows are hash-partitioned on the natural key into a fixed number of partitions and
+    sorted inside each, so every partition's contents and order are the same on every
+    computation; the key is the partition number and position (``monotonically_increasing_id``
+    + 1).  A recomputed task after a lost executor therefore yields the same keys.  Keys
+    are unique and stable for the same input and partition count, but not consecutive.
+    The natural key must be unique.
     """
-    keys = surrogate_key(df.select(natural_key).distinct(), [natural_key], out, start)
-    return df.join(keys, natural_key)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        df.repartition(n, F.col(natural_key))
+        .sortWithinPartitions(natural_key)
+        .withColumn(out, F.monotonically_increasing_id() + F.lit(1))
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkmart.operators import integrity
 from sparkmart.plans.clean import build_clean_layer
 from sparkmart.plans.specs import CLEAN_ORDER, CLEAN_SPECS
-from sparkmart.session import new_work_path
+from sparkmart.session import ensure_checkpoint_dir, new_work_path
 from sparkmart.sources.raw import RawTables
 from sparkmart.sources.store import VersionedStore, new_run_id
 from sparkmart.spec import TableSpec
@@ -79,9 +79,8 @@ def check_layer(
         return name, _read_or_empty(spark, f"{store.path(name, run_id)}/{PUBLISHED_PART}", spec.schema)
 
     for level in dependency_levels(CLEAN_SPECS, CLEAN_ORDER):
-        # Building a table may run small eager jobs (surrogate keys), so build in order first.
-        for name in level:
-            built[name]
+        # A table's parents were built at an earlier level, so the tables of one level
+        # (including any small eager jobs their build runs) proceed independently.
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             for name, df in pool.map(one, level):
                 published[name] = df
@@ -231,18 +230,31 @@ def published_clean_layer(raw: RawTables, materialize_to: str | None = None) ->
 
 
 class PublishedLayer(Mapping):
-    """Lazy published clean tables: each checked on first use against its published parents."""
+    """Lazy published clean tables: each checked on first use against its published parents.
 
-    def __init__(self, built: Mapping[str, DataFrame]):
+    Tables that other tables reference (users, badges, posts, tags) are checkpointed to the
+    shared folder when first checked, so each child's check joins a materialized parent
+    instead of repeating the parent's own checks inside its plan.
+    """
+
+    def __init__(self, built: Mapping[str, DataFrame], materialize_parents: bool = True):
         self.built = built
+        self.materialize_parents = materialize_parents
         self._tables: dict[str, DataFrame] = {}
+        self._parents = {
+            fk.parent for spec in CLEAN_SPECS.values() for fk in spec.foreign_keys
+        } - {"post_types", "vote_types", "post_link_types", "post_history_types"}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             spec = CLEAN_SPECS[name]
             parents = {fk.parent: self[fk.parent] for fk in spec.foreign_keys}
             flagged = integrity.flag_violations(self.built[name], spec, parents)
-            self._tables[name] = flagged.where(F.col("__rule").isNull()).drop("__rule")
+            published = flagged.where(F.col("__rule").isNull()).drop("__rule")
+            if self.materialize_parents and name in self._parents:
+                ensure_checkpoint_dir(published.sparkSession)
+                published = published.checkpoint(eager=True)
+            self._tables[name] = published
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -71,26 +71,29 @@ def profile_table(df: DataFrame, table: str, id_column: str = "Id") -> DataFrame
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
         aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
     stats = df.agg(*aggs)
-    repeated = (
-        df.groupBy(id_column).agg(F.count("*").alias("__k")).where(F.col("__k") > 1)
-        .agg(F.count("*").alias("__repeated"))
-    )
-    j = stats.crossJoin(repeated)  # two single-row aggregates
     rows = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"), F.lit(i + 1).alias("ordinal"),
                     F.col(f"n{i}").cast("long").alias("null_count"), F.col(f"d{i}").cast("long").alias("distinct_count"),
-                    (F.col("__repeated") if c == id_column else F.lit(0)).cast("long").alias("repeated_ids"),
                 )
                 for i, c in enumerate(cols)
             ]
         )
     )
-    return j.select(F.col("__rows").cast("long").alias("row_count"), rows.alias("s")).select(
-        F.lit(table).alias("table_name"), "s.column_name", "s.ordinal", "row_count", "s.null_count",
-        "s.distinct_count", "s.repeated_ids",
+    per_column = stats.select(F.col("__rows").cast("long").alias("row_count"), rows.alias("s")).select(
+        "row_count", "s.*"
+    )
+    repeated = (
+        df.groupBy(id_column).agg(F.count("*").alias("__k")).where(F.col("__k") > 1)
+        .agg(F.count("*").cast("long").alias("repeated_ids"))
+        .select(F.lit(id_column).alias("column_name"), "repeated_ids")
+    )
+    j = per_column.join(repeated, "column_name", "left")
+    return j.select(
+        F.lit(table).alias("table_name"), "column_name", "ordinal", "row_count", "null_count", "distinct_count",
+        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
     )
 
 

@@ -2,7 +2,7 @@
 
 Built from the published clean layer.  Calendar keys are arithmetic (``yyyyMMdd``,
 ``yyyyMM``, ``hhmm``) so facts never join the calendar dimensions; entity keys are
-dense surrogate keys.  The user, date, month and time dimensions carry an unknown
+stable one-pass surrogate keys (distinct, positive, not consecutive).  The user, date, month and time dimensions carry an unknown
 member (key -1) for missing users and times.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from sparkmart.functions import minutes_between, utc_date, utc_date_key, utc_hour, utc_minute
-from sparkmart.operators.relational import conform_schema, keyed_by
+from sparkmart.operators.relational import conform_schema, stable_key
 from sparkmart.plans.loads import published_clean_layer
 from sparkmart.plans.specs import WAREHOUSE_SPECS
 from sparkmart.sources.literal import literal_table
@@ -189,7 +189,7 @@ def user_dim(users: DataFrame) -> DataFrame:
         date_key("created_time").alias("created_date_key"),
         time_key("created_time").alias("created_time_key"),
     )
-    keyed = keyed_by(known, "user_id", "user_key")
+    keyed = stable_key(known, "user_id", "user_key")
     # The unknown member's user_id lies below every real one, so it matches no user.
     unknown = users.agg((F.coalesce(F.min("user_id"), F.lit(0)) - 1).alias("user_id")).select(
         F.lit(UNKNOWN_KEY).cast("long").alias("user_key"), "user_id",
@@ -209,11 +209,11 @@ def post_dim(posts: DataFrame, post_types: DataFrame) -> DataFrame:
         date_key("created_time").alias("created_date_key"),
         time_key("created_time").alias("created_time_key"),
     )
-    return _conform(keyed_by(p, "post_id", "post_key"), "post_dim")
+    return _conform(stable_key(p, "post_id", "post_key"), "post_dim")
 
 
 def tag_dim(tags: DataFrame) -> DataFrame:
-    return _conform(keyed_by(tags, "tag_id", "tag_key"), "tag_dim")
+    return _conform(stable_key(tags, "tag_id", "tag_key"), "tag_dim")
 
 
 def question_post_tag_bridge(posts_tags: DataFrame, posts_dim: DataFrame, tags_dim: DataFrame) -> DataFrame:
