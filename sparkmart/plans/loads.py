@@ -23,6 +23,7 @@ from sparkmart.sources.raw import RawTables
 from sparkmart.sources.store import VersionedStore, new_run_id
 from sparkmart.spec import TableSpec
 
+QUARANTINE = "quarantine"
 STATUS = "row_status"
 PUBLISHED = "published"
 PUBLISHED_PART = f"{STATUS}={PUBLISHED}"
@@ -95,58 +96,70 @@ def load_clean_layer(
 ) -> DataFrame:
     """Build, check and publish the clean layer under ``target``.
 
-    Returns (table_name, published_rows, quarantined_rows) per clean table.  All 15
-    tables become visible together with one commit after every table was checked; a
-    stop at any point leaves the previously committed layer as it was, and running
-    again publishes a complete new layer exactly once.
+    Phase one checks every table, parents first, and stages the tagged rows in the shared
+    work folder; nothing under ``target`` is touched.  Phase two writes each table's
+    published rows and the held-back rows (with their table and rule) to a new run
+    folder under ``target``, parents first, and makes them visible with one commit.  A
+    stop at any point leaves the previously committed layer as it was, and running again
+    publishes a complete new layer exactly once.  Returns (table_name, published_rows,
+    quarantined_rows) per clean table.
     """
     raw = RawTables(spark, raw_dir)
-    store = VersionedStore(spark, target)
-    run_id = new_run_id()
-    check_layer(build_clean_layer(raw), store, run_id, on_table_published)
-    store.commit(run_id, CLEAN_ORDER, {"layer": "clean"}, parts={n: PUBLISHED_PART for n in CLEAN_ORDER})
-    return layer_counts(spark, target)
+    staging = VersionedStore(spark, new_work_path(spark, "clean-staging"))
+    stage_id = new_run_id()
+    check_layer(build_clean_layer(raw), staging, stage_id)
 
-
-def _run_rows(spark: SparkSession, target: str) -> DataFrame:
-    """(table_name, row_status) of every row of the current run, all tables in one frame."""
     store = VersionedStore(spark, target)
-    frames = []
+    run_id = new_run_id()
+    held = []
     for name in CLEAN_ORDER:
-        c = store.current_commit(name)
-        frames.append(
-            spark.read.parquet(store.path(name, c["run_id"])).select(F.lit(name).alias("table_name"), STATUS)
+        rows = spark.read.parquet(staging.path(name, stage_id))
+        store.write(name, rows.where(F.col(STATUS) == PUBLISHED).drop(STATUS), run_id)
+        bad = rows.where(F.col(STATUS) != PUBLISHED)
+        held.append(
+            bad.select(
+                F.lit(name).alias("table_name"), F.col(STATUS).alias("rule"),
+                F.to_json(F.struct(*[c for c in rows.columns if c != STATUS])).alias("row"),
+            )
         )
-    out = frames[0]
+        if on_table_published:
+            on_table_published(name)
+    quarantine = held[0]
+    for h in held[1:]:
+        quarantine = quarantine.unionByName(h)
+    store.write(QUARANTINE, quarantine, run_id, partition_by=["table_name"])
+    store.commit(run_id, [*CLEAN_ORDER, QUARANTINE], {"layer": "clean", "checked": stage_id})
+    return _staged_counts(spark, staging, stage_id)
+
+
+def _staged_counts(spark: SparkSession, staging: VersionedStore, stage_id: str) -> DataFrame:
+    """Published and held-back rows per clean table of a checked run, in one job."""
+    frames = [
+        spark.read.parquet(staging.path(n, stage_id)).select(F.lit(n).alias("table_name"), STATUS)
+        for n in CLEAN_ORDER
+    ]
+    rows = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def layer_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Published and held-back rows per clean table of the committed run, in one job."""
+        rows = rows.unionByName(f)
     got = {
         r["table_name"]: (r["p"], r["q"])
-        for r in _run_rows(spark, target).groupBy("table_name").agg(
+        for r in rows.groupBy("table_name").agg(
             F.count_if(F.col(STATUS) == PUBLISHED).alias("p"), F.count_if(F.col(STATUS) != PUBLISHED).alias("q")
         ).collect()
     }
-    rows = [(n, int(got.get(n, (0, 0))[0]), int(got.get(n, (0, 0))[1])) for n in CLEAN_ORDER]
-    return _summary(spark, rows, "table_name string, published_rows long, quarantined_rows long")
+    out = [(n, int(got.get(n, (0, 0))[0]), int(got.get(n, (0, 0))[1])) for n in CLEAN_ORDER]
+    return _summary(spark, out, "table_name string, published_rows long, quarantined_rows long")
 
 
 def quarantine_report(spark: SparkSession, target: str) -> DataFrame:
-    """(table_name, rule, row_count) over the held-back rows of the committed run."""
-    rows = _run_rows(spark, target).where(F.col(STATUS) != PUBLISHED)
-    return rows.groupBy("table_name", F.col(STATUS).alias("rule")).agg(F.count("*").alias("row_count"))
+    """(table_name, rule, row_count) over the committed quarantine table."""
+    q = VersionedStore(spark, target).read(QUARANTINE)
+    return q.groupBy("table_name", "rule").agg(F.count("*").alias("row_count"))
 
 
-def quarantined_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """The held-back rows of one table, with the rule each broke."""
-    store = VersionedStore(spark, target)
-    c = store.current_commit(table)
-    rows = spark.read.parquet(store.path(table, c["run_id"]))
-    return rows.where(F.col(STATUS) != PUBLISHED).withColumnRenamed(STATUS, "rule")
+def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The committed held-back rows: table, rule and the row as JSON."""
+    return VersionedStore(spark, target).read(QUARANTINE)
 
 
 def quarantine_clean_layer(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
@@ -329,3 +342,55 @@ CHECK_NOT_NULL_SQL = _check_not_null_sql()
 CHECK_DOMAINS_SQL = _check_domains_sql()
 CHECK_FOREIGN_KEYS_SQL = _check_foreign_keys_sql()
 CHECK_PRIMARY_KEYS_SQL = _check_primary_keys_sql()
+
+
+def _published_ctes() -> str:
+    """CTEs ``f_<table>`` (built rows with their first broken rule) and ``p_<table>`` (published)."""
+    parts = [_clean_ctes()]
+    for n in CLEAN_ORDER:
+        spec = CLEAN_SPECS[n]
+        pk = ", ".join(spec.primary_key)
+        nulls = " OR ".join(f"{c} IS NULL" for c in spec.not_null) or "FALSE"
+        longs = " OR ".join(f"length({c}) > {k}" for c, k in spec.lengths.items()) or "FALSE"
+        orphans = " OR ".join(
+            f"({fk.column} IS NOT NULL AND {fk.column} NOT IN (SELECT {fk.parent_column} FROM p_{fk.parent}))"
+            for fk in spec.foreign_keys
+        ) or "FALSE"
+        parts.append(
+            f"f_{n} AS (SELECT *, CASE WHEN count(*) OVER (PARTITION BY {pk}) > 1 THEN 'primary_key' "
+            f"WHEN {nulls} THEN 'not_null' WHEN {longs} THEN 'domain' WHEN {orphans} THEN 'foreign_key' "
+            f"END AS rule FROM c_{n})"
+        )
+        parts.append(f"p_{n} AS (SELECT * EXCLUDE (rule) FROM f_{n} WHERE rule IS NULL)")
+    return ",\n".join(parts)
+
+
+def _load_clean_layer_sql() -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) FILTER (WHERE rule IS NULL)::BIGINT AS published_rows, "
+        f"count(*) FILTER (WHERE rule IS NOT NULL)::BIGINT AS quarantined_rows FROM f_{n}"
+        for n in CLEAN_ORDER
+    )
+    return f"WITH {_published_ctes()}\nSELECT * FROM ({rows})"
+
+
+def _quarantine_clean_layer_sql() -> str:
+    rows = " UNION ALL ".join(f"SELECT '{n}' AS table_name, rule FROM f_{n} WHERE rule IS NOT NULL" for n in CLEAN_ORDER)
+    return f"WITH {_published_ctes()}\nSELECT table_name, rule, count(*)::BIGINT AS row_count FROM ({rows}) GROUP BY 1, 2"
+
+
+def published_times_sql() -> str:
+    """Every non-NULL time of the published clean layer, as one column ``t`` (with its CTEs)."""
+    from pyspark.sql.types import TimestampType
+
+    cols = [
+        f"SELECT {f.name} AS t FROM p_{n}"
+        for n in CLEAN_ORDER
+        for f in CLEAN_SPECS[n].schema.fields
+        if isinstance(f.dataType, TimestampType)
+    ]
+    return f"WITH {_published_ctes()},\nlayer_times AS (SELECT t FROM ({' UNION ALL '.join(cols)}) WHERE t IS NOT NULL)"
+
+
+LOAD_CLEAN_LAYER_SQL = _load_clean_layer_sql()
+QUARANTINE_CLEAN_LAYER_SQL = _quarantine_clean_layer_sql()

@@ -8,6 +8,7 @@ and a job never writes over a table it is reading.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,53 +146,72 @@ ACTIVITY_PARTITION = "activity_month_key"
 def load_warehouse(spark: SparkSession, layer: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Fill the 12 warehouse tables from a published clean layer with a full refresh.
 
-    Dimensions are written before facts, and facts are built from the written
-    dimensions.  Keys and foreign keys of all 12 tables are then checked on the written
-    files; only a clean run is committed, so a violation publishes nothing.  The
-    activity fact is partitioned by activity month.
+    Dimensions are built and staged in the shared work folder first, and facts are built
+    from the staged dimensions.  Keys and foreign keys of all 12 tables are checked on
+    the staged data; only then are the tables written to ``target`` (dimensions before
+    facts, the activity fact partitioned by activity month) and committed together.  A
+    violation raises before anything is written to ``target``.
     """
-    store = VersionedStore(spark, target)
-    run_id = new_run_id()
-    plans = build_warehouse(layer)
-    written: dict[str, DataFrame] = {}
-
-    def put(name: str, df: DataFrame) -> None:
-        if name == "user_activities_fact":
-            df = df.withColumn(ACTIVITY_PARTITION, activity_month_key(F.col("activity_date_key")))
-            store.write(name, df, run_id, partition_by=[ACTIVITY_PARTITION])
-            written[name] = spark.read.parquet(store.path(name, run_id)).drop(ACTIVITY_PARTITION)
-        else:
-            store.write(name, df, run_id)
-            written[name] = spark.read.parquet(store.path(name, run_id))
-
-    for name in ("date_dim", "time_dim", "user_demographic_dim", "user_dim", "post_dim", "tag_dim", "user_activity_type_dim"):
-        put(name, plans[name])
     from sparkmart.plans import warehouse as W
 
-    put("month_dim", W.month_dim(written["date_dim"]))
-    put("question_post_tag_bridge", W.question_post_tag_bridge(layer["posts_tags"], written["post_dim"], written["tag_dim"]))
-    put("user_activities_fact", W.user_activities_fact(layer["posts"], layer["votes"], written["user_dim"], written["post_dim"]))
-    put("monthly_activities_fact", W.monthly_activities_fact(written["user_activities_fact"]))
-    put("question_post_life_cycle_fact", W.question_post_life_cycle_fact(layer, written["user_dim"], written["post_dim"]))
+    staging = VersionedStore(spark, new_work_path(spark, "warehouse-staging"))
+    stage_id = new_run_id()
+    plans = build_warehouse(layer)
+    staged: dict[str, DataFrame] = {}
+
+    def stage(wave: dict) -> None:
+        # Tables of one wave are independent; their Spark jobs run side by side.
+        def one(item):
+            name, build = item
+            staging.write(name, build(), stage_id)
+            return name, spark.read.parquet(staging.path(name, stage_id))
+
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            staged.update(dict(pool.map(one, wave.items())))
+
+    stage({n: (lambda n=n: plans[n]) for n in (
+        "date_dim", "time_dim", "user_demographic_dim", "user_dim", "post_dim", "tag_dim", "user_activity_type_dim")})
+    stage({
+        "month_dim": lambda: W.month_dim(staged["date_dim"]),
+        "question_post_tag_bridge": lambda: W.question_post_tag_bridge(layer["posts_tags"], staged["post_dim"], staged["tag_dim"]),
+        "user_activities_fact": lambda: W.user_activities_fact(layer["posts"], layer["votes"], staged["user_dim"], staged["post_dim"]),
+        "question_post_life_cycle_fact": lambda: W.question_post_life_cycle_fact(layer, staged["user_dim"], staged["post_dim"]),
+    })
+    stage({"monthly_activities_fact": lambda: W.monthly_activities_fact(staged["user_activities_fact"])})
 
     violations = _union_all(
         [
-            integrity.check_primary_key(written[n], WAREHOUSE_SPECS[n]).select(
+            integrity.check_primary_key(staged[n], WAREHOUSE_SPECS[n]).select(
                 "table_name", F.lit("primary_key").alias("rule"), F.col("key_value").alias("detail")
             )
             for n in WAREHOUSE_ORDER
-            if n != "user_activities_fact"
         ]
         + [
-            integrity.check_foreign_keys(written, WAREHOUSE_SPECS).select(
+            integrity.check_foreign_keys(staged, WAREHOUSE_SPECS).select(
                 "table_name", F.lit("foreign_key").alias("rule"), F.col("column_name").alias("detail")
             )
         ]
     ).limit(20).collect()
     if violations:
-        raise ValueError(f"warehouse run {run_id} not published; violations: {violations}")
+        raise ValueError(f"warehouse not published; violations: {violations}")
+
+    store = VersionedStore(spark, target)
+    run_id = new_run_id()
+
+    def publish(name: str) -> None:
+        df = staged[name]
+        if name == "user_activities_fact":
+            df = df.withColumn(ACTIVITY_PARTITION, activity_month_key(F.col("activity_date_key")))
+            store.write(name, df, run_id, partition_by=[ACTIVITY_PARTITION])
+        else:
+            store.write(name, df, run_id)
+
+    facts = ["user_activities_fact", "monthly_activities_fact", "question_post_life_cycle_fact"]
+    for wave in ([n for n in WAREHOUSE_ORDER if n not in facts], facts):
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            list(pool.map(publish, wave))
     store.commit(run_id, WAREHOUSE_ORDER)
-    return _counts(spark, {n: store.read(n) for n in WAREHOUSE_ORDER})
+    return _counts(spark, {n: staged[n] for n in WAREHOUSE_ORDER})
 
 
 def run_load_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -367,3 +387,42 @@ def propagate_tag_key_updates(spark: SparkSession, clean_root: str, mapping: Dat
         store.write(name, changed[name], run_id)
     store.commit(run_id, ["tags", "posts_tags"], {"rekey": "tags"})
     return store.read("posts_tags")
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables for the profiling, copy and creation jobs.
+
+
+def _validate_raw_exports_sql() -> str:
+    parts = []
+    for t in RAW_TABLES:
+        for i, f in enumerate(RAW_SCHEMAS[t].fields):
+            rep = (
+                f"(SELECT count(*) FROM (SELECT Id FROM {t} GROUP BY Id HAVING count(*) > 1))"
+                if f.name == "Id" else "0"
+            )
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {i + 1}::INTEGER AS ordinal, "
+                f"count(*)::BIGINT AS row_count, (count(*) - count({f.name}))::BIGINT AS null_count, "
+                f"count(DISTINCT {f.name})::BIGINT AS distinct_count, ({rep})::BIGINT AS repeated_ids FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _replicate_raw_tables_sql() -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in RAW_TABLES)
+
+
+def _create_warehouse_tables_sql() -> str:
+    rows = ", ".join(
+        f"('{t}', '{c}', {o}, {'true' if n else 'false'}, '{d}')" for t, c, o, n, d in warehouse_columns()
+    )
+    return (
+        "SELECT col0 AS table_name, col1 AS column_name, col2::INTEGER AS ordinal, col3 AS nullable, "
+        f"col4 AS data_type FROM (VALUES {rows})"
+    )
+
+
+VALIDATE_RAW_EXPORTS_SQL = _validate_raw_exports_sql()
+REPLICATE_RAW_TABLES_SQL = _replicate_raw_tables_sql()
+CREATE_WAREHOUSE_TABLES_SQL = _create_warehouse_tables_sql()

@@ -464,3 +464,74 @@ def run_question_post_life_cycle_fact(spark: SparkSession, raw_dir: str) -> Data
     return question_post_life_cycle_fact(
         layer, user_dim(layer["users"]), post_dim(layer["posts"], layer["post_types"])
     )
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# Statements over the raw tables (DuckDB dialect) for the dimensions whose keys do not
+# depend on partitioning.
+
+
+def _date_dim_sql() -> str:
+    from sparkmart.plans.loads import published_times_sql
+
+    return f"""{published_times_sql()},
+days AS (
+  SELECT CAST(d AS DATE) AS d FROM (
+    SELECT unnest(generate_series(min(CAST(t AS DATE)), max(CAST(t AS DATE)), INTERVAL 1 DAY)) AS d
+    FROM layer_times
+  )
+)
+SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INTEGER AS date_key, d AS the_date,
+       day(d)::INTEGER AS day, month(d)::INTEGER AS month, year(d)::INTEGER AS year,
+       'Q' || quarter(d) AS quarter, strftime(d, '%A') AS day_of_week, strftime(d, '%B') AS month_name,
+       CASE WHEN isodow(d) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END AS is_weekend
+FROM days
+UNION ALL
+SELECT {UNKNOWN_KEY}, DATE '{UNKNOWN_DATE}', -1, -1, -1, 'NA', 'Unknown', 'Unknown', 'Unknown'
+"""
+
+
+def _month_dim_sql() -> str:
+    return f"""WITH dd AS ({_date_dim_sql()})
+SELECT DISTINCT (year * 100 + month)::INTEGER AS month_key, printf('%04d-%02d', year, month) AS month_year,
+       month, 'Q' || ((month + 2) // 3) AS quarter, year, month_name
+FROM dd WHERE date_key <> {UNKNOWN_KEY}
+UNION ALL
+SELECT {UNKNOWN_KEY}, 'Unknown', -1, 'NA', -1, 'Unknown'
+"""
+
+
+TIME_DIM_SQL = f"""
+SELECT (h * 100 + m)::INTEGER AS time_key, printf('%02d:%02d:00', h, m) AS the_time, h::INTEGER AS hour,
+       m::INTEGER AS minute,
+       CASE WHEN h >= 18 THEN 'Evening' WHEN h >= 12 THEN 'Afternoon' WHEN h >= 6 THEN 'Morning' ELSE 'Night' END
+         AS time_of_day
+FROM range(0, 24) a(h), range(0, 60) b(m)
+UNION ALL
+SELECT {UNKNOWN_KEY}, 'Unknown', -1, -1, 'Unknown'
+"""
+
+
+def _values_sql(rows, columns: str) -> str:
+    def lit(v):
+        return f"'{v}'" if isinstance(v, str) else str(v)
+
+    body = ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
+    names = [c.split()[0] for c in columns.split(",")]
+    types = [c.split()[1] for c in columns.split(",")]
+    sel = ", ".join(f"col{i}::{t} AS {n}" for i, (n, t) in enumerate(zip(names, types)))
+    return f"SELECT {sel} FROM (VALUES {body})"
+
+
+def _user_demographic_dim_sql() -> str:
+    ages, reps = _band_labels(AGE_EDGES), _band_labels(REPUTATION_EDGES)
+    rows = [(a * (len(REPUTATION_EDGES) + 2) + r + 1, ages[a], reps[r]) for a in range(len(ages)) for r in range(len(reps))]
+    return _values_sql(rows, "user_demographic_key INTEGER, age_range VARCHAR, reputation_range VARCHAR")
+
+
+DATE_DIM_SQL = _date_dim_sql()
+MONTH_DIM_SQL = _month_dim_sql()
+USER_DEMOGRAPHIC_DIM_SQL = _user_demographic_dim_sql()
+USER_ACTIVITY_TYPE_DIM_SQL = _values_sql(
+    ACTIVITY_TYPES, "user_activity_type_key INTEGER, name VARCHAR, description VARCHAR"
+)

@@ -111,8 +111,10 @@ class VersionedStore:
     def read(self, table: str, schema=None) -> DataFrame:
         """The published version of ``table``; an empty frame of ``schema`` if it has no rows."""
         path = self.current_path(table)
-        if schema is not None and not self.path_exists(path):
-            return self.spark.createDataFrame([], schema)
+        if schema is not None:
+            if not self.path_exists(path):
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(path)
         return self.spark.read.parquet(path)
 
     def path_exists(self, path: str) -> bool:
