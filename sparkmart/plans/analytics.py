@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import minutes_between, naive_to_utc, utc_month_label, utc_offset
+from sparkmart.operators.relational import surrogate_key
 from sparkmart.plans.clean import clean_posts, clean_posts_tags, clean_vote_types, clean_votes
 from sparkmart.plans.common import (
     accepted_answers,
@@ -734,20 +735,21 @@ def answered_question_lags(posts: DataFrame) -> DataFrame:
 def exact_median(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values for even counts).
 
-    Values are first counted per (group, value) with partial aggregation, then a running
-    total over the distinct values locates the middle ranks.  Memory per group is bounded
-    by its distinct values, and a sort over them can spill; no group's rows are ever
-    gathered in one place.
+    Rows are numbered 1..N in (group, value) order by ``surrogate_key``, which range-
+    partitions on both columns, so a group holding a third of all rows is spread over
+    many tasks instead of sorted in one.  A row's rank inside its group is its number
+    minus the group's first number; only the one or two middle ranks are kept.  Returns
+    (group, __count, out).
     """
-    c = df.groupBy(group, value).agg(F.count("*").alias("__n"))
-    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
-    c = c.withColumn("__cum", F.sum("__n").over(running)).withColumn("__tot", F.sum("__n").over(whole))
-    lo = F.floor((F.col("__tot") + 1) / 2)
-    hi = F.floor(F.col("__tot") / 2) + 1
-    return c.groupBy(group).agg(
-        F.first("__tot").alias("__count"),
-        ((F.min(F.when(F.col("__cum") >= lo, F.col(value))) + F.min(F.when(F.col("__cum") >= hi, F.col(value))))
+    numbered = surrogate_key(df.select(group, value), [group, value], "__pos")
+    bounds = numbered.groupBy(group).agg(F.min("__pos").alias("__start"), F.count("*").alias("__count"))
+    ranked = numbered.join(bounds, group).withColumn("__rank", F.col("__pos") - F.col("__start") + 1)
+    lo = F.floor((F.col("__count") + 1) / 2)
+    hi = F.floor(F.col("__count") / 2) + 1
+    middle = ranked.where((F.col("__rank") == lo) | (F.col("__rank") == hi))
+    return middle.groupBy(group).agg(
+        F.first("__count").alias("__count"),
+        ((F.min(F.when(F.col("__rank") == lo, F.col(value))) + F.min(F.when(F.col("__rank") == hi, F.col(value))))
          / 2.0).alias(out),
     )
 

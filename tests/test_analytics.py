@@ -35,3 +35,17 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, sf_mid, name, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid)
+
+
+def test_exact_median_even_odd_and_hot_group(spark):
+    from sparkmart.plans.analytics import exact_median
+
+    # Made-up values: an even group, an odd group with repeats, and one large group.
+    rows = [("a", 1.0), ("a", 4.0), ("a", 2.0), ("a", 10.0), ("b", 5.0), ("b", 5.0), ("b", 1.0)]
+    rows += [("hot", float(i % 997)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: (r["__count"], r["m"]) for r in exact_median(df, "g", "v", "m").collect()}
+    import statistics
+
+    hot = [float(i % 997) for i in range(5000)]
+    assert got == {"a": (4, 3.0), "b": (3, 5.0), "hot": (5000, statistics.median(hot))}

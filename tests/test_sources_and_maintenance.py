@@ -25,7 +25,7 @@ def test_url_builder():
     assert jdbc_url("mariadb", "db", database="q") == "jdbc:mariadb://db:3306/q"
     assert jdbc_url("postgresql", "db", database="q") == "jdbc:postgresql://db:5432/q"
     assert jdbc_url("sqlserver", "db", database="q") == "jdbc:sqlserver://db:1433;databaseName=q"
-    # The password never shows in a representation.
+    # The password never shows in a representation (user and password made up for the test).
     assert "secret" not in repr(Credentials("u", "secret"))
 
 

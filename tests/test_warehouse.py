@@ -64,6 +64,7 @@ def test_demographic_bands(spark):
 
 
 def test_month_boundary_activities_land_in_two_months(spark):
+    # Two made-up activities, one minute apart across a month end.
     acts = spark.createDataFrame(
         [
             (1, 1, 1, 3, 20140131, 2359, 10),
@@ -76,6 +77,7 @@ def test_month_boundary_activities_land_in_two_months(spark):
 
 
 def test_life_cycle_lags_and_missing_answers(spark):
+    # Made-up questions: one answered after 119 seconds, one never answered.
     t0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
     posts = spark.createDataFrame(
         [(1, 1, None, t0, t0, None, None, 5, 1, 1, 0, 0), (2, 1, None, t0, t0, None, None, 0, 0, 0, 0, 0)],
