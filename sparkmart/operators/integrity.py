@@ -206,12 +206,19 @@ def propagate_deletes(
 
 
 def propagate_key_updates(
-    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], table: str, mapping: DataFrame
+    tables: Mapping[str, DataFrame],
+    specs: Mapping[str, TableSpec],
+    table: str,
+    mapping: DataFrame,
+    touched: str | None = None,
+    as_of=None,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Re-key ``table`` by ``mapping`` (columns ``old``, ``new``) and cascade into references.
 
     An old key referenced through a blocking foreign key keeps its old value everywhere.
-    Returns (changed tables, effective mapping with ``old``, ``new`` and ``blocked``).
+    When ``touched`` names a column of ``table`` (such as a last-activity time), re-keyed
+    rows get ``as_of`` in it.  Returns (changed tables, effective mapping with ``old``,
+    ``new`` and ``blocked``).
     """
     pk = specs[table].primary_key[0]
     blockers = []
@@ -226,12 +233,16 @@ def propagate_key_updates(
         m = m.withColumn("blocked", F.lit(False))
     effective = m.where(~F.col("blocked")).select("old", "new")
 
-    def remap(df: DataFrame, column: str) -> DataFrame:
+    def remap(df: DataFrame, column: str, touch: str | None = None) -> DataFrame:
         e = effective.select(F.col("old").alias("__old"), F.col("new").alias("__new"))
         j = df.join(e, df[column] == e["__old"], "left")
+        if touch:
+            j = j.withColumn(
+                touch, F.when(F.col("__new").isNotNull(), F.lit(as_of).cast(df.schema[touch].dataType)).otherwise(F.col(touch))
+            )
         return j.withColumn(column, F.coalesce(F.col("__new"), F.col(column))).drop("__old", "__new")
 
-    changed = {table: remap(tables[table], pk)}
+    changed = {table: remap(tables[table], pk, touched)}
     for child, fk in _referencing(specs, table):
         if child in tables and fk.on_update == "cascade":
             changed[child] = remap(changed.get(child, tables[child]), fk.column)

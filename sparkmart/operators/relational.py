@@ -101,6 +101,11 @@ def keep_valid_edges(
     return keep_with_parent(keep_with_parent(edges, src, nodes, node_key), dst, nodes, node_key)
 
 
+def explode_list(df: DataFrame, column: str, out: str) -> DataFrame:
+    """One row per element of an array column; a NULL or empty list gives no rows."""
+    return df.select(*[c for c in df.columns if c != column], F.explode(F.col(column)).alias(out))
+
+
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct values of a denormalized column set; NULL counts as a value."""
     return df.select(*columns).distinct()

@@ -21,7 +21,7 @@ from sparkmart.plans.specs import CLEAN_ORDER, CLEAN_SPECS, WAREHOUSE_ORDER, WAR
 from sparkmart.plans.warehouse import activity_month_key, build_warehouse
 from sparkmart.session import new_work_path
 from sparkmart.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables, read_raw_table
-from sparkmart.sources.store import VersionedStore, new_run_id
+from sparkmart.sources.store import VersionedStore, new_run_id, refresh_layer
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -45,11 +45,8 @@ def replicate_raw_tables(spark: SparkSession, raw_dir: str, target: str) -> Data
     Every table of the run is written first and committed together; the returned
     counts are read from the committed copies.
     """
+    refresh_layer(spark, {n: read_raw_table(spark, raw_dir, n) for n in RAW_TABLES}, target, RAW_TABLES)
     store = VersionedStore(spark, target)
-    run_id = new_run_id()
-    for name in RAW_TABLES:
-        store.write(name, read_raw_table(spark, raw_dir, name), run_id)
-    store.commit(run_id, RAW_TABLES)
     return _counts(spark, {n: store.read(n) for n in RAW_TABLES})
 
 
@@ -119,12 +116,9 @@ def warehouse_columns() -> DataFrame | list[tuple]:
 
 def create_warehouse_tables(spark: SparkSession, target: str) -> DataFrame:
     """Create the 12 warehouse tables empty, with declared columns, replacing existing ones."""
+    empty = {n: spark.createDataFrame([], WAREHOUSE_SPECS[n].ddl_schema()) for n in WAREHOUSE_ORDER}
+    refresh_layer(spark, empty, target, WAREHOUSE_ORDER)
     store = VersionedStore(spark, target)
-    run_id = new_run_id()
-    for name in WAREHOUSE_ORDER:
-        spec = WAREHOUSE_SPECS[name]
-        store.write(name, spark.createDataFrame([], spec.ddl_schema()), run_id)
-    store.commit(run_id, WAREHOUSE_ORDER)
     for name in WAREHOUSE_ORDER:
         written = store.read(name).schema
         if [(f.name, f.dataType) for f in written.fields] != [

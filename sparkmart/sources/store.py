@@ -123,3 +123,25 @@ class VersionedStore:
 
     def exists(self, table: str) -> bool:
         return self.current_run(table) is not None
+
+
+def refresh_layer(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    target: str,
+    order: Sequence[str],
+    partition_by: dict[str, Sequence[str]] | None = None,
+    info: dict | None = None,
+) -> str:
+    """Full refresh of a set of tables: write each in ``order`` (parents first) to a new
+    run under ``target`` and publish them together with one commit.
+
+    Tables of ``target`` outside ``tables`` are untouched; an empty frame creates an
+    empty table with its columns.  Returns the run id.
+    """
+    store = VersionedStore(spark, target)
+    run_id = new_run_id()
+    for name in order:
+        store.write(name, tables[name], run_id, (partition_by or {}).get(name, ()))
+    store.commit(run_id, list(order), info)
+    return run_id

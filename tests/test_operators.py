@@ -165,3 +165,23 @@ def test_key_update_cascades_unless_blocked(spark):
     assert sorted(r[0] for r in changed["users"].collect()) == [2, 3, 1001]
     assert sorted(tuple(r) for r in changed["votes"].collect()) == [(7, 1001), (8, 2), (9, 3)]
     assert sorted(tuple(r) for r in final.collect()) == [(1, 1001, False), (2, 2, True)]
+
+
+def test_key_update_touches_rekeyed_rows(spark):
+    import datetime as dt
+
+    specs = {"posts": TableSpec("posts", schema_of("post_id long, last_activity_time timestamp"), primary_key=("post_id",))}
+    old_t = dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc)
+    tables = {"posts": spark.createDataFrame([(1, old_t), (2, old_t)], specs["posts"].schema)}
+    mapping = spark.createDataFrame([(1, 11)], "old long, new long")
+    as_of = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
+    changed, _ = integrity.propagate_key_updates(tables, specs, "posts", mapping, touched="last_activity_time", as_of=as_of)
+    got = {r[0]: r[1].year for r in changed["posts"].collect()}
+    assert got == {11: 2015, 2: 2010}
+
+
+def test_explode_list_drops_null_and_empty(spark):
+    from sparkmart.operators.relational import explode_list
+
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, None), (3, [])], "k int, xs array<string>")
+    assert sorted(tuple(r) for r in explode_list(df, "xs", "x").collect()) == [(1, "a"), (1, "b")]
