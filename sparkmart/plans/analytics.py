@@ -441,7 +441,7 @@ def run_monthly_activity_summary(spark: SparkSession, raw_dir: str) -> DataFrame
 USER_CONTRIBUTION_SUMMARY_SQL = """
 WITH acc AS (
   SELECT a.OwnerUserId AS u FROM posts a JOIN posts q ON q.Id = a.ParentId AND q.AcceptedAnswerId = a.Id
-  WHERE a.PostTypeId = 2 AND q.PostTypeId = 1
+  WHERE a.PostTypeId = 2
 ),
 v AS (SELECT DISTINCT Id, UserId FROM votes)
 SELECT u.Id AS user_id,
@@ -884,3 +884,56 @@ def utc_offsets(posts: DataFrame, zone: str = "America/New_York") -> DataFrame:
 
 def run_utc_offsets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return utc_offsets(RawTables(spark, raw_dir)["posts"])
+
+
+# ---------------------------------------------------------------------------- badges and closing
+
+BADGE_GRANTS_BY_MONTH_SQL = """
+SELECT strftime(Date, '%Y-%m') AS month, Name AS badge_name, count(*)::BIGINT AS grants,
+       count(DISTINCT UserId)::BIGINT AS users
+FROM badges WHERE Date IS NOT NULL AND Name IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def badge_grants_by_month(badges: DataFrame) -> DataFrame:
+    """Grants and distinct receiving users per UTC month and exact badge name."""
+    b = badges.where(F.col("Date").isNotNull() & F.col("Name").isNotNull())
+    return b.groupBy(month_of_naive("Date").alias("month"), F.col("Name").alias("badge_name")).agg(
+        F.count("*").alias("grants"), F.count_distinct("UserId").alias("users")
+    )
+
+
+def run_badge_grants_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return badge_grants_by_month(RawTables(spark, raw_dir)["badges"])
+
+
+CLOSED_QUESTION_SHARE_BY_MONTH_SQL = """
+SELECT strftime(CreaionDate, '%Y-%m') AS month, count(*)::BIGINT AS questions,
+       count(ClosedDate)::BIGINT AS closed, count(ClosedDate)::DOUBLE / count(*) AS closed_share,
+       median(CASE WHEN ClosedDate IS NOT NULL
+                   THEN (epoch(date_trunc('second', ClosedDate)) - epoch(date_trunc('second', CreaionDate))) / 86400.0
+              END)::DOUBLE AS median_days_to_close
+FROM posts WHERE PostTypeId = 1 AND CreaionDate IS NOT NULL GROUP BY 1
+"""
+
+
+def closed_question_share_by_month(posts: DataFrame) -> DataFrame:
+    """Per UTC creation month: questions, how many were closed, and the median days to closing."""
+    q = questions(posts).where(F.col("CreaionDate").isNotNull())
+    counts = q.groupBy(month_of_naive("CreaionDate").alias("month")).agg(
+        F.count("*").alias("questions"),
+        F.count("ClosedDate").alias("closed"),
+        (F.count("ClosedDate") / F.count("*")).cast("double").alias("closed_share"),
+    )
+    days = q.where(F.col("ClosedDate").isNotNull()).select(
+        month_of_naive("CreaionDate").alias("month"),
+        ((F.unix_seconds(naive_to_utc("ClosedDate")) - F.unix_seconds(naive_to_utc("CreaionDate"))) / 86400.0).alias("days"),
+    )
+    med = exact_median(days, "month", "days", "median_days_to_close").drop("__count")
+    return counts.join(med, "month", "left").select(
+        "month", "questions", "closed", "closed_share", F.col("median_days_to_close").cast("double")
+    )
+
+
+def run_closed_question_share_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return closed_question_share_by_month(RawTables(spark, raw_dir)["posts"])

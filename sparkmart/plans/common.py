@@ -17,12 +17,13 @@ def answers(posts: DataFrame) -> DataFrame:
 
 
 def accepted_answers(posts: DataFrame) -> DataFrame:
-    """Answers whose Id is the AcceptedAnswerId of their own parent question.
+    """Answers whose Id is the AcceptedAnswerId of their own parent (the post with Id = ParentId).
 
-    Joined on the pair (answer id, parent id), which is unique per answer, so no
-    key is hot however skewed answers per question are.
+    The parent's type is not checked: whatever post an answer hangs under is its
+    question.  Joined on the pair (answer id, parent id), which is unique per answer,
+    so no key is hot however skewed answers per question are.
     """
-    q = questions(posts).where(F.col("AcceptedAnswerId").isNotNull()).select(
+    q = posts.where(F.col("AcceptedAnswerId").isNotNull()).select(
         F.col("Id").alias("__qid"), F.col("AcceptedAnswerId").alias("__aid")
     )
     a = answers(posts)

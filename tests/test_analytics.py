@@ -29,9 +29,17 @@ CASES = [
     ("first_answer_lag_by_tag", A.run_first_answer_lag_by_tag, A.FIRST_ANSWER_LAG_BY_TAG_SQL),
     ("question_answer_milestones", A.run_question_answer_milestones, A.QUESTION_ANSWER_MILESTONES_SQL),
     ("utc_offsets", A.run_utc_offsets, A.UTC_OFFSETS_SQL),
+    ("badge_grants_by_month", A.run_badge_grants_by_month, A.BADGE_GRANTS_BY_MONTH_SQL),
+    ("closed_question_share_by_month", A.run_closed_question_share_by_month, A.CLOSED_QUESTION_SHARE_BY_MONTH_SQL),
 ]
 
 
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_on_odd_rows(spark, data_root, name, job, sql):
+    odd = f"{data_root}/odd"
+    assert_matches_sql(job(spark, odd), sql, odd)
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, sf_mid, name, job, sql):
     assert_matches_sql(job(spark, sf_mid), sql, sf_mid)
