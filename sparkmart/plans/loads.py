@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators import integrity
@@ -57,6 +57,7 @@ def check_layer(
     store: VersionedStore,
     run_id: str,
     on_table_written: Callable[[str], None] | None = None,
+    counts: dict[str, tuple[int, int]] | None = None,
 ) -> dict[str, DataFrame]:
     """Check and write every clean table of a run, parents first; return the published rows.
 
@@ -64,7 +65,9 @@ def check_layer(
     that pass, or the first rule a row breaks.  A child's foreign keys are tested
     against the parent's published rows as written, so children of held-back parents
     are held back too.  Tables of one dependency level are independent, so their Spark
-    jobs are submitted together and share the cluster.
+    jobs are submitted together and share the cluster.  When ``counts`` is given, each
+    table's published and held-back row counts are observed while it is written (no
+    extra job) and stored there.
     """
     spark = store.spark
     published: dict[str, DataFrame] = {}
@@ -74,7 +77,16 @@ def check_layer(
         parents = {fk.parent: published[fk.parent] for fk in spec.foreign_keys if fk.parent in published}
         flagged = integrity.flag_violations(built[name], spec, parents)
         flagged = flagged.withColumn(STATUS, F.coalesce(F.col("__rule"), F.lit(PUBLISHED))).drop("__rule")
+        seen = Observation(f"rows_{name}")
+        flagged = flagged.observe(
+            seen,
+            F.count_if(F.col(STATUS) == PUBLISHED).alias("published"),
+            F.count_if(F.col(STATUS) != PUBLISHED).alias("held"),
+        )
         store.write(name, flagged, run_id, partition_by=[STATUS])
+        if counts is not None:
+            got = seen.get
+            counts[name] = (int(got["published"]), int(got["held"]))
         if on_table_written:
             on_table_written(name)
         return name, _read_or_empty(spark, f"{store.path(name, run_id)}/{PUBLISHED_PART}", spec.schema)
@@ -107,29 +119,35 @@ def load_clean_layer(
     raw = RawTables(spark, raw_dir)
     staging = VersionedStore(spark, new_work_path(spark, "clean-staging"))
     stage_id = new_run_id()
-    check_layer(build_clean_layer(raw), staging, stage_id)
+    counts: dict[str, tuple[int, int]] = {}
+    check_layer(build_clean_layer(raw), staging, stage_id, counts=counts)
 
     store = VersionedStore(spark, target)
     run_id = new_run_id()
-    held = []
-    for name in CLEAN_ORDER:
-        rows = spark.read.parquet(staging.path(name, stage_id))
-        store.write(name, rows.where(F.col(STATUS) == PUBLISHED).drop(STATUS), run_id)
-        bad = rows.where(F.col(STATUS) != PUBLISHED)
-        held.append(
-            bad.select(
-                F.lit(name).alias("table_name"), F.col(STATUS).alias("rule"),
-                F.to_json(F.struct(*[c for c in rows.columns if c != STATUS])).alias("row"),
-            )
-        )
+    staged = {name: spark.read.parquet(staging.path(name, stage_id)) for name in CLEAN_ORDER}
+
+    def publish(name: str) -> None:
+        store.write(name, staged[name].where(F.col(STATUS) == PUBLISHED).drop(STATUS), run_id)
         if on_table_published:
             on_table_published(name)
+
+    for level in dependency_levels(CLEAN_SPECS, CLEAN_ORDER):
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            list(pool.map(publish, level))
+    held = [
+        staged[name].where(F.col(STATUS) != PUBLISHED).select(
+            F.lit(name).alias("table_name"), F.col(STATUS).alias("rule"),
+            F.to_json(F.struct(*[c for c in staged[name].columns if c != STATUS])).alias("row"),
+        )
+        for name in CLEAN_ORDER
+    ]
     quarantine = held[0]
     for h in held[1:]:
         quarantine = quarantine.unionByName(h)
     store.write(QUARANTINE, quarantine, run_id, partition_by=["table_name"])
     store.commit(run_id, [*CLEAN_ORDER, QUARANTINE], {"layer": "clean", "checked": stage_id})
-    return _staged_counts(spark, staging, stage_id)
+    rows = [(n, counts[n][0], counts[n][1]) for n in CLEAN_ORDER]
+    return _summary(spark, rows, "table_name string, published_rows long, quarantined_rows long")
 
 
 def _staged_counts(spark: SparkSession, staging: VersionedStore, stage_id: str) -> DataFrame:

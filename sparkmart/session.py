@@ -35,3 +35,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared work root for one run of one job."""
     return f"{work_root(spark)}/sparkmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(shuffle_partitions: int = 8000, advisory_partition_mb: int = 256) -> dict[str, str]:
+    """Session settings suited to large inputs on a many-executor cluster.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join partitions
+    and turns joins into broadcasts only when a side's measured size is small.  The
+    RocksDB state store keeps streaming state (seen vote ids, per-key counts) off the
+    JVM heap.  Pass them to ``SparkSession.builder.config`` or ``spark.conf.set``.
+    """
+    mb = 1024 * 1024
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory_partition_mb * mb),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * mb),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * mb),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * mb),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
