@@ -72,29 +72,41 @@ class VersionedStore:
         if not fs.rename(tmp, final):
             raise RuntimeError(f"could not commit run {run_id} under {self.root}")
 
-    def commits(self) -> list[dict]:
-        """Committed runs, oldest first (one small marker file per run)."""
+    def _commit_names(self) -> list[str]:
+        """Run ids of committed runs, oldest first (names only; markers are not opened)."""
         fs, _ = _fs(self.spark, self.root)
         jvm = self.spark.sparkContext._jvm
         d = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
         if not fs.exists(d):
             return []
-        out = []
-        for st in fs.listStatus(d):
-            name = st.getPath().getName()
-            if name.startswith("."):
-                continue
-            stream = fs.open(st.getPath())
-            try:
-                data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-            finally:
-                stream.close()
-            out.append(json.loads(data.decode("utf-8")))
-        return sorted(out, key=lambda c: c["run_id"])
+        names = [st.getPath().getName() for st in fs.listStatus(d)]
+        return sorted(n for n in names if not n.startswith("."))
+
+    def _load(self, run_id: str) -> dict:
+        fs, _ = _fs(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{run_id}"))
+        try:
+            data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+        return json.loads(data.decode("utf-8"))
+
+    def commits(self) -> list[dict]:
+        """Committed runs, oldest first."""
+        return [self._load(n) for n in self._commit_names()]
+
+    def latest_commit(self) -> dict | None:
+        names = self._commit_names()
+        return self._load(names[-1]) if names else None
 
     def current_commit(self, table: str) -> dict | None:
-        hits = [c for c in self.commits() if table in c["tables"]]
-        return hits[-1] if hits else None
+        """The newest commit that published ``table``; markers are opened newest first."""
+        for name in reversed(self._commit_names()):
+            c = self._load(name)
+            if table in c["tables"]:
+                return c
+        return None
 
     def current_run(self, table: str) -> str | None:
         c = self.current_commit(table)

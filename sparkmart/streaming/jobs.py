@@ -67,22 +67,31 @@ class MergedTable:
         self.table = table
         self.schema = schema
 
-    def applied(self, batch_key: str) -> bool:
-        return any(c["info"].get("batch") == batch_key for c in self.store.commits())
+    def applied(self, query: str, batch_id: int) -> bool:
+        """Micro-batches arrive in increasing id order, so only the newest merge matters."""
+        last = self.store.latest_commit()
+        if last is None or last["info"].get("query") != query:
+            return False
+        return int(last["info"]["batch_id"]) >= batch_id
 
     def read(self) -> DataFrame:
         if not self.store.exists(self.table):
             return self.spark.createDataFrame([], self.schema)
         return self.store.read(self.table)
 
-    def upsert(self, new_rows: DataFrame, replaced_keys: DataFrame, keys: Sequence[str], batch_key: str) -> None:
-        """Remove current rows whose ``keys`` appear in ``replaced_keys``, add ``new_rows``."""
-        if self.applied(batch_key):
+    def upsert(
+        self, new_rows: DataFrame, replaced_keys: DataFrame, keys: Sequence[str], query: str, batch_id: int
+    ) -> None:
+        """Remove current rows whose ``keys`` appear in ``replaced_keys``, add ``new_rows``.
+
+        A micro-batch that was already merged (replayed after a restart) is skipped.
+        """
+        if self.applied(query, batch_id):
             return
         merged = _null_safe_anti(self.read(), replaced_keys, keys).unionByName(new_rows.select(*self.schema.names))
         run_id = new_run_id()
         self.store.write(self.table, merged, run_id)
-        self.store.commit(run_id, [self.table], {"batch": batch_key})
+        self.store.commit(run_id, [self.table], {"query": query, "batch_id": batch_id})
 
 
 def _merge_updates(
@@ -92,7 +101,7 @@ def _merge_updates(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        target.upsert(rows, batch.select(*keys), keys, f"{name}:{batch_id}")
+        target.upsert(rows, batch.select(*keys), keys, name, batch_id)
 
     return (
         df.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
@@ -201,7 +210,7 @@ def current_post_tags_stream(
             F.col("PostId").alias("post_id"), naive_to_utc("CreationDate").alias("tagged_time"),
             F.explode(F.array_distinct(parse_tag_list("Text"))).alias("tag_name"),
         ).join(names, "tag_name").select("post_id", "tag_id", "tagged_time")
-        target.upsert(rows, batch.select(F.col("PostId").alias("post_id")), ["post_id"], f"current_tags:{batch_id}")
+        target.upsert(rows, batch.select(F.col("PostId").alias("post_id")), ["post_id"], "current_post_tags", batch_id)
 
     return (
         latest.writeStream.queryName("current_post_tags").outputMode("update")
