@@ -379,7 +379,8 @@ POST_ACTIVITY_TYPES = {1: "Question", 2: "Answer"}
 VOTE_ACTIVITY_TYPES = {2: "Upvote", 3: "Downvote", 5: "Favorite", 8: "Bounty"}
 
 
-def _case(column: str, mapping: dict[int, str]) -> F.Column:
+def code_names(column: str, mapping: dict[int, str]) -> F.Column:
+    """The name of each code of ``column`` (NULL for codes outside ``mapping``)."""
     expr = None
     for code, name in mapping.items():
         expr = F.when(F.col(column) == code, name) if expr is None else expr.when(F.col(column) == code, name)
@@ -389,12 +390,12 @@ def _case(column: str, mapping: dict[int, str]) -> F.Column:
 def clean_activities(posts_clean: DataFrame, votes_clean: DataFrame) -> DataFrame:
     """(activity_type, activity_id, user_id, post_id, activity_time) over clean posts and votes."""
     p = posts_clean.select(
-        _case("post_type_id", POST_ACTIVITY_TYPES).alias("activity_type"),
+        code_names("post_type_id", POST_ACTIVITY_TYPES).alias("activity_type"),
         F.col("post_id").alias("activity_id"), F.col("owner_user_id").alias("user_id"),
         "post_id", F.col("created_time").alias("activity_time"),
     )
     v = votes_clean.select(
-        _case("vote_type_id", VOTE_ACTIVITY_TYPES).alias("activity_type"),
+        code_names("vote_type_id", VOTE_ACTIVITY_TYPES).alias("activity_type"),
         F.col("vote_id").alias("activity_id"), "user_id", "post_id",
         F.col("created_time").alias("activity_time"),
     )

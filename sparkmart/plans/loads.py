@@ -34,8 +34,8 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    store_probe = VersionedStore(spark, path)
-    if store_probe.path_exists(path):
+    """The Parquet rows under ``path``, or an empty frame of ``schema`` when nothing was written."""
+    if VersionedStore(spark, path).path_exists(path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -150,25 +150,6 @@ def load_clean_layer(
     return _summary(spark, rows, "table_name string, published_rows long, quarantined_rows long")
 
 
-def _staged_counts(spark: SparkSession, staging: VersionedStore, stage_id: str) -> DataFrame:
-    """Published and held-back rows per clean table of a checked run, in one job."""
-    frames = [
-        spark.read.parquet(staging.path(n, stage_id)).select(F.lit(n).alias("table_name"), STATUS)
-        for n in CLEAN_ORDER
-    ]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    got = {
-        r["table_name"]: (r["p"], r["q"])
-        for r in rows.groupBy("table_name").agg(
-            F.count_if(F.col(STATUS) == PUBLISHED).alias("p"), F.count_if(F.col(STATUS) != PUBLISHED).alias("q")
-        ).collect()
-    }
-    out = [(n, int(got.get(n, (0, 0))[0]), int(got.get(n, (0, 0))[1])) for n in CLEAN_ORDER]
-    return _summary(spark, out, "table_name string, published_rows long, quarantined_rows long")
-
-
 def quarantine_report(spark: SparkSession, target: str) -> DataFrame:
     """(table_name, rule, row_count) over the committed quarantine table."""
     q = VersionedStore(spark, target).read(QUARANTINE)
@@ -362,7 +343,7 @@ CHECK_FOREIGN_KEYS_SQL = _check_foreign_keys_sql()
 CHECK_PRIMARY_KEYS_SQL = _check_primary_keys_sql()
 
 
-def _published_ctes() -> str:
+def published_ctes_sql() -> str:
     """CTEs ``f_<table>`` (built rows with their first broken rule) and ``p_<table>`` (published)."""
     parts = [_clean_ctes()]
     for n in CLEAN_ORDER:
@@ -389,12 +370,12 @@ def _load_clean_layer_sql() -> str:
         f"count(*) FILTER (WHERE rule IS NOT NULL)::BIGINT AS quarantined_rows FROM f_{n}"
         for n in CLEAN_ORDER
     )
-    return f"WITH {_published_ctes()}\nSELECT * FROM ({rows})"
+    return f"WITH {published_ctes_sql()}\nSELECT * FROM ({rows})"
 
 
 def _quarantine_clean_layer_sql() -> str:
     rows = " UNION ALL ".join(f"SELECT '{n}' AS table_name, rule FROM f_{n} WHERE rule IS NOT NULL" for n in CLEAN_ORDER)
-    return f"WITH {_published_ctes()}\nSELECT table_name, rule, count(*)::BIGINT AS row_count FROM ({rows}) GROUP BY 1, 2"
+    return f"WITH {published_ctes_sql()}\nSELECT table_name, rule, count(*)::BIGINT AS row_count FROM ({rows}) GROUP BY 1, 2"
 
 
 def published_times_sql() -> str:
@@ -407,7 +388,7 @@ def published_times_sql() -> str:
         for f in CLEAN_SPECS[n].schema.fields
         if isinstance(f.dataType, TimestampType)
     ]
-    return f"WITH {_published_ctes()},\nlayer_times AS (SELECT t FROM ({' UNION ALL '.join(cols)}) WHERE t IS NOT NULL)"
+    return f"WITH {published_ctes_sql()},\nlayer_times AS (SELECT t FROM ({' UNION ALL '.join(cols)}) WHERE t IS NOT NULL)"
 
 
 LOAD_CLEAN_LAYER_SQL = _load_clean_layer_sql()

@@ -104,7 +104,8 @@ def validate_raw_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- warehouse
 
 
-def warehouse_columns() -> DataFrame | list[tuple]:
+def warehouse_columns() -> list[tuple]:
+    """(table, column, ordinal, nullable, Spark type) of every declared warehouse column."""
     rows = []
     for name in WAREHOUSE_ORDER:
         spec = WAREHOUSE_SPECS[name]

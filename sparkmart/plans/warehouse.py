@@ -142,9 +142,6 @@ def time_dim(spark: SparkSession) -> DataFrame:
     m = spark.range(24 * 60)
     hour = (F.col("id") / 60).cast("int")
     minute = (F.col("id") % 60).cast("int")
-    part = None
-    for start, name in reversed(TIME_OF_DAY):
-        part = F.when(hour >= start, name) if part is None else part.when(hour >= start, name)
     part = F.when(hour >= TIME_OF_DAY[-1][0], TIME_OF_DAY[-1][1])
     for start, name in reversed(TIME_OF_DAY[:-1]):
         part = part.when(hour >= start, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,10 @@ def work_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if spark.sparkContext.master.startswith("local"):
+            # One machine runs every task, so a folder of its own is shared by all of them.
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkmart-work-"))
+            return spark.sparkContext.getCheckpointDir()
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs "
             "that stage intermediate data"

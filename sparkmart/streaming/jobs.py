@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sparkmart.functions import date_to_utc, naive_to_utc, parse_tag_list, utc_month_label
-from sparkmart.plans.analytics import POST_ACTIVITY_TYPES, VOTE_ACTIVITY_TYPES, _case
+from sparkmart.plans.analytics import POST_ACTIVITY_TYPES, VOTE_ACTIVITY_TYPES, code_names
 from sparkmart.plans.clean import clean_comments, current_tag_revisions
 from sparkmart.plans.specs import CLEAN_SPECS
 from sparkmart.sources.raw import RAW_SCHEMAS, canonical_name
@@ -130,7 +130,7 @@ def user_activities_stream(posts: DataFrame, votes: DataFrame, target: str, chec
     """
     kept = posts.where(F.col("PostTypeId").isin(1, 2))
     post_acts = kept.select(
-        _case("PostTypeId", POST_ACTIVITY_TYPES).alias("activity_type"), F.col("Id").alias("activity_id"),
+        code_names("PostTypeId", POST_ACTIVITY_TYPES).alias("activity_type"), F.col("Id").alias("activity_id"),
         F.col("OwnerUserId").alias("user_id"), F.col("Id").alias("post_id"),
         naive_to_utc("CreaionDate").alias("activity_time"),
     )
@@ -138,7 +138,7 @@ def user_activities_stream(posts: DataFrame, votes: DataFrame, target: str, chec
     ids = kept.select(F.col("Id").alias("__pid"))
     matched = v.join(ids, v["PostId"] == ids["__pid"], "inner")
     vote_acts = matched.select(
-        _case("VoteTypeId", VOTE_ACTIVITY_TYPES).alias("activity_type"), F.col("Id").alias("activity_id"),
+        code_names("VoteTypeId", VOTE_ACTIVITY_TYPES).alias("activity_type"), F.col("Id").alias("activity_id"),
         F.col("UserId").alias("user_id"), F.col("PostId").alias("post_id"),
         date_to_utc("CreationDate").alias("activity_time"),
     )

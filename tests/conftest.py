@@ -49,8 +49,8 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sparkmart-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkmart-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
