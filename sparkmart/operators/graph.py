@@ -61,12 +61,15 @@ def pagerank(
     tolerance: float = 1e-10,
     max_iterations: int = 1000,
     checkpoint_every: int = 10,
+    nodes: DataFrame | None = None,
 ) -> DataFrame:
     """(node, rank): stationary PageRank over distinct directed edges, self-links dropped.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u) + dangling mass / N), where
-    the mass of nodes without out-edges is spread evenly.  Iterates until no rank moves
-    by more than ``tolerance``.
+    the mass of nodes without out-edges is spread evenly.  ``nodes`` (one column) may add
+    nodes that have no edge, such as posts whose only link is to themselves; by default
+    the nodes are the ends of the edges.  Iterates until no rank moves by more than
+    ``tolerance``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -75,7 +78,10 @@ def pagerank(
         .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
         .distinct()
     )
-    nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
+    ends = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node")))
+    if nodes is not None:
+        ends = ends.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")).where(F.col("node").isNotNull()))
+    nodes = ends.distinct()
     outdeg = e.groupBy("u").agg(F.count("*").alias("deg"))
     # Each node also gets a zero-weight row to itself that carries its previous rank and
     # dangling flag, so an iteration reads the previous ranks exactly once.

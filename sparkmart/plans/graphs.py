@@ -31,8 +31,16 @@ def run_duplicate_question_clusters(spark: SparkSession, raw_dir: str) -> DataFr
 
 
 def post_link_rank(post_links: DataFrame) -> DataFrame:
-    """PageRank (damping 0.85) of posts over the directed clean links."""
-    return pagerank(post_links, "post_id", "related_post_id").select(F.col("node").alias("post_id"), "rank")
+    """PageRank (damping 0.85) of posts over the directed clean links.
+
+    Every post at either end of a link is a node, including one whose only link points
+    at itself (it then has no out-edge).
+    """
+    ends = post_links.select(F.col("post_id").alias("node")).unionByName(
+        post_links.select(F.col("related_post_id").alias("node"))
+    )
+    ranks = pagerank(post_links, "post_id", "related_post_id", nodes=ends)
+    return ranks.select(F.col("node").alias("post_id"), "rank")
 
 
 def run_post_link_rank(spark: SparkSession, raw_dir: str) -> DataFrame:

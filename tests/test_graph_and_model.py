@@ -39,7 +39,7 @@ def test_components_match_union_find(spark):
 
 def _pagerank_brute(edges, d=0.85, tol=1e-12):
     e = sorted({(u, v) for u, v in edges if u != v})
-    nodes = sorted({x for uv in e for x in uv})
+    nodes = sorted({x for uv in edges for x in uv})
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
     out = np.zeros(n)
@@ -56,10 +56,15 @@ def _pagerank_brute(edges, d=0.85, tol=1e-12):
 
 
 def test_pagerank_matches_power_iteration(spark):
-    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 4), (5, 1), (2, 3), (6, 7)]
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 4), (5, 1), (2, 3), (6, 7), (8, 8)]
     df = spark.createDataFrame(edges, "u long, v long")
-    got = {r["node"]: r["rank"] for r in pagerank(df, "u", "v").collect()}
+    from pyspark.sql import functions as F
+
+    ends = df.select(F.col("u").alias("n")).unionByName(df.select(F.col("v").alias("n")))
+    got = {r["node"]: r["rank"] for r in pagerank(df, "u", "v", nodes=ends).collect()}
     want = _pagerank_brute(edges)
+    # Post 8 only links to itself: it is still a node, one without out-edges.
+    assert 8 in got
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k in want:
