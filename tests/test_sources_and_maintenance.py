@@ -103,3 +103,16 @@ def test_create_warehouse_tables_lists_declared_columns(spark, tmp_path):
     q = [r for r in rows if r["table_name"] == "date_dim" and r["column_name"] == "quarter"]
     assert q and q[0]["nullable"] is False
     assert VersionedStore(spark, str(tmp_path)).read("user_dim").count() == 0
+
+
+def test_replicate_between_databases(spark, sf_small, tmp_path):
+    from sparkmart.sources.jdbc import replicate_tables
+
+    src = f"jdbc:derby:{tmp_path}/src;create=true"
+    dst = f"jdbc:derby:{tmp_path}/dst;create=true"
+    users = RawTables(spark, sf_small)["users"]
+    write_df_to_db_table(users, src, "USERS", mode="overwrite", credentials=DERBY)
+    counts = replicate_tables(spark, src, dst, ["USERS"], DERBY, DERBY, partition_column="Id", num_partitions=3)
+    assert [tuple(r) for r in counts.collect()] == [("USERS", users.count())]
+    back = read_db_table(spark, dst, "USERS", credentials=DERBY)
+    assert _rows(back) == _rows(users)

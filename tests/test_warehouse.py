@@ -97,3 +97,37 @@ def test_life_cycle_lags_and_missing_answers(spark):
     assert out[1]["created_to_first_answer_time_lag"] == 1
     assert out[2]["first_answer_date_key"] is None and out[2]["created_to_first_answer_time_lag"] is None
     assert out[1]["owner_user_key"] == -1 and out[1]["owner_user_demographic_key"] == 1
+
+
+def test_acceptance_time_prefers_accept_events(spark):
+    # Made-up question 1 with an accepted answer and an accept event in its history;
+    # question 2 with an accepted answer but no event; question 3 with no accepted answer.
+    t0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    def later(s):
+        return t0 + dt.timedelta(seconds=s)
+
+    posts = spark.createDataFrame(
+        [(q, 1, None, t0, t0, None, None, 0, 0, 0, 0, 0) for q in (1, 2, 3)],
+        "post_id long, post_type_id int, owner_user_id long, created_time timestamp, last_activity_time timestamp, "
+        "community_owned_time timestamp, closed_time timestamp, score int, view_count int, answer_count int, "
+        "comment_count int, favorite_count int",
+    )
+    answers = spark.createDataFrame(
+        [(1, 10, "YES", later(600)), (2, 20, "NO", later(60)), (2, 21, "YES", later(1200)), (3, 30, "NO", later(60))],
+        "post_id long, answer_post_id long, is_accepted_answer string, answered_time timestamp",
+    )
+    comments = spark.createDataFrame([(3, later(30))], "post_id long, created_time timestamp")
+    hist = spark.createDataFrame(
+        [(1, 2, later(0)), (1, 33, later(3000)), (3, 5, later(6000))],
+        "post_id long, post_history_type_id int, created_time timestamp",
+    )
+    users = spark.createDataFrame([(-1, -2, None, "Unknown", None, 1, -1, -1)], WAREHOUSE_SPECS["user_dim"].schema)
+    pdim = spark.createDataFrame([(q, q, "Question", None, None, 20200101, 0) for q in (1, 2, 3)], WAREHOUSE_SPECS["post_dim"].schema)
+    layer = {"posts": posts, "posts_answers": answers, "comments": comments, "post_histories": hist}
+    out = {r["question_post_id"]: r for r in W.question_post_life_cycle_fact(layer, users, pdim).collect()}
+    assert out[1]["created_to_accepted_answer_time_lag"] == 50
+    assert out[2]["created_to_accepted_answer_time_lag"] == 20
+    assert out[3]["accepted_answer_date_key"] is None
+    # Comments and non-initial history count as activity; the initial body does not.
+    assert out[3]["created_to_first_activity_time_lag"] == 0
+    assert out[3]["first_activity_to_latest_activity_time_lag"] == 99
