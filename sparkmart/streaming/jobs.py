@@ -4,8 +4,9 @@ Sources are folders of Parquet files read with ``readStream``; progress lives in
 checkpoint folder, so a stopped job resumes where it left off.  Append-only results go
 to Spark's file sink, which commits each micro-batch exactly once.  Results that change
 (counts, current tags) are kept as state by Spark and merged into a versioned target
-per micro-batch; every merge records its batch id, so a batch replayed after a
-restart is applied once.
+per micro-batch, rewriting only the partitions (months or key buckets) the batch
+touches; every merge records its batch id, so a batch replayed after a restart is
+applied once.
 
 No job uses a watermark: rows may arrive arbitrarily late and none may be dropped, so
 state keeps every key.  On a cluster, configure the RocksDB state store
@@ -59,13 +60,23 @@ def _null_safe_anti(current: DataFrame, keys_df: DataFrame, keys: Sequence[str])
 
 
 class MergedTable:
-    """A versioned table that micro-batches upsert into, each batch applied exactly once."""
+    """A versioned table that micro-batches upsert into, each batch applied exactly once.
 
-    def __init__(self, spark: SparkSession, root: str, table: str, schema: StructType):
+    Rows are grouped into partitions by ``part`` (a column expression over the row, such
+    as a month or a hash bucket of the key).  A batch rewrites only the partitions it
+    touches, as new folders of its own run; the current state of a partition is its
+    folder from the newest commit that touched it.  So a batch costs in proportion to
+    the partitions it changes, not to the whole table.
+    """
+
+    PART = "__part"
+
+    def __init__(self, spark: SparkSession, root: str, table: str, schema: StructType, part):
         self.spark = spark
         self.store = VersionedStore(spark, root)
         self.table = table
         self.schema = schema
+        self.part = part
 
     def applied(self, query: str, batch_id: int) -> bool:
         """Micro-batches arrive in increasing id order, so only the newest merge matters."""
@@ -74,10 +85,33 @@ class MergedTable:
             return False
         return int(last["info"]["batch_id"]) >= batch_id
 
-    def read(self) -> DataFrame:
-        if not self.store.exists(self.table):
+    def _sources(self) -> dict[str, str]:
+        latest: dict[str, str] = {}
+        for c in self.store.commits():
+            for p in c["info"].get("parts", []):
+                latest[p] = c["run_id"]
+        return latest
+
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """Current rows, optionally only of the listed partitions."""
+        by_run: dict[str, list[str]] = {}
+        for p, run in self._sources().items():
+            if parts is None or p in parts:
+                by_run.setdefault(run, []).append(p)
+        frames = []
+        for run, ps in sorted(by_run.items()):
+            base = self.store.path(self.table, run)
+            # A touched partition left without rows has no folder: it is now empty.
+            paths = [f"{base}/{self.PART}={p}" for p in ps]
+            paths = [q for q in paths if self.store.path_exists(q)]
+            if paths:
+                frames.append(
+                    self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths)
+                    .select(*self.schema.names)
+                )
+        if not frames:
             return self.spark.createDataFrame([], self.schema)
-        return self.store.read(self.table)
+        return reduce(lambda a, b: a.unionByName(b), frames)
 
     def upsert(
         self, new_rows: DataFrame, replaced_keys: DataFrame, keys: Sequence[str], query: str, batch_id: int
@@ -88,10 +122,21 @@ class MergedTable:
         """
         if self.applied(query, batch_id):
             return
-        merged = _null_safe_anti(self.read(), replaced_keys, keys).unionByName(new_rows.select(*self.schema.names))
+        part_of_key = self.part
+        # The touched partitions are few per batch (months or buckets), so they are listed.
+        touched = sorted(
+            str(r[0]) for r in replaced_keys.select(part_of_key.cast("string")).distinct().collect()
+        )
+        current = self.read(touched)
+        merged = _null_safe_anti(current, replaced_keys, keys).unionByName(new_rows.select(*self.schema.names))
         run_id = new_run_id()
-        self.store.write(self.table, merged, run_id)
-        self.store.commit(run_id, [self.table], {"query": query, "batch_id": batch_id})
+        self.store.write(self.table, merged.withColumn(self.PART, part_of_key.cast("string")), run_id, partition_by=[self.PART])
+        self.store.commit(run_id, [self.table], {"query": query, "batch_id": batch_id, "parts": touched})
+
+
+def key_bucket(column: str, buckets: int = 64):
+    """A hash bucket of a key column, for partitioning merged tables."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
 
 
 def _merge_updates(
@@ -155,7 +200,7 @@ def monthly_activity_counts_stream(activities: DataFrame, root: str, checkpoint:
         .groupBy("user_id", utc_month_label("activity_time").alias("month"), "activity_type")
         .agg(F.count("*").alias("activities"))
     )
-    target = MergedTable(activities.sparkSession, root, "monthly_activity_counts", MONTHLY_COUNTS_SCHEMA)
+    target = MergedTable(activities.sparkSession, root, "monthly_activity_counts", MONTHLY_COUNTS_SCHEMA, F.col("month"))
     return _merge_updates(counts, target, ["user_id", "month", "activity_type"], checkpoint, "monthly_counts")
 
 
@@ -169,7 +214,7 @@ def question_first_answer_stream(posts: DataFrame, root: str, checkpoint: str) -
         .groupBy(F.col("ParentId").alias("question_id"))
         .agg(F.count("*").alias("answers"), F.min("CreaionDate").alias("first_at"))
     )
-    target = MergedTable(posts.sparkSession, root, "question_first_answer", FIRST_ANSWER_SCHEMA)
+    target = MergedTable(posts.sparkSession, root, "question_first_answer", FIRST_ANSWER_SCHEMA, key_bucket("question_id"))
 
     def shape(batch: DataFrame) -> DataFrame:
         return batch.select("question_id", "answers", naive_to_utc("first_at").alias("first_answer_time"))
@@ -188,7 +233,9 @@ def daily_votes_by_type_stream(votes: DataFrame, root: str, checkpoint: str) ->
         .groupBy(F.col("CreationDate").alias("day"), F.col("VoteTypeId").alias("vote_type_id"))
         .agg(F.count("*").alias("votes"))
     )
-    target = MergedTable(votes.sparkSession, root, "daily_votes_by_type", DAILY_VOTES_SCHEMA)
+    target = MergedTable(
+        votes.sparkSession, root, "daily_votes_by_type", DAILY_VOTES_SCHEMA, F.date_format(F.col("day"), "yyyy-MM")
+    )
     return _merge_updates(agg, target, ["day", "vote_type_id"], checkpoint, "daily_votes")
 
 
@@ -203,7 +250,9 @@ def current_post_tags_stream(
     """
     latest = current_tag_revisions(posthistory)
     names = tags.select(F.col("TagName").alias("tag_name"), F.col("Id").alias("tag_id"))
-    target = MergedTable(posthistory.sparkSession, root, "posts_tags", CLEAN_SPECS["posts_tags"].schema)
+    target = MergedTable(
+        posthistory.sparkSession, root, "posts_tags", CLEAN_SPECS["posts_tags"].schema, key_bucket("post_id")
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -216,3 +265,16 @@ def current_post_tags_stream(
         latest.writeStream.queryName("current_post_tags").outputMode("update")
         .option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
     )
+
+
+MERGED_SCHEMAS = {
+    "monthly_activity_counts": MONTHLY_COUNTS_SCHEMA,
+    "question_first_answer": FIRST_ANSWER_SCHEMA,
+    "daily_votes_by_type": DAILY_VOTES_SCHEMA,
+    "posts_tags": CLEAN_SPECS["posts_tags"].schema,
+}
+
+
+def read_merged(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The current rows of a table that a streaming job merges into under ``root``."""
+    return MergedTable(spark, root, table, MERGED_SCHEMAS[table], None).read()

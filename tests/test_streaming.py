@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from sparkmart.plans import clean
 from sparkmart.plans.analytics import raw_activities
 from sparkmart.sources.raw import RawTables
-from sparkmart.sources.store import VersionedStore
 from sparkmart.streaming import jobs
 
 
@@ -48,7 +47,7 @@ def test_current_post_tags_equal_batch(spark, sf_small, tmp_path):
         lambda s: jobs.current_post_tags_stream(jobs.read_raw_stream(spark, s["posthistory"], "posthistory"), raw["tags"], root, ckpt),
         str(tmp_path),
     )
-    got = VersionedStore(spark, root).read("posts_tags")
+    got = jobs.read_merged(spark, root, "posts_tags")
     assert _rows(got) == _rows(clean.clean_posts_tags(raw["posthistory"], raw["tags"]))
 
 
@@ -65,7 +64,7 @@ def test_user_activities_and_monthly_counts_equal_batch(spark, sf_small, tmp_pat
     assert _rows(spark.read.parquet(target)) == _rows(batch)
     root, ckpt2 = str(tmp_path / "counts"), str(tmp_path / "ckpt2")
     jobs.monthly_activity_counts_stream(jobs.read_stream(spark, target, jobs.ACTIVITY_SCHEMA, 64), root, ckpt2).awaitTermination()
-    got = VersionedStore(spark, root).read("monthly_activity_counts")
+    got = jobs.read_merged(spark, root, "monthly_activity_counts")
     from sparkmart.plans.maintenance import MonthlyActivityCounts
 
     assert _rows(got) == _rows(MonthlyActivityCounts.count(batch))
@@ -77,14 +76,20 @@ def test_daily_votes_and_first_answers_equal_batch(spark, sf_small, tmp_path):
     _two_waves(spark, {"votes": raw["votes"]},
                lambda s: jobs.daily_votes_by_type_stream(jobs.read_raw_stream(spark, s["votes"], "votes"), root, ckpt), str(tmp_path / "v"))
     want = raw["votes"].distinct().where("CreationDate IS NOT NULL").groupBy("CreationDate", "VoteTypeId").count()
-    assert _rows(VersionedStore(spark, root).read("daily_votes_by_type")) == _rows(want)
+    assert _rows(jobs.read_merged(spark, root, "daily_votes_by_type")) == _rows(want)
 
     root2, ckpt2 = str(tmp_path / "first"), str(tmp_path / "ckpt2")
     _two_waves(spark, {"posts": raw["posts"]},
                lambda s: jobs.question_first_answer_stream(jobs.read_raw_stream(spark, s["posts"], "posts"), root2, ckpt2), str(tmp_path / "p"))
-    got = VersionedStore(spark, root2).read("question_first_answer")
-    want2 = raw["posts"].where("PostTypeId = 2 AND ParentId IS NOT NULL").groupBy("ParentId").agg(F.count("*"), F.min("CreaionDate"))
-    assert got.count() == want2.count()
+    got = jobs.read_merged(spark, root2, "question_first_answer")
+    from sparkmart.functions import naive_to_utc
+
+    want2 = (
+        raw["posts"].where("PostTypeId = 2 AND ParentId IS NOT NULL").groupBy("ParentId")
+        .agg(F.count("*").alias("n"), F.min("CreaionDate").alias("t"))
+        .select("ParentId", "n", naive_to_utc("t"))
+    )
+    assert _rows(got) == _rows(want2)
 
 
 def test_clean_comments_stream_equals_batch(spark, sf_small, tmp_path):
