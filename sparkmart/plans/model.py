@@ -71,6 +71,9 @@ def predict_accepted_answer(raw: RawTables, cut_off: dt.datetime = CUT_OFF) -> D
     cut = F.lit(cut_off).cast("timestamp_ntz")
     train = feats.where(F.col("CreaionDate") < cut)
     score = feats.where(F.col("CreaionDate") >= cut)
+    # With nothing to learn from, every later question gets the uninformed score 0.5.
+    if not train.limit(1).count() or not train.where("label = 1").limit(1).count():
+        return score.select("post_id", F.lit(0.5).alias("probability"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features", handleInvalid="keep"),
