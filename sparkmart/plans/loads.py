@@ -244,29 +244,38 @@ def published_clean_layer(raw: RawTables, materialize_to: str | None = None) ->
 class PublishedLayer(Mapping):
     """Lazy published clean tables: each checked on first use against its published parents.
 
-    Tables that other tables reference (users, badges, posts, tags) are checkpointed to the
-    shared folder when first checked, so each child's check joins a materialized parent
-    instead of repeating the parent's own checks inside its plan.
+    A child's foreign-key check needs only its parents' published keys, so for tables
+    that others reference (users, badges, posts, tags) the narrow key column is
+    checkpointed to the shared folder once.  Each child then joins a materialized key
+    set instead of repeating the parent's own checks, and the wide rows (post bodies)
+    are never copied.
     """
 
     def __init__(self, built: Mapping[str, DataFrame], materialize_parents: bool = True):
         self.built = built
         self.materialize_parents = materialize_parents
         self._tables: dict[str, DataFrame] = {}
+        self._keys: dict[str, DataFrame] = {}
         self._parents = {
             fk.parent for spec in CLEAN_SPECS.values() for fk in spec.foreign_keys
         } - {"post_types", "vote_types", "post_link_types", "post_history_types"}
 
+    def keys(self, name: str) -> DataFrame:
+        """The published primary-key values of ``name`` (checkpointed for referenced tables)."""
+        if name not in self._keys:
+            keys = self[name].select(*CLEAN_SPECS[name].primary_key)
+            if self.materialize_parents and name in self._parents:
+                ensure_checkpoint_dir(keys.sparkSession)
+                keys = keys.checkpoint(eager=True)
+            self._keys[name] = keys
+        return self._keys[name]
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             spec = CLEAN_SPECS[name]
-            parents = {fk.parent: self[fk.parent] for fk in spec.foreign_keys}
+            parents = {fk.parent: self.keys(fk.parent) for fk in spec.foreign_keys}
             flagged = integrity.flag_violations(self.built[name], spec, parents)
-            published = flagged.where(F.col("__rule").isNull()).drop("__rule")
-            if self.materialize_parents and name in self._parents:
-                ensure_checkpoint_dir(published.sparkSession)
-                published = published.checkpoint(eager=True)
-            self._tables[name] = published
+            self._tables[name] = flagged.where(F.col("__rule").isNull()).drop("__rule")
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
