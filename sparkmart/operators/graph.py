@@ -14,43 +14,37 @@ from pyspark.sql import functions as F
 from sparkmart.session import ensure_checkpoint_dir
 
 
-def connected_components(
-    edges: DataFrame, src: str, dst: str, max_iterations: int = 200, checkpoint_every: int = 3
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every node of an undirected edge list; component = smallest node.
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest
-    label among itself and its neighbours, then the label of its label.  Rounds grow
-    logarithmically with the component diameter in practice.  A giant component makes
-    its label a hot join key; adaptive execution splits such skewed partitions.
+    Alternates two steps until the edges no longer change.  The first links each node's larger
+    neighbours to its smallest one, the second links a node and its smaller neighbours to the
+    smallest of them.  Both keep components intact, and together they turn every component
+    into a star around its smallest node in a number of rounds that grows with the logarithm
+    of its size, also for long chains.  Self-links and NULL ends don't count.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = und.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    labels = labels.checkpoint()
-    for i in range(max_iterations):
-        nb = labels.select(F.col("node").alias("b"), F.col("label").alias("nb_label"))
-        cand = und.join(nb, "b").groupBy("a").agg(F.min("nb_label").alias("cand"))
-        step = labels.join(cand, labels["node"] == cand["a"], "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("p_label"))
-        jumped = step.join(parent, step["label"] == parent["p"], "left").select(
-            "node", F.least("label", F.coalesce("p_label", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint() if (i + 1) % checkpoint_every == 0 else jumped.cache()
-        old = labels.select("node", F.col("label").alias("old"))
-        changed = jumped.join(old, "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
+    ensure_checkpoint_dir(edges.sparkSession)
+    high, low = F.greatest(src, dst), F.least(src, dst)
+    e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
+    e = e.select(high.alias("u"), low.alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = both.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u")
+        links = small.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        e = links.unionByName(small.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        # A sum of row hashes that fits a decimal tells whether a round changed any edge.
+        now = tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+        if now == state:
             break
-    und.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+        state = now
+    centres = e.select("v").distinct()
+    return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        centres.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    )
 
 
 def pagerank(
@@ -114,4 +108,6 @@ def pagerank(
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is None or stats["delta"] <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {stats['delta']} after {max_iterations} iterations")
     return ranks.select("node", "rank")
