@@ -90,23 +90,30 @@ def _repeat_words(words: Column) -> Column:
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one column per measure that rules can name; a null text counts as empty."""
+    """``docs`` with one column per measure that rules can name; a null text counts as empty.
+
+    Words and lines are bound once per row, and all measures come out of one generator.  A later
+    filter on them therefore can't make Spark work them out again for every use.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
-    split = docs.withColumns(
-        {"__words": F.array_remove(F.split(whole, BLANKS), ""), "__lines": F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))}
-    )
-    words, lines = F.col("__words"), F.col("__lines")
-    return split.withColumns(
-        {
-            "n_words": F.size(words).cast("long"),
-            "word_chars": F.length(F.array_join(words, "")).cast("long"),
-            "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
-            "n_lines": F.size(lines).cast("long"),
-            "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-            "n_repeat_words": _repeat_words(words).cast("long"),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))).cast("long"),
+    solid_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    parts = F.struct(whole.alias("text"), F.array_remove(F.split(whole, BLANKS), "").alias("words"), solid_lines.alias("lines"))
+
+    def measured(part: Column) -> Column:
+        words, lines = part["words"], part["lines"]
+        found = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(part["text"], F.lit(SYMBOLS)),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeat_words(words),
+            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))),
         }
-    ).drop("__words", "__lines")
+        return F.struct(*[value.cast("long").alias(name) for name, value in found.items()])
+
+    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in names], F.inline(F.transform(F.array(parts), measured)))
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule, ...] = BASE_RULES, text: str = "text") -> DataFrame:
