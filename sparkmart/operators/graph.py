@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from sparkmart.session import ensure_checkpoint_dir
 
 
+#: Edges that one partition of a graph job holds.
+EDGES_PER_PARTITION = 250_000
+
+
+def _partitions(edges: int) -> int:
+    return max(1, -(-edges // EDGES_PER_PARTITION))
+
+
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every node of an undirected edge list; component = smallest node.
 
@@ -27,20 +35,23 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     high, low = F.greatest(src, dst), F.least(src, dst)
     e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
     e = e.select(high.alias("u"), low.alias("v")).distinct().checkpoint()
-    state = None
+    state, parts = None, _partitions(e.count())
     while True:
+        # Few edges in many partitions would leave a crowd of tiny files in every round.
+        e = e.coalesce(parts)
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(lowest, "u").where(F.col("v") > F.col("u"))
+        large = large.select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(parts).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u")
+        small = large.join(lowest, "u").coalesce(parts)
         links = small.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         e = links.unionByName(small.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         # A sum of row hashes that fits a decimal tells whether a round changed any edge.
         now = tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
         if now == state:
             break
-        state = now
+        state, parts = now, _partitions(now[0])
     centres = e.select("v").distinct()
     return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         centres.select(F.col("v").alias("node"), F.col("v").alias("component"))
