@@ -38,8 +38,11 @@ WIDTH = 5
 PERCENT = 75
 #: A shingle in more prefixes than this is costly.
 COSTLY = 48
-#: Rounds of pivots that join groups of near copies before exact pairing.
-PIVOT_ROUNDS = 5
+#: Pivots that a document is compared with in each round that joins groups of near copies before
+#: exact pairing.  Later rounds only concern the few documents still outside a group.
+PIVOTS = (3, 6, 12)
+#: Groups with fewer documents around one shingle are left to exact pairing.
+LEAST_GROUP = 8
 
 
 def needed(size: int, percent: int) -> int:
@@ -49,7 +52,7 @@ def needed(size: int, percent: int) -> int:
 
 def extra_matches(size: int) -> int:
     """Matches beyond the first that the prefix of a set of this size allows for."""
-    return max(4, size // 8)
+    return max(4, size // 10)
 
 
 def safe_costly(size: int, percent: int) -> int:
@@ -129,7 +132,7 @@ def _first_pass(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     costly = F.col("prefixes") > COSTLY
     size = F.col("size")
     least = F.ceil(size * percent / 100).cast("int")
-    matches = lambda n: F.greatest(F.lit(4), F.floor(n / 8).cast("int"))
+    matches = lambda n: F.greatest(F.lit(4), F.floor(n / 10).cast("int"))
     heavy = known.where(costly).groupBy("doc_id", "size").agg(F.count("*").cast("int").alias("costly"))
     left = heavy.where(F.col("costly") > F.least(matches(least), least - 1)).select("doc_id").checkpoint()
     # Of the shingles that a pair must share, only as many as either has costly ones may be costly.
@@ -149,21 +152,24 @@ def _first_pass(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return links, left
 
 
-def _pivot_links(tokens: DataFrame, groups: DataFrame, seed: int, percent: int) -> DataFrame:
-    """Links between documents and a pivot that shares their smallest shingle under this seed.
+def _pivot_links(tokens: DataFrame, groups: DataFrame, seeds: range, percent: int) -> DataFrame:
+    """Links between documents and pivots that share their smallest shingle under some seed.
 
     ``tokens`` holds whole sets, so the shared shingles of a pair are counted exactly.
     """
-    order = lambda c: F.xxhash64(F.lit(seed), F.col(c))
-    keys = tokens.groupBy("doc_id", "size").agg(F.min_by("token", order("token")).alias("key")).join(groups, "doc_id", "left")
-    keys = keys.withColumn("of", F.coalesce("component", "doc_id"))
-    pivots = keys.groupBy("key").agg(F.min_by(F.struct("doc_id", "size", "of"), order("doc_id")).alias("pivot"))
-    pairs = keys.join(pivots, "key").where(F.col("of") != F.col("pivot.of")).select(
-        "doc_id", "size", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.size").alias("pivot_size")
+    order = lambda c, seed: F.xxhash64(F.lit(seed), F.col(c))
+    smallest = [F.min_by("token", order("token", seed)).alias(f"k{seed}") for seed in seeds]
+    keys = tokens.groupBy("doc_id", "size").agg(*smallest).join(groups, "doc_id", "left")
+    keyed = F.array(*[F.struct(F.lit(seed).alias("seed"), F.col(f"k{seed}").alias("key")) for seed in seeds])
+    keys = keys.select("doc_id", "size", F.coalesce("component", "doc_id").alias("of"), F.inline(keyed))
+    pivots = keys.groupBy("seed", "key").agg(
+        F.min_by(F.struct("doc_id", "size", "of"), F.xxhash64("seed", "doc_id")).alias("pivot"), F.count("*").alias("rows")
     )
+    pairs = keys.join(pivots.where(F.col("rows") >= LEAST_GROUP), ["seed", "key"]).where(F.col("of") != F.col("pivot.of"))
+    pairs = pairs.select("doc_id", "size", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.size").alias("pivot_size")).distinct().checkpoint()
     both = (
-        pairs.join(tokens.select("doc_id", "token"), "doc_id")
-        .join(tokens.select(F.col("doc_id").alias("pivot"), "token"), ["pivot", "token"])
+        tokens.select("doc_id", "token").join(checked_broadcast(pairs), "doc_id")
+        .join(tokens.select(F.col("doc_id").alias("pivot"), "token").join(checked_broadcast(pairs.select("pivot").distinct()), "pivot"), ["pivot", "token"])
         .groupBy("doc_id", "pivot", "size", "pivot_size").agg(F.count("*").alias("both"))
     )
     reached = F.col("both") * 100 >= (F.col("size") + F.col("pivot_size") - F.col("both")) * percent
@@ -176,22 +182,26 @@ def _second_pass(docs: DataFrame, links: DataFrame, left: DataFrame, percent: in
     tokens = whole.select("doc_id", "size", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     tokens = tokens.join(counts, "token").checkpoint()
-    for seed in range(PIVOT_ROUNDS):
+    seed = 0
+    for pivots in PIVOTS:
         groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-        found = _pivot_links(tokens, groups, seed, percent).checkpoint()
-        links = links.unionByName(found)
+        links = links.unionByName(_pivot_links(tokens, groups, range(seed, seed + pivots), percent).checkpoint())
+        seed += pivots
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
     # Shingles of a single set come first in the order; they fill the prefix but match nothing.
     spread = tokens.groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("repeated"))
     alone = F.col("size") - F.size("repeated")
     length = F.greatest(F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - alone, F.lit(0)).cast("int")
-    prefix = spread.select("doc_id", "size", F.explode(F.slice("repeated", 1, length)).alias("entry"))
+    prefix = spread.select("doc_id", "size", alone.alias("alone"), F.posexplode(F.slice("repeated", 1, length)).alias("at", "entry"))
     prefix = prefix.join(groups, "doc_id", "left").select(
-        "doc_id", "size", F.col("entry.token").alias("token"), F.coalesce("component", "doc_id").alias("of")
+        "doc_id", "size", F.col("entry.token").alias("token"), F.coalesce("component", "doc_id").alias("of"),
+        (F.col("size") - F.col("alone") - F.col("at")).alias("rest"),
     )
     # A shingle within a single group has nothing left to join.
     open_tokens = prefix.groupBy("token").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("token")
-    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of").where("of_a != of_b")
+    # From the first shingle that a pair shares, both must go on long enough to share all it needs.
+    enough = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of", "rest").where((F.col("of_a") != F.col("of_b")) & enough)
     return links.unionByName(verify(apart.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), docs, percent))
 
 

@@ -74,7 +74,10 @@ def _windows(docs: DataFrame) -> DataFrame:
                     for number, seed in enumerate(_SEEDS):
                         hashes = mix(shingles ^ seed)
                         left, middle, right = np.array(compact_windows(hashes), dtype=np.int64).T
-                        keys.append(hashes[middle])
+                        # A text that repeats itself needs to meet others only once for each shingle.
+                        found, once = np.unique(hashes[middle], return_index=True)
+                        left, middle, right = left[once], middle[once], right[once]
+                        keys.append(found)
                         ids.append(np.full(len(middle), doc_id, dtype=np.int64))
                         functions.append(np.full(len(middle), number, dtype=np.int64))
                         lows.append(np.maximum(left, middle - SHORTEST + 1))

@@ -23,7 +23,12 @@ from tokenizers import Tokenizer
 #: Words remembered per Python worker before the memo starts afresh; it only saves time.
 MEMO_WORDS = 700_000
 
-_WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+_MARKS = ".,;:!?"
+#: Anything but the letters whose lower case is a single composed letter, up to Latin Extended-A.
+_BEYOND_LATIN = re.compile("[^A-Za-zÀ-ÖØ-öø-įĲ-ſ]")
+#: Byte-level vocabularies write bytes that aren't printable in Latin-1 as characters from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_WRITTEN = {byte: 256 + place for place, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class WordEncoder:
@@ -37,44 +42,38 @@ class WordEncoder:
         split = json.dumps(spec["pre_tokenizer"])
         if not suffix or '"behavior": "Removed", "invert": true' not in split:
             raise ValueError("the vocabulary doesn't mark word ends or keeps white space")
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        size = max(vocabulary.values()) + 1
+        size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self._ends = np.zeros(size, dtype=bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._memo: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in encoded]
 
-    def _letters(self, words: list[str]) -> list[bytes]:
-        """Words of letters only: one library call for all, cut at the word-end tokens."""
-        if not words:
-            return []
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype=self.dtype)
-        cuts = (np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize
-        if len(cuts) != len(words):
-            return self._whole(words)
-        packed = ids.tobytes()
-        return [packed[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+    def _letters(self, word: str) -> bytes:
+        """A word of lower-case Latin letters: its bytes, as the vocabulary writes them, merge at once."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(_WRITTEN)
+        return np.array([token.id for token in self._tokenizer.model.tokenize(written)], dtype=self.dtype).tobytes()
 
     def _learn(self, fresh: list[str]) -> None:
-        """Remember the ids of new words; closing marks and upper case don't need a new call."""
-        letters: dict[str, bytes] = {}
-        other: dict[str, bytes] = {}
-        parts = []
+        """Remember the ids of new words.
+
+        Letters with closing marks behind them are two words to the vocabulary, and upper case
+        is lower case, so most new words need no more than a look at their letters.
+        """
+        memo, other = self._memo, []
         for word in fresh:
-            split = _WORD_AND_MARKS.fullmatch(word) if word.isascii() else None
-            pieces = (split[1].lower(), split[2]) if split else (word,)
-            parts.append(pieces)
-            for piece in pieces:
-                if piece not in self._memo:
-                    (letters if piece.isalpha() and piece.lower().isalpha() else other)[piece] = b""
-        self._memo.update(zip(letters, self._letters(list(letters))))
-        self._memo.update(zip(other, self._whole(list(other))))
-        memo = self._memo
-        memo.update((word, b"".join([memo[p] for p in pieces])) for word, pieces in zip(fresh, parts))
+            letters = word.rstrip(_MARKS)
+            if not letters.isalpha() or _BEYOND_LATIN.search(letters):
+                other.append(word)
+                continue
+            lower = letters.lower()
+            ids = memo.get(lower) or memo.setdefault(lower, self._letters(lower))
+            if len(letters) < len(word):
+                marks = word[len(letters) :]
+                ids += memo.get(marks) or memo.setdefault(marks, self._whole([marks])[0])
+            memo[word] = ids
+        memo.update(zip(other, self._whole(other)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and the number of ids of each; null counts as empty."""
