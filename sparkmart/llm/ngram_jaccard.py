@@ -40,7 +40,7 @@ PERCENT = 75
 COSTLY = 48
 #: Pivots that a document is compared with in each round that joins groups of near copies before
 #: exact pairing.  Later rounds only concern the few documents still outside a group.
-PIVOTS = (3, 6, 12)
+PIVOTS = (2, 2, 2)
 #: Groups with fewer documents around one shingle are left to exact pairing.
 LEAST_GROUP = 8
 
