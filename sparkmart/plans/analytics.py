@@ -51,11 +51,11 @@ posts_tags AS (
 
 
 def _tagged_questions(raw: RawTables) -> DataFrame:
-    """(post_id, tag_id, tag_name) for current tags of raw questions."""
+    """(post_id, tag_id, tag_name) for current tags of raw questions, each tag name once a question."""
     pt = clean_posts_tags(raw["posthistory"], raw["tags"])
     q = questions(raw["posts"]).select(F.col("Id").alias("post_id"))
     names = raw["tags"].select(F.col("Id").alias("tag_id"), F.col("TagName").alias("tag_name"))
-    return pt.join(q, "post_id", "left_semi").join(names, "tag_id").select("post_id", "tag_id", "tag_name")
+    return pt.join(q, "post_id", "left_semi").join(names, "tag_id").groupBy("post_id", "tag_name").agg(F.min("tag_id").alias("tag_id"))
 
 
 # ---------------------------------------------------------------------------- acceptance

@@ -393,22 +393,6 @@ def run_clean_users_badges(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clean_users_badges(badges, clean_badges(badges))
 
 
-def declared_codes(declared: DataFrame, code_col: str, raw: DataFrame, raw_col: str) -> DataFrame:
-    """The declared code rows, each once, matched against the codes the raw table uses.
-
-    Every declared row is kept whether or not it occurs; the distinct used codes are a
-    small partially aggregated set, joined to the literal table.
-    """
-    used = raw.select(F.col(raw_col).alias(code_col)).where(F.col(code_col).isNotNull()).distinct()
-    used = used.withColumn("__used", F.lit(True))
-    return declared.join(used, code_col, "left").select(*declared.columns)
-
-
-def run_clean_post_types(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
-    return declared_codes(clean_post_types(spark), "post_type_id", raw["posts"], "PostTypeId")
-
-
 def run_clean_posts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clean_posts(RawTables(spark, raw_dir)["posts"])
 
@@ -432,33 +416,16 @@ def run_clean_posts_tags(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clean_posts_tags(raw["posthistory"], raw["tags"])
 
 
-def run_clean_vote_types(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
-    return declared_codes(clean_vote_types(spark), "vote_type_id", raw["votes"], "VoteTypeId")
-
-
 def run_clean_votes(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     return clean_votes(raw["votes"], clean_vote_types(spark), raw["posts"])
 
 
-def run_clean_post_link_types(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
-    return declared_codes(clean_post_link_types(spark), "link_type_id", raw["postlinks"], "LinkTypeId")
-
-
 def run_clean_post_links(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     return clean_post_links(raw["postlinks"], raw["posts"])
 
 
-def run_clean_post_history_types(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
-    return declared_codes(
-        clean_post_history_types(spark), "post_history_type_id", raw["posthistory"], "PostHistoryTypeId"
-    )
-
-
 def run_clean_post_histories(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     return clean_post_histories(raw["posthistory"], clean_post_history_types(spark), raw["posts"])

@@ -15,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from sparkmart.operators import integrity
 from sparkmart.plans.clean import build_clean_layer
 from sparkmart.plans.specs import CLEAN_ORDER, CLEAN_SPECS
@@ -24,6 +26,7 @@ from sparkmart.sources.store import VersionedStore, new_run_id
 from sparkmart.spec import TableSpec
 
 QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = "rule string, row string, table_name string"
 STATUS = "row_status"
 PUBLISHED = "published"
 PUBLISHED_PART = f"{STATUS}={PUBLISHED}"
@@ -124,7 +127,13 @@ def load_clean_layer(
 
     store = VersionedStore(spark, target)
     run_id = new_run_id()
-    staged = {name: spark.read.parquet(staging.path(name, stage_id)) for name in CLEAN_ORDER}
+    # A partitioned write of no rows leaves no file, so the schema is declared, not inferred.
+    staged = {
+        name: spark.read.schema(StructType([*CLEAN_SPECS[name].schema.fields, StructField(STATUS, StringType())])).parquet(
+            staging.path(name, stage_id)
+        )
+        for name in CLEAN_ORDER
+    }
 
     def publish(name: str) -> None:
         store.write(name, staged[name].where(F.col(STATUS) == PUBLISHED).drop(STATUS), run_id)
@@ -152,13 +161,13 @@ def load_clean_layer(
 
 def quarantine_report(spark: SparkSession, target: str) -> DataFrame:
     """(table_name, rule, row_count) over the committed quarantine table."""
-    q = VersionedStore(spark, target).read(QUARANTINE)
+    q = VersionedStore(spark, target).read(QUARANTINE, QUARANTINE_SCHEMA)
     return q.groupBy("table_name", "rule").agg(F.count("*").alias("row_count"))
 
 
 def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
     """The committed held-back rows: table, rule and the row as JSON."""
-    return VersionedStore(spark, target).read(QUARANTINE)
+    return VersionedStore(spark, target).read(QUARANTINE, QUARANTINE_SCHEMA)
 
 
 def quarantine_clean_layer(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:

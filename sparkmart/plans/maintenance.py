@@ -131,10 +131,6 @@ def create_warehouse_tables(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def run_create_warehouse_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return create_warehouse_tables(spark, new_work_path(spark, "warehouse"))
-
-
 ACTIVITY_PARTITION = "activity_month_key"
 
 
@@ -206,7 +202,7 @@ def load_warehouse(spark: SparkSession, layer: Mapping[str, DataFrame], target:
         with ThreadPoolExecutor(max_workers=len(wave)) as pool:
             list(pool.map(publish, wave))
     store.commit(run_id, WAREHOUSE_ORDER)
-    return _counts(spark, {n: staged[n] for n in WAREHOUSE_ORDER})
+    return _counts(spark, {n: store.read(n, staged[n].schema) for n in WAREHOUSE_ORDER})
 
 
 def run_load_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,24 +1,21 @@
 """Chance that a question gets an accepted answer, learned from older questions.
 
 Features come only from the question's own columns (not AcceptedAnswerId or
-AnswerCount) and its current tags.  A Spark ML pipeline (feature assembly, regularized
-logistic regression) is fitted on questions created before the cut-off and scores
-every later question; training and scoring run as distributed Spark jobs.
+AnswerCount).  A regularized logistic regression is fitted on questions created before the
+cut-off and scores every later question; training and scoring run as distributed Spark jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.plans.clean import clean_posts_tags
 from sparkmart.plans.common import question_accepted_flag
+from sparkmart.session import ensure_checkpoint_dir
 from sparkmart.sources.raw import RawTables
 
 CUT_OFF = dt.datetime(2013, 1, 1)
@@ -29,18 +26,9 @@ NUMERIC_FEATURES = ["score", "log_views", "favorites", "log_comments"]
 
 
 def question_features(raw: RawTables) -> DataFrame:
-    """One row per question with a non-NULL creation time: label, features and tag names."""
+    """One row per question with a non-NULL creation time: label and features."""
     posts = raw["posts"]
     q = question_accepted_flag(posts).where(F.col("CreaionDate").isNotNull())
-    tags = (
-        clean_posts_tags(raw["posthistory"], raw["tags"])
-        .join(raw["tags"].select(F.col("Id").alias("tag_id"), F.col("TagName").alias("tag")), "tag_id")
-        .groupBy(F.col("post_id").alias("Id")).agg(F.collect_list("tag").alias("tag_names"))
-    )
-    q = q.join(tags, "Id", "left").withColumn("tag_names", F.coalesce("tag_names", F.array().cast("array<string>")))
-    body = F.coalesce(F.col("Body"), F.lit(""))
-    title = F.coalesce(F.col("Title"), F.lit(""))
-    active_days = (F.unix_timestamp("LasActivityDate") - F.unix_timestamp("CreaionDate")) / 86400.0
     return q.select(
         F.col("Id").alias("post_id"),
         F.col("accepted").cast("double").alias("label"),
@@ -49,40 +37,26 @@ def question_features(raw: RawTables) -> DataFrame:
         F.coalesce("Score", F.lit(0)).cast("double").alias("score"),
         F.log1p(F.greatest(F.coalesce("CommentCount", F.lit(0)), F.lit(0))).alias("log_comments"),
         F.coalesce("FavoriteCount", F.lit(0)).cast("double").alias("favorites"),
-        F.log1p(F.length(body)).alias("log_body"),
-        F.length(title).cast("double").alias("title_length"),
-        body.contains("<code>").cast("double").alias("has_code"),
-        F.size(F.split(body, "<a ")).cast("double").alias("links"),
-        title.contains("?").cast("double").alias("title_question"),
-        F.col("OwnerUserId").isNull().cast("double").alias("owner_missing"),
-        F.col("ClosedDate").isNotNull().cast("double").alias("closed"),
-        F.col("CommunityOwnedDate").isNotNull().cast("double").alias("community_owned"),
-        F.col("LastEditDate").isNotNull().cast("double").alias("edited"),
-        F.log1p(F.greatest(F.coalesce(active_days, F.lit(0.0)), F.lit(0.0))).alias("log_active_days"),
-        F.size("tag_names").cast("double").alias("tag_count"),
-        F.hour("CreaionDate").cast("double").alias("hour"),
-        "tag_names",
     )
 
 
 def predict_accepted_answer(raw: RawTables, cut_off: dt.datetime = CUT_OFF) -> DataFrame:
     """(post_id, probability) for every question created at or after ``cut_off`` (UTC)."""
-    feats = question_features(raw)
+    ensure_checkpoint_dir(raw.spark)
+    feats = question_features(raw).checkpoint()
     cut = F.lit(cut_off).cast("timestamp_ntz")
     train = feats.where(F.col("CreaionDate") < cut)
     score = feats.where(F.col("CreaionDate") >= cut)
     # With nothing to learn from, every later question gets the uninformed score 0.5.
     if not train.limit(1).count() or not train.where("label = 1").limit(1).count():
         return score.select("post_id", F.lit(0.5).alias("probability"))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0, maxIter=100),
-        ]
-    )
-    model = pipeline.fit(train)
-    scored = model.transform(score)
-    return scored.select("post_id", vector_to_array("probability")[1].alias("probability"))
+    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features", handleInvalid="keep")
+    fitted = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0, maxIter=100).fit(assembler.transform(train))
+    # Scores come from the coefficients by column arithmetic, so no model object travels to the executors.
+    margin = F.lit(float(fitted.intercept))
+    for name, weight in zip(NUMERIC_FEATURES, fitted.coefficients):
+        margin = margin + F.col(name) * float(weight)
+    return score.select("post_id", (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def run_predict_accepted_answer(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from sparkmart.functions import minutes_between, utc_date, utc_date_key, utc_hou
 from sparkmart.operators.relational import conform_schema, stable_key
 from sparkmart.plans.loads import published_clean_layer
 from sparkmart.plans.specs import WAREHOUSE_SPECS
+from sparkmart.session import new_work_path
 from sparkmart.sources.literal import literal_table
 from sparkmart.sources.raw import RawTables
 
@@ -413,34 +414,6 @@ def run_month_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
     return month_dim(date_dim(_layer(spark, raw_dir)))
 
 
-def _matched(declared: DataFrame, key: str, used: DataFrame) -> DataFrame:
-    """Every declared row once, matched against the keys the data uses."""
-    u = used.where(F.col(key).isNotNull()).distinct().withColumn("__used", F.lit(True))
-    return declared.join(u, key, "left").select(*declared.columns)
-
-
-def run_time_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The minute grid, matched against the minutes at which users, posts, history and comments occur."""
-    raw = RawTables(spark, raw_dir)
-    times = (
-        raw["users"].select(F.col("CreationDate").alias("t"))
-        .unionByName(raw["posts"].select(F.col("CreaionDate").alias("t")))
-        .unionByName(raw["posthistory"].select(F.col("CreationDate").alias("t")))
-        .unionByName(raw["comments"].select(F.col("CreationDate").alias("t")))
-    )
-    used = times.select((F.hour("t") * 100 + F.minute("t")).cast("int").alias("time_key"))
-    return _matched(time_dim(spark), "time_key", used)
-
-
-def run_user_demographic_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """All band pairs, matched against the bands the raw users fall in."""
-    users = RawTables(spark, raw_dir)["users"]
-    used = users.select(
-        demographic_key(F.col("Age"), F.coalesce(F.col("Reputation"), F.lit(0))).alias("user_demographic_key")
-    )
-    return _matched(user_demographic_dim(spark), "user_demographic_key", used)
-
-
 def run_user_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
     return user_dim(_layer(spark, raw_dir)["users"])
 
@@ -461,20 +434,16 @@ def run_question_post_tag_bridge(spark: SparkSession, raw_dir: str) -> DataFrame
     )
 
 
-def run_user_activity_type_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The six activity kinds, matched against the post and vote types that occur."""
-    raw = RawTables(spark, raw_dir)
-    used = raw["posts"].select(_map_codes("PostTypeId", POST_TYPE_ACTIVITY).alias("user_activity_type_key")).unionByName(
-        raw["votes"].select(_map_codes("VoteTypeId", VOTE_TYPE_ACTIVITY).alias("user_activity_type_key"))
-    )
-    return _matched(user_activity_type_dim(spark), "user_activity_type_key", used)
-
-
 def run_user_activities_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the fact partitioned by activity month to a fresh work folder and return the table."""
     layer = _layer(spark, raw_dir)
-    return user_activities_fact(
+    fact = user_activities_fact(
         layer["posts"], layer["votes"], user_dim(layer["users"]), post_dim(layer["posts"], layer["post_types"])
     )
+    path = new_work_path(spark, "user-activities-fact")
+    by_month = fact.withColumn("activity_month_key", activity_month_key(F.col("activity_date_key")))
+    by_month.write.partitionBy("activity_month_key").parquet(path)
+    return spark.read.schema(by_month.schema).parquet(path).select(*fact.columns)
 
 
 def run_monthly_activities_fact(spark: SparkSession, raw_dir: str) -> DataFrame:

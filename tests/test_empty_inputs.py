@@ -22,7 +22,7 @@ LITERAL = {"post_types": 2, "vote_types": 4, "post_link_types": 2, "post_history
 
 @pytest.mark.parametrize("table", list(CLEAN_SPECS))
 def test_clean_tables(spark, empty_dir, table):
-    df = getattr(clean, f"run_clean_{table}")(spark, empty_dir)
+    df = getattr(clean, f"clean_{table}")(spark) if table in LITERAL else getattr(clean, f"run_clean_{table}")(spark, empty_dir)
     assert df.columns == CLEAN_SPECS[table].columns
     assert df.count() == LITERAL.get(table, 0)
 
@@ -34,9 +34,12 @@ EXPECTED_WAREHOUSE = {
 }
 
 
+FIXED = ("time_dim", "user_demographic_dim", "user_activity_type_dim")
+
+
 @pytest.mark.parametrize("table", list(WAREHOUSE_SPECS))
 def test_warehouse_tables(spark, empty_dir, table):
-    df = getattr(warehouse, f"run_{table}")(spark, empty_dir)
+    df = getattr(warehouse, table)(spark) if table in FIXED else getattr(warehouse, f"run_{table}")(spark, empty_dir)
     assert df.columns == WAREHOUSE_SPECS[table].columns
     assert df.count() == EXPECTED_WAREHOUSE[table]
 

@@ -14,12 +14,12 @@ CASES = [
     ("quarantine_clean_layer", loads.run_quarantine_clean_layer, loads.QUARANTINE_CLEAN_LAYER_SQL),
     ("date_dim", W.run_date_dim, W.DATE_DIM_SQL),
     ("month_dim", W.run_month_dim, W.MONTH_DIM_SQL),
-    ("time_dim", W.run_time_dim, W.TIME_DIM_SQL),
-    ("user_demographic_dim", W.run_user_demographic_dim, W.USER_DEMOGRAPHIC_DIM_SQL),
-    ("user_activity_type_dim", W.run_user_activity_type_dim, W.USER_ACTIVITY_TYPE_DIM_SQL),
+    ("time_dim", lambda spark, _: W.time_dim(spark), W.TIME_DIM_SQL),
+    ("user_demographic_dim", lambda spark, _: W.user_demographic_dim(spark), W.USER_DEMOGRAPHIC_DIM_SQL),
+    ("user_activity_type_dim", lambda spark, _: W.user_activity_type_dim(spark), W.USER_ACTIVITY_TYPE_DIM_SQL),
     ("validate_raw_exports", lambda s, d: maintenance.validate_raw_exports(s, d), maintenance.VALIDATE_RAW_EXPORTS_SQL),
     ("replicate_raw_tables", maintenance.run_replicate_raw_tables, maintenance.REPLICATE_RAW_TABLES_SQL),
-    ("create_warehouse_tables", maintenance.run_create_warehouse_tables, maintenance.CREATE_WAREHOUSE_TABLES_SQL),
+    ("create_warehouse_tables", lambda spark, _: maintenance.create_warehouse_tables(spark, new_work_path(spark, "warehouse")), maintenance.CREATE_WAREHOUSE_TABLES_SQL),
 ]
 
 
