@@ -12,7 +12,7 @@ that share enough of their prefixes are compared:
 * Documents whose prefixes are too costly for that take part in a second pass with all their
   shingles.  There, groups of near copies are first joined through a few pivots each; then the
   cheapest shingles of every document, again in one global order, pair only documents of
-  different groups.
+  different groups.  A bitmap of each set rules out most pairs that differ in too many shingles.
 
 Candidates are verified on the whole texts.  Equal sets are one class from the start, so exact
 copies are never compared.
@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.shingles import distinct, shared, shingle_lists
+from sparkmart.llm.shingles import distinct, mix, shared, shingle_lists
 from sparkmart.llm.tables import checked_broadcast, read_table
 from sparkmart.operators.graph import connected_components
 from sparkmart.session import ensure_checkpoint_dir
@@ -40,9 +40,11 @@ PERCENT = 75
 COSTLY = 48
 #: Pivots that a document is compared with in each round that joins groups of near copies before
 #: exact pairing.  Later rounds only concern the few documents still outside a group.
-PIVOTS = (2, 2, 2)
+PIVOTS = (3, 3)
 #: Groups with fewer documents around one shingle are left to exact pairing.
 LEAST_GROUP = 8
+#: Columns that hold the parity of a set's shingles in each of 512 places.
+BITS = [f"bits{k}" for k in range(8)]
 
 
 def needed(size: int, percent: int) -> int:
@@ -152,56 +154,57 @@ def _first_pass(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return links, left
 
 
-def _pivot_links(tokens: DataFrame, groups: DataFrame, seeds: range, percent: int) -> DataFrame:
-    """Links between documents and pivots that share their smallest shingle under some seed.
+def _least_and_bits(found: np.ndarray) -> tuple:
+    """Size, shingles, the smallest shingle under each seed, and the parity of shingles per bit."""
+    least = [int(mix(found ^ np.uint64(seed + 1)).min().view(np.int64)) for seed in range(sum(PIVOTS))] if len(found) else []
+    odd = np.bincount((found & np.uint64(64 * len(BITS) - 1)).astype(np.int64), minlength=64 * len(BITS)) & 1
+    return len(found), found.view(np.int64), least, *np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
-    ``tokens`` holds whole sets, so the shared shingles of a pair are counted exactly.
-    """
-    order = lambda c, seed: F.xxhash64(F.lit(seed), F.col(c))
-    smallest = [F.min_by("token", order("token", seed)).alias(f"k{seed}") for seed in seeds]
-    keys = tokens.groupBy("doc_id", "size").agg(*smallest).join(groups, "doc_id", "left")
-    keyed = F.array(*[F.struct(F.lit(seed).alias("seed"), F.col(f"k{seed}").alias("key")) for seed in seeds])
-    keys = keys.select("doc_id", "size", F.coalesce("component", "doc_id").alias("of"), F.inline(keyed))
-    pivots = keys.groupBy("seed", "key").agg(
-        F.min_by(F.struct("doc_id", "size", "of"), F.xxhash64("seed", "doc_id")).alias("pivot"), F.count("*").alias("rows")
-    )
-    pairs = keys.join(pivots.where(F.col("rows") >= LEAST_GROUP), ["seed", "key"]).where(F.col("of") != F.col("pivot.of"))
-    pairs = pairs.select("doc_id", "size", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.size").alias("pivot_size")).distinct().checkpoint()
-    both = (
-        tokens.select("doc_id", "token").join(checked_broadcast(pairs), "doc_id")
-        .join(tokens.select(F.col("doc_id").alias("pivot"), "token").join(checked_broadcast(pairs.select("pivot").distinct()), "pivot"), ["pivot", "token"])
-        .groupBy("doc_id", "pivot", "size", "pivot_size").agg(F.count("*").alias("both"))
-    )
-    reached = F.col("both") * 100 >= (F.col("size") + F.col("pivot_size") - F.col("both")) * percent
-    return both.where(reached).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+
+def _pivot_pairs(whole: DataFrame, groups: DataFrame, seeds: range) -> DataFrame:
+    """(a, b): documents and the pivot of those with the same smallest shingle under some seed."""
+    keys = whole.select("doc_id", F.posexplode("least").alias("seed", "key")).where(F.col("seed").between(seeds[0], seeds[-1]))
+    pivots = keys.groupBy("seed", "key").agg(F.min_by("doc_id", F.xxhash64("seed", "doc_id")).alias("pivot"), F.count("*").alias("rows"))
+    pairs = keys.join(pivots.where(F.col("rows") >= LEAST_GROUP), ["seed", "key"]).select("doc_id", "pivot").distinct()
+    of = lambda c: groups.select(F.col("doc_id").alias(c), F.col("component").alias(f"{c}_of"))
+    pairs = pairs.join(of("doc_id"), "doc_id", "left").join(of("pivot"), "pivot", "left")
+    apart = F.coalesce("doc_id_of", "doc_id") != F.coalesce("pivot_of", "pivot")
+    return pairs.where(apart).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
 
 
 def _second_pass(docs: DataFrame, links: DataFrame, left: DataFrame, percent: int) -> DataFrame:
     """All links that join the documents in ``left`` to each other, beyond those known."""
-    whole = _sets(docs.join(checked_broadcast(left), "doc_id"), lambda s: (len(s), s.view(np.int64)), "size long, tokens array<long>")
-    tokens = whole.select("doc_id", "size", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    tokens = tokens.join(counts, "token").checkpoint()
+    schema = ", ".join(["size long", "tokens array<long>", "least array<long>", *(f"{bits} long" for bits in BITS)])
+    whole = _sets(docs.join(checked_broadcast(left), "doc_id"), _least_and_bits, schema).checkpoint()
     seed = 0
     for pivots in PIVOTS:
         groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-        links = links.unionByName(_pivot_links(tokens, groups, range(seed, seed + pivots), percent).checkpoint())
+        links = links.unionByName(verify(_pivot_pairs(whole, groups, range(seed, seed + pivots)), docs, percent).checkpoint())
         seed += pivots
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+    tokens = whole.select("doc_id", "size", F.explode("tokens").alias("token"))
+    tokens = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token")
     # Shingles of a single set come first in the order; they fill the prefix but match nothing.
     spread = tokens.groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("repeated"))
     alone = F.col("size") - F.size("repeated")
     length = F.greatest(F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - alone, F.lit(0)).cast("int")
-    prefix = spread.select("doc_id", "size", alone.alias("alone"), F.posexplode(F.slice("repeated", 1, length)).alias("at", "entry"))
-    prefix = prefix.join(groups, "doc_id", "left").select(
-        "doc_id", "size", F.col("entry.token").alias("token"), F.coalesce("component", "doc_id").alias("of"),
-        (F.col("size") - F.col("alone") - F.col("at")).alias("rest"),
+    spread = spread.join(whole.select("doc_id", "size", *BITS), ["doc_id", "size"]).join(groups, "doc_id", "left")
+    prefix = spread.select(
+        "doc_id", "size", *BITS, F.coalesce("component", "doc_id").alias("of"), alone.alias("alone"),
+        F.posexplode(F.slice("repeated", 1, length)).alias("at", "entry"),
     )
+    prefix = prefix.select(
+        "doc_id", "size", *BITS, "of", F.col("entry.token").alias("token"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest")
+    ).checkpoint()
     # A shingle within a single group has nothing left to join.
     open_tokens = prefix.groupBy("token").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("token")
     # From the first shingle that a pair shares, both must go on long enough to share all it needs.
-    enough = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
-    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of", "rest").where((F.col("of_a") != F.col("of_b")) & enough)
+    sizes = F.col("size_a") + F.col("size_b")
+    enough = F.least("rest_a", "rest_b") * (100 + percent) >= sizes * percent
+    # Every bit whose parity differs stands for a shingle that only one of the two has.
+    differ = sum((F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in BITS), F.lit(0))
+    close = differ * (100 + percent) <= sizes * (100 - percent)
+    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of", "rest", *BITS).where((F.col("of_a") != F.col("of_b")) & enough & close)
     return links.unionByName(verify(apart.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), docs, percent))
 
 
