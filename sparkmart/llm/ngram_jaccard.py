@@ -43,7 +43,7 @@ COSTLY = 48
 PIVOTS = (3, 3)
 #: Groups with fewer documents around one shingle are left to exact pairing.
 LEAST_GROUP = 8
-#: Columns that hold the parity of a set's shingles in each of 512 places.
+#: Columns that hold the parity of a set's repeated shingles in each of 512 places.
 BITS = [f"bits{k}" for k in range(8)]
 
 
@@ -105,7 +105,7 @@ def _pairs(tokens: DataFrame, percent: int, *carried: str) -> DataFrame:
 def verify(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole texts reach the threshold."""
     pairs = pairs.select("a", "b").distinct().persist(StorageLevel.DISK_ONLY)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().persist(StorageLevel.DISK_ONLY)
     texts = docs.select("doc_id", "text").join(checked_broadcast(ids), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +154,10 @@ def _first_pass(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return links, left
 
 
-def _least_and_bits(found: np.ndarray) -> tuple:
-    """Size, shingles, the smallest shingle under each seed, and the parity of shingles per bit."""
+def _least(found: np.ndarray) -> tuple[int, np.ndarray, list[int]]:
+    """Size, shingles, and the smallest shingle under each seed."""
     least = [int(mix(found ^ np.uint64(seed + 1)).min().view(np.int64)) for seed in range(sum(PIVOTS))] if len(found) else []
-    odd = np.bincount((found & np.uint64(64 * len(BITS) - 1)).astype(np.int64), minlength=64 * len(BITS)) & 1
-    return len(found), found.view(np.int64), least, *np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+    return len(found), found.view(np.int64), least
 
 
 def _pivot_pairs(whole: DataFrame, groups: DataFrame, seeds: range) -> DataFrame:
@@ -174,37 +173,39 @@ def _pivot_pairs(whole: DataFrame, groups: DataFrame, seeds: range) -> DataFrame
 
 def _second_pass(docs: DataFrame, links: DataFrame, left: DataFrame, percent: int) -> DataFrame:
     """All links that join the documents in ``left`` to each other, beyond those known."""
-    schema = ", ".join(["size long", "tokens array<long>", "least array<long>", *(f"{bits} long" for bits in BITS)])
-    whole = _sets(docs.join(checked_broadcast(left), "doc_id"), _least_and_bits, schema).checkpoint()
+    whole = _sets(docs.join(checked_broadcast(left), "doc_id"), _least, "size long, tokens array<long>, least array<long>")
+    whole = whole.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     seed = 0
     for pivots in PIVOTS:
         groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
         links = links.unionByName(verify(_pivot_pairs(whole, groups, range(seed, seed + pivots)), docs, percent).checkpoint())
         seed += pivots
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-    tokens = whole.select("doc_id", "size", F.explode("tokens").alias("token"))
+    tokens = whole.select("row", "doc_id", "size", F.explode("tokens").alias("token"))
     tokens = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token")
     # Shingles of a single set come first in the order; they fill the prefix but match nothing.
-    spread = tokens.groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("repeated"))
+    parity = [f"coalesce(bit_xor(if(shiftright(token, 6) & 7 = {k}, shiftleft(1L, int(token & 63)), 0L)), 0L)" for k in range(len(BITS))]
+    spread = tokens.groupBy("row", "doc_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("repeated"), *(F.expr(p).alias(b) for p, b in zip(parity, BITS))
+    )
     alone = F.col("size") - F.size("repeated")
     length = F.greatest(F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - alone, F.lit(0)).cast("int")
-    spread = spread.join(whole.select("doc_id", "size", *BITS), ["doc_id", "size"]).join(groups, "doc_id", "left")
-    prefix = spread.select(
+    prefix = spread.join(groups, "doc_id", "left").select(
         "doc_id", "size", *BITS, F.coalesce("component", "doc_id").alias("of"), alone.alias("alone"),
         F.posexplode(F.slice("repeated", 1, length)).alias("at", "entry"),
     )
     prefix = prefix.select(
-        "doc_id", "size", *BITS, "of", F.col("entry.token").alias("token"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest")
+        "doc_id", "size", "alone", *BITS, "of", F.col("entry.token").alias("token"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest")
     ).checkpoint()
     # A shingle within a single group has nothing left to join.
     open_tokens = prefix.groupBy("token").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("token")
     # From the first shingle that a pair shares, both must go on long enough to share all it needs.
     sizes = F.col("size_a") + F.col("size_b")
     enough = F.least("rest_a", "rest_b") * (100 + percent) >= sizes * percent
-    # Every bit whose parity differs stands for a shingle that only one of the two has.
-    differ = sum((F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in BITS), F.lit(0))
+    # Only one of the two has a shingle of a single set, and one more for every bit whose parity differs.
+    differ = sum((F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in BITS), F.col("alone_a") + F.col("alone_b"))
     close = differ * (100 + percent) <= sizes * (100 - percent)
-    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of", "rest", *BITS).where((F.col("of_a") != F.col("of_b")) & enough & close)
+    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of", "rest", "alone", *BITS).where((F.col("of_a") != F.col("of_b")) & enough & close)
     return links.unionByName(verify(apart.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), docs, percent))
 
 
