@@ -38,6 +38,9 @@ ENOUGH = 2
 GRID = 64
 
 SHORTEST = PASSAGE_WORDS - WIDTH + 1
+#: Shingles that two passages of the least length or more share at least, if the Jaccard similarity
+#: of their shingles is PERCENT: 2 * SHORTEST * PERCENT / (100 + PERCENT), rounded up.
+FEWEST_SHARED = -(-2 * SHORTEST * PERCENT // (100 + PERCENT))
 _SEEDS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -108,14 +111,37 @@ def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "first_id long, low long, high long, stretch array<long>")
 
 
+def _short_ranges(at: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges with just enough of the shared shingles at ``at``, each as long as its start allows.
+
+    They begin and end with a shared shingle and have fewer than twice FEWEST_SHARED of them.  A
+    longer range with the asked share has a half with that share, so none is overlooked, and text
+    of a document's own is not taken in for the sake of a long passage beside it.
+    """
+    if len(at) < FEWEST_SHARED:
+        return []
+    counts = np.arange(FEWEST_SHARED, 2 * FEWEST_SHARED)
+    beyond = np.full(2 * FEWEST_SHARED, at[-1] + 200 * FEWEST_SHARED // PERCENT)  # too far for any start
+    ends = np.lib.stride_tricks.sliding_window_view(np.concatenate([at, beyond])[FEWEST_SHARED - 1 :], len(counts))[: len(at)]
+    fits = PERCENT * (ends - at[:, None] + 1) <= 100 * counts
+    starts = np.flatnonzero(fits.any(axis=1))
+    longest = len(counts) - 1 - fits[starts, ::-1].argmax(axis=1)
+    return list(zip(at[starts].tolist(), (ends[starts, longest] + 1).tolist()))
+
+
 def similar_spans(shingles: np.ndarray, stretch: np.ndarray) -> list[tuple[int, int]]:
-    """Word spans of passages whose shingles are, but for a quarter at most, the stretch's."""
+    """Word spans of passages whose shingles are, but for a quarter at most, the stretch's.
+
+    A changed word at the edge of a passage can't be told from the text around it, so a span
+    begins and ends with words that are shared.
+    """
     known = np.sort(stretch)
     places = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
     shared = known[places] == shingles
+    found = _short_ranges(np.flatnonzero(shared))
     # With these gains, a range that can't be extended at a profit has the asked share throughout.
     gains = np.concatenate([[0], np.cumsum(np.where(shared, 100 - PERCENT, -PERCENT))])
-    spans, ranges = [], [(0, len(shingles))]
+    ranges = [(0, len(shingles))]
     while ranges:
         left, right = ranges.pop()
         if right - left < SHORTEST:
@@ -127,8 +153,14 @@ def similar_spans(shingles: np.ndarray, stretch: np.ndarray) -> list[tuple[int,
             continue
         start = end - int(part[: end + 1][::-1].argmin())
         if end - start >= SHORTEST:
-            spans.append((left + start, left + end + WIDTH - 1))
+            found.append((left + start, left + end))
         ranges += [(left, left + start), (left + end, right)]
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end + WIDTH - 1))
+        else:
+            spans.append((start, end + WIDTH - 1))
     return spans
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkmart.llm.ngram_jaccard import keep_one_of_each, near_duplicate_classes
-from sparkmart.llm.passage_dedup import remove_repeated_passages, repeated_passages
+from sparkmart.llm.passage_dedup import remove_repeated_passages, repeated_passages, similar_spans
 from sparkmart.llm.quality_rules import judge, keep_good
 from sparkmart.llm.sentencepiece_codec import encode_texts
 from sparkmart.llm.shingles import distinct, shingle_lists
@@ -128,6 +128,26 @@ def test_repeated_passages(docs, rows, nothing):
     assert repeated_passages(nothing).count() == remove_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("length", [50, 55, 60, 70, 300])
+def test_passages_with_a_changed_word(length):
+    """One word of a passage is changed, at every position, between texts of their own."""
+    passage, before, after = ([f"{name}{i}" for i in range(n)] for name, n in (("p", length), ("b", 80), ("a", 80)))
+    changed = [" ".join([*before, *passage[:at], "other", *passage[at + 1 :], *after]) for at in range(length)]
+    stretch, *texts = shingle_lists(pa.array([" ".join(passage), *changed]))
+    for at, shingles in enumerate(texts):
+        # Fewer than five words between the change and the edge of the passage make up no shingle.
+        start, end = at + 1 if at < 5 else 0, at if at >= length - 5 else length
+        assert similar_spans(shingles, stretch) == [(80 + start, 80 + end)]
+
+
+def test_short_quotes_are_no_passages():
+    quote, own = [f"q{i}" for i in range(43)], [f"o{i}" for i in range(140)]
+    earlier, quoting, both = own[:60] + quote, own[60:100] + quote + own[100:], own[:60] + own[100:140] + quote[:10]
+    stretch, quoting, both = shingle_lists(pa.array([" ".join(words) for words in (earlier, quoting, both)]))
+    assert similar_spans(quoting, stretch) == []
+    assert similar_spans(both, stretch) == [(0, 60)]
+
+
 def test_mix_meets_targets(docs, nothing):
     mixed = mix_sources(docs, word_count()).select("row.source", "row.doc_id", "size", "source_size", "target", "copies").collect()
     totals = {r["source"]: (r["source_size"], r["target"]) for r in mixed}
