@@ -2,15 +2,19 @@
 
 The word shingles of a text are hashed by a few independent functions.  Under one function, all
 stretches of text whose smallest hash is the same shingle form a compact window: the shingle
-with everything around it up to smaller hashes on either side.  The windows of a text are the
-nodes of a Cartesian tree over its hashes, and only those that can hold a passage of the least
-length are kept, about two per passage length and function.
+with everything around it up to smaller hashes on either side.  Only windows that can hold a
+passage of the least length are kept, about two per passage length and function.
 
 Two similar passages share the smallest shingle under most functions, so their windows meet in
 a join on it.  Each shingle's first document keeps the passage; any other document is matched
 with that one alone, so a passage that thousands quote costs thousands of rows, not pairs of
 them.  Matches of one pair of documents under enough functions bound a stretch of the first
 document, and the shingles of that stretch verify the passage in the other.
+
+The first document with a shingle may have only a part of the passage, too short to count.  So
+whole passages of the least length are matched too, each with the first document that has all of
+it: an exact repeat is always found.  A passage with changed words is still missed if earlier
+documents quote parts of it that hold its smallest shingles.
 """
 
 from __future__ import annotations
@@ -41,55 +45,117 @@ SHORTEST = PASSAGE_WORDS - WIDTH + 1
 #: Shingles that two passages of the least length or more share at least, if the Jaccard similarity
 #: of their shingles is PERCENT: 2 * SHORTEST * PERCENT / (100 + PERCENT), rounded up.
 FEWEST_SHARED = -(-2 * SHORTEST * PERCENT // (100 + PERCENT))
+#: About so many shingles are handled at a time, with whole texts.
+BLOCK = 1 << 17
 _SEEDS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64))
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def compact_windows(hashes: np.ndarray, shortest: int = SHORTEST) -> list[tuple[int, int, int]]:
-    """(left, at, right) of all nodes of the Cartesian tree that span ``shortest`` or more."""
-    found, open_ranges = [], [(0, len(hashes))]
-    while open_ranges:
-        left, right = open_ranges.pop()
-        if right - left < shortest:
-            continue
-        part = hashes[left:right]
-        at = int(part.argmin())
-        if len(part) > 2048:  # of many equal hashes take a middle one, which keeps the tree flat
-            same = np.flatnonzero(part == part[at])
-            at = int(same[len(same) // 2])
-        at += left
-        found.append((left, at, right))
-        open_ranges += [(left, at), (at + 1, right)]
-    return found
+def smallest_within(hashes: np.ndarray, width: int = SHORTEST) -> np.ndarray:
+    """The smallest hash of every ``width`` in a row."""
+    done = 1
+    while 2 * done <= width:
+        hashes, done = np.minimum(hashes[:-done], hashes[done:]), 2 * done
+    return np.minimum(hashes[: len(hashes) - width + done], hashes[width - done :])
+
+
+def _blocks(ids: list[int], shingle_lists: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(doc_id, place in its text, hash) of the shingles of many texts at a time, without texts too short for a passage."""
+    held, size = [], 0
+    for number, (doc_id, shingles) in enumerate(zip(ids, shingle_lists), 1):
+        if len(shingles) >= SHORTEST:
+            held.append((doc_id, shingles))
+            size += len(shingles)
+        if held and (size >= BLOCK or number == len(ids)):
+            sizes = [len(shingles) for _, shingles in held]
+            starts = np.cumsum([0, *sizes[:-1]])
+            places = np.arange(size) - np.repeat(starts, sizes)
+            yield np.repeat(np.array([doc_id for doc_id, _ in held], dtype=np.int64), sizes), places, np.concatenate([s for _, s in held])
+            held, size = [], 0
+
+
+def compact_windows(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(smallest hash, first, last) of each window, by the stretches of the least length with that smallest hash.
+
+    ``first`` and ``last`` are where these stretches begin in ``hashes``.  Where a text begins, ``places`` starts at 0 again.
+    """
+    smallest = smallest_within(hashes)
+    begins = np.flatnonzero(places[SHORTEST - 1 :] >= SHORTEST - 1)
+    smallest = smallest[begins]
+    new = np.flatnonzero((smallest[1:] != smallest[:-1]) | (begins[1:] != begins[:-1] + 1)) + 1
+    first = np.concatenate([[0], new])
+    return smallest[first], begins[first], begins[np.append(new, len(begins)) - 1]
+
+
+def _once(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Where each document has each key first: a text that repeats itself needs to meet others only once."""
+    return np.unique(keys ^ mix(ids.view(np.uint64)), return_index=True)[1]
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, function, low, high): the part of each window that a shortest passage can reach."""
+    """(key, doc_id, functions, low, high): the part of each window that a shortest passage can reach.
+
+    ``functions`` has the bit of the window's function set.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, places, shingles in _blocks(batch.column(0).to_pylist(), shingle_lists(batch.column(1), WIDTH)):
+                for number, seed in enumerate(_SEEDS):
+                    keys, first, last = compact_windows(mix(shingles ^ seed), places)
+                    once = _once(keys, ids[first])
+                    keys, first, last = keys[once], first[once], last[once]
+                    functions = np.full(len(keys), 1 << number, dtype=np.int32)
+                    columns = [keys.view(np.int64), ids[first], functions, places[first], places[last] + SHORTEST]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "functions", "low", "high"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, functions int, low long, high long")
+
+
+def _exact_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Like _windows, with a key for every whole passage of the least length that may be repeated.
+
+    A repeated passage has its smallest shingles in common with another document, whatever the
+    function, so only passages whose keys are all among the ``shared`` ones are taken.
+    """
+    keys = shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    texts = docs.join(checked_broadcast(keys), "doc_id").select("doc_id", "text", "keys")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
-                keys, ids, functions, lows, highs = [], [], [], [], []
-                for doc_id, shingles in zip(rows.column(0).to_pylist(), shingle_lists(rows.column(1), WIDTH)):
-                    if len(shingles) < SHORTEST:
-                        continue
-                    for number, seed in enumerate(_SEEDS):
-                        hashes = mix(shingles ^ seed)
-                        left, middle, right = np.array(compact_windows(hashes), dtype=np.int64).T
-                        # A text that repeats itself needs to meet others only once for each shingle.
-                        found, once = np.unique(hashes[middle], return_index=True)
-                        left, middle, right = left[once], middle[once], right[once]
-                        keys.append(found)
-                        ids.append(np.full(len(middle), doc_id, dtype=np.int64))
-                        functions.append(np.full(len(middle), number, dtype=np.int64))
-                        lows.append(np.maximum(left, middle - SHORTEST + 1))
-                        highs.append(np.minimum(right, middle + SHORTEST))
-                if keys:
-                    columns = [np.concatenate(keys).view(np.int64), *map(np.concatenate, (ids, functions, lows, highs))]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "function", "low", "high"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, function long, low long, high long")
+            known = np.unique(batch.column(2).flatten().to_numpy()).view(np.uint64)
+            known.sort()
+            for ids, places, shingles in _blocks(batch.column(0).to_pylist(), shingle_lists(batch.column(1), WIDTH)):
+                kept = np.full(len(shingles) + 1, FUNCTIONS)
+                for seed in _SEEDS:
+                    smallest, first, last = compact_windows(mix(shingles ^ seed), places)
+                    found = known[np.minimum(np.searchsorted(known, smallest), len(known) - 1)] == smallest
+                    steps = np.zeros(len(shingles) + 1, dtype=np.int64)
+                    steps[first[found]] += 1
+                    steps[last[found] + 1] -= 1
+                    kept -= np.cumsum(steps)
+                begins = np.flatnonzero(kept == 0)
+                # Shingles overlap, so their sum tells passages apart without regard to order.
+                sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(shingles)])
+                passages = sums[begins + SHORTEST] - sums[begins]
+                once = _once(passages, ids[begins])
+                passages, begins = passages[once], begins[once]
+                columns = [passages.view(np.int64), ids[begins], places[begins]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "low"])
+
+    passages = texts.mapInArrow(run, "key long, doc_id long, low long")
+    return passages.select("key", "doc_id", F.lit((1 << FUNCTIONS) - 1).alias("functions"), "low", (F.col("low") + SHORTEST).alias("high"))
+
+
+def _with_first(keyed: DataFrame) -> DataFrame:
+    """(key, doc_id, functions, first_id, first_low, first_high): the first holder of each key that several documents have."""
+    firsts = (
+        keyed.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "low", "high")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
+        .select("key", F.col("first.doc_id").alias("first_id"), F.col("first.low").alias("first_low"), F.col("first.high").alias("first_high"))
+    )
+    return keyed.select("key", "doc_id", "functions").join(firsts, "key")
 
 
 def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -195,19 +261,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    windows = _windows(docs)
-    firsts = (
-        windows.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "low", "high")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-        .select("key", F.col("first.doc_id").alias("first_id"), F.col("first.low").alias("first_low"), F.col("first.high").alias("first_high"))
-    )
+    similar = _with_first(_windows(docs)).checkpoint()
+    exact = _with_first(_exact_passages(docs, similar))
     matched = (
-        windows.join(firsts, "key")
+        similar.union(exact)
         .where("doc_id > first_id")
         .groupBy("doc_id", "first_id")
         .agg(
-            F.bit_count(F.bit_or(F.expr("shiftleft(1, cast(function as int))"))).alias("functions"),
+            F.bit_count(F.bit_or("functions")).alias("functions"),
             (F.floor(F.min("first_low") / GRID) * GRID).alias("low"),
             (F.ceil(F.max("first_high") / GRID) * GRID).alias("high"),
         )

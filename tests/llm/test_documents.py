@@ -148,6 +148,18 @@ def test_short_quotes_are_no_passages():
     assert similar_spans(both, stretch) == [(0, 60)]
 
 
+def test_passages_that_earlier_documents_quote_in_part(spark):
+    """Earlier documents have either half of a passage, which is too short to count; later ones have all of it."""
+    texts = []
+    for n in range(60):
+        passage = [f"p{n}x{i}" for i in range(60)]
+        for part in (passage[:30], passage[30:], passage, passage):
+            own = [f"o{len(texts)}x{i}" for i in range(80)]
+            texts.append(" ".join([*own[:40], *part, *own[40:]]))
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(4 * n + 3, 4 * n + 2, 40, 100) for n in range(60)]
+
+
 def test_mix_meets_targets(docs, nothing):
     mixed = mix_sources(docs, word_count()).select("row.source", "row.doc_id", "size", "source_size", "target", "copies").collect()
     totals = {r["source"]: (r["source_size"], r["target"]) for r in mixed}
