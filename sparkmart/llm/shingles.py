@@ -52,6 +52,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _HALF)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of bytes from ``starts`` to ``ends``, the last byte included."""
+    up, down = _power_tables(len(data))
+    terms = _VALUES[data] * up[: len(data)]
+    sums = np.cumsum(terms)
+    return mix((sums[ends] - sums[starts] + terms[starts]) * down[starts])
+
+
 def _block_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in ``data``, and where each text's words begin and end among them."""
     if not len(data):
@@ -63,11 +71,7 @@ def _block_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     inner = bounds[(bounds > 0) & (bounds < len(data))]
     first[inner], last[inner - 1] = solid[inner], solid[inner - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    up, down = _power_tables(len(data))
-    terms = _VALUES[data] * up[: len(data)]
-    sums = np.cumsum(terms)
-    hashes = (sums[ends] - sums[starts] + terms[starts]) * down[starts]
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def _windows(words: np.ndarray, width: int) -> np.ndarray:
