@@ -157,7 +157,8 @@ def _frequent_places(spark: SparkSession, path: str, least: int) -> np.ndarray:
     table = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
     history: list = []
     idle = 0
-    while idle < SHARDS:
+    # Words are complete after one cycle, so pairs are active by then and complete after two, and so on.
+    while idle < SHARDS and len(history) < LONGEST * SHARDS:
         step = len(history)
         bits = np.packbits(table >= least, bitorder="little")
         before = history[step - SHARDS] if step >= SHARDS else None
