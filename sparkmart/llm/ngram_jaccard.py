@@ -43,6 +43,8 @@ COSTLY = 48
 PIVOTS = (3, 3)
 #: Groups with fewer documents around one shingle are left to exact pairing.
 LEAST_GROUP = 8
+#: Shingles before each one that tell whether a pair has been found already.
+BEFORE = 8
 #: Columns that hold the parity of a set's repeated shingles in each of 512 places.
 BITS = [f"bits{k}" for k in range(8)]
 
@@ -118,12 +120,16 @@ def verify(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                     keep.append(100 * both >= percent * (len(left) + len(right) - both) > 0)
                 yield rows.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return (
+    links = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(run, "a long, b long")
+        .checkpoint()
     )
+    for done in (pairs, ids):
+        done.unpersist()
+    return links
 
 
 def _first_pass(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -149,7 +155,7 @@ def _first_pass(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         )
         .where(F.col("matches") >= F.col("required"))
     )
-    links = verify(found, docs, percent).checkpoint()
+    links = verify(found, docs, percent)
     known.unpersist()
     return links, left
 
@@ -178,7 +184,7 @@ def _second_pass(docs: DataFrame, links: DataFrame, left: DataFrame, percent: in
     seed = 0
     for pivots in PIVOTS:
         groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-        links = links.unionByName(verify(_pivot_pairs(whole, groups, range(seed, seed + pivots)), docs, percent).checkpoint())
+        links = links.unionByName(verify(_pivot_pairs(whole, groups, range(seed, seed + pivots)), docs, percent))
         seed += pivots
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
     tokens = whole.select("row", "doc_id", "size", F.explode("tokens").alias("token"))
@@ -190,12 +196,14 @@ def _second_pass(docs: DataFrame, links: DataFrame, left: DataFrame, percent: in
     )
     alone = F.col("size") - F.size("repeated")
     length = F.greatest(F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - alone, F.lit(0)).cast("int")
-    prefix = spread.join(groups, "doc_id", "left").select(
-        "doc_id", "size", *BITS, F.coalesce("component", "doc_id").alias("of"), alone.alias("alone"),
-        F.posexplode(F.slice("repeated", 1, length)).alias("at", "entry"),
+    # Each shingle carries those just before it: a pair that shares one of these has met there already.
+    before = f"transform(slice(repeated, greatest(i - {BEFORE - 1}, 1), least(i, {BEFORE})), b -> b.token)"
+    entries = F.expr(f"transform(slice(repeated, 1, length), (e, i) -> struct(e.token as token, {before} as before))")
+    prefix = spread.withColumn("length", length).join(groups, "doc_id", "left").select(
+        "doc_id", "size", *BITS, F.coalesce("component", "doc_id").alias("of"), alone.alias("alone"), F.posexplode_outer(entries).alias("at", "entry")
     )
-    prefix = prefix.select(
-        "doc_id", "size", "alone", *BITS, "of", F.col("entry.token").alias("token"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest")
+    prefix = prefix.where("at is not null").select(
+        "doc_id", "size", "alone", *BITS, "of", "entry.token", "entry.before", (F.col("size") - F.col("alone") - F.col("at")).alias("rest")
     ).checkpoint()
     # A shingle within a single group has nothing left to join.
     open_tokens = prefix.groupBy("token").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("token")
@@ -205,7 +213,8 @@ def _second_pass(docs: DataFrame, links: DataFrame, left: DataFrame, percent: in
     # Only one of the two has a shingle of a single set, and one more for every bit whose parity differs.
     differ = sum((F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in BITS), F.col("alone_a") + F.col("alone_b"))
     close = differ * (100 + percent) <= sizes * (100 - percent)
-    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of", "rest", "alone", *BITS).where((F.col("of_a") != F.col("of_b")) & enough & close)
+    apart = _pairs(prefix.join(open_tokens, "token"), percent, "of", "rest", "alone", "before", *BITS)
+    apart = apart.where((F.col("of_a") != F.col("of_b")) & enough & close & ~F.arrays_overlap("before_a", "before_b"))
     return links.unionByName(verify(apart.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), docs, percent))
 
 
@@ -236,7 +245,8 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that are near duplicates of a smaller doc_id."""
     classes = near_duplicate_classes(docs).where("component_id != doc_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(checked_broadcast(classes), F.col("doc_id") == F.col("gone"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    return rows.join(checked_broadcast(classes), F.col("id") == F.col("gone"), "left_anti").select("row.*")
 
 
 def run_near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

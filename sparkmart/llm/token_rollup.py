@@ -63,8 +63,12 @@ class TokenRollup:
 
         ``changes`` has source, lang, tokenizer, old_tokens and new_tokens; null keys are groups
         of their own, rows with neither count change nothing, and other columns are ignored.
-        Every row counts, repeated ones too.
+        Every row counts, repeated ones too.  Batches of several writers may overlap: one that
+        finds the totals changed adds its batch again to the new ones.
         """
+        return self._store.update(lambda version: self._apply(batch, changes, version))
+
+    def _apply(self, batch: str, changes: DataFrame, version: int) -> bool:
         batches = self._spark.createDataFrame([(batch,)], "batch string")
         if self._store.exists("batches"):
             known = self._store.read("batches", "batch string")
@@ -78,5 +82,6 @@ class TokenRollup:
             (F.coalesce("new_tokens", F.lit(0)) - F.coalesce("old_tokens", F.lit(0))).cast("long").alias("tokens"),
         )
         totals = self.totals().unionByName(signed).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        refresh_layer(self._spark, {"totals": totals.where("documents != 0 or tokens != 0"), "batches": batches}, self._folder, ["totals", "batches"])
+        tables = {"totals": totals.where("documents != 0 or tokens != 0"), "batches": batches}
+        refresh_layer(self._spark, tables, self._folder, ["totals", "batches"], seen=version)
         return True

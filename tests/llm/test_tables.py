@@ -12,6 +12,7 @@ from sparkmart.llm.language_id import identify
 from sparkmart.llm.token_rollup import TokenRollup
 from sparkmart.llm.vector_search import nearest
 from sparkmart.session import new_work_path
+from sparkmart.sources.store import VersionedStore
 
 
 def test_chat_texts_come_back(spark):
@@ -73,3 +74,19 @@ def test_token_totals_by_changes(spark):
     assert rollup.apply("two", spark.createDataFrame([("a", "en", "t", 5, 6), ("a", "en", "t", 7, None), ("b", "en", "t", 3, None), ("c", "", "t", None, None)], schema))
     assert {tuple(r) for r in rollup.totals().collect()} == {("a", "en", "t", 1, 6), (None, None, "t", 1, 1)}
     assert rollup.apply("empty", first.limit(0)) and rollup.totals().agg(F.sum("tokens")).first()[0] == 7
+
+
+def test_overlapping_token_batches_both_count(spark, monkeypatch):
+    folder = new_work_path(spark, "totals")
+    rows = spark.createDataFrame([("a", "en", "t", None, 5)], "source string, lang string, tokenizer string, old_tokens long, new_tokens long")
+    commit, waiting = VersionedStore.commit, [lambda: TokenRollup(spark, folder).apply("faster", rows)]
+
+    def slow(self, *args, **options):
+        if waiting:
+            waiting.pop()()
+        return commit(self, *args, **options)
+
+    monkeypatch.setattr(VersionedStore, "commit", slow)
+    rollup = TokenRollup(spark, folder)
+    assert rollup.apply("slower", rows) and not rollup.apply("faster", rows)
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "t", 2, 10)]
