@@ -8,7 +8,7 @@ one-row convergence summary reaches the driver per iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.session import ensure_checkpoint_dir
@@ -22,6 +22,17 @@ def _partitions(edges: int) -> int:
     return max(1, -(-edges // EDGES_PER_PARTITION))
 
 
+def _with_lowest(edges: DataFrame, small: bool) -> DataFrame:
+    """Add ``m``, the smallest neighbour of ``u``.
+
+    Few edges lie in one partition, where a window needs no shuffle.  Among many, a node may have
+    more neighbours than a task should sort, so they are aggregated and joined instead.
+    """
+    if small:
+        return edges.withColumn("m", F.min("v").over(Window.partitionBy("u")))
+    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every node of an undirected edge list; component = smallest node.
 
@@ -35,18 +46,16 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     high, low = F.greatest(src, dst), F.least(src, dst)
     e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
     e = e.select(high.alias("u"), low.alias("v")).distinct().checkpoint()
+    edge = lambda u, v: F.struct(F.expr(u).alias("u"), F.expr(v).alias("v"))
     state, parts = None, _partitions(e.count())
     while True:
         # Few edges in many partitions would leave a crowd of tiny files in every round.
         e = e.coalesce(parts)
-        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.join(lowest, "u").where(F.col("v") > F.col("u"))
-        large = large.select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(parts).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").coalesce(parts)
-        links = small.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        e = links.unionByName(small.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        both = e.select(F.inline(F.array(edge("u", "v"), edge("v", "u"))))
+        large = _with_lowest(both, parts == 1).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        small = _with_lowest(large.coalesce(parts).distinct(), parts == 1).coalesce(parts)
+        links = small.select(F.inline(F.array(edge("v", "m"), edge("u", "m")))).where("u != v")
+        e = links.distinct().checkpoint()
         # A sum of row hashes that fits a decimal tells whether a round changed any edge.
         now = tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
         if now == state:

@@ -223,12 +223,15 @@ def upsert_clean_posts(spark: SparkSession, target: str, batch_raw_posts: DataFr
     version, so applying the same batch again yields the same table.
     """
     store = VersionedStore(spark, target)
-    current = store.read("posts")
     batch = clean_posts(batch_raw_posts).dropDuplicates(["post_id"])
-    merged = current.join(batch.select("post_id"), "post_id", "left_anti").unionByName(batch)
-    run_id = new_run_id()
-    store.write("posts", merged, run_id)
-    store.commit(run_id, ["posts"], {"merge": "posts"})
+
+    def merge(version: int) -> None:
+        merged = store.read("posts").join(batch.select("post_id"), "post_id", "left_anti").unionByName(batch)
+        run_id = new_run_id()
+        store.write("posts", merged, run_id)
+        store.commit(run_id, ["posts"], {"merge": "posts"}, seen=version)
+
+    store.update(merge)
     return store.read("posts")
 
 
@@ -287,6 +290,9 @@ class MonthlyActivityCounts:
 
     def apply(self, batch_id: str, activities: DataFrame) -> bool:
         """Fold a batch into the counts; returns False when the batch was applied before."""
+        return self.store.update(lambda version: self._apply(batch_id, activities, version))
+
+    def _apply(self, batch_id: str, activities: DataFrame, version: int) -> bool:
         if batch_id in self.applied():
             return False
         delta = self.count(activities)
@@ -298,7 +304,7 @@ class MonthlyActivityCounts:
         merged = old.unionByName(delta).groupBy(*self.KEYS).agg(F.sum("activities").cast("long").alias("activities"))
         run_id = new_run_id()
         self.store.write("counts", merged, run_id, partition_by=["month"])
-        self.store.commit(run_id, ["counts"], {"batch_id": batch_id, "months": months})
+        self.store.commit(run_id, ["counts"], {"batch_id": batch_id, "months": months}, seen=version)
         return True
 
 

@@ -179,7 +179,14 @@ def user_activity_type_dim(spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------------------- entities
 
 
-def user_dim(users: DataFrame) -> DataFrame:
+def _keyed(df: DataFrame, natural_id: str, key: str, keys: DataFrame | None) -> DataFrame:
+    """Add the dimension key: from ``keys`` (natural_id, key) where a load keeps them, else a fresh one."""
+    if keys is None:
+        return stable_key(df, natural_id, key)
+    return df.join(keys.select(F.col("natural_id").alias(natural_id), F.col("key").alias(key)), natural_id)
+
+
+def user_dim(users: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One row per clean user with current band and creation keys, plus the unknown user."""
     known = users.select(
         "user_id", "display_id", "display_name", "location",
@@ -187,7 +194,7 @@ def user_dim(users: DataFrame) -> DataFrame:
         date_key("created_time").alias("created_date_key"),
         time_key("created_time").alias("created_time_key"),
     )
-    keyed = stable_key(known, "user_id", "user_key")
+    keyed = _keyed(known, "user_id", "user_key", keys).select("user_key", *known.columns)
     # The unknown member's user_id lies below every real one, so it matches no user.
     unknown = users.agg((F.coalesce(F.min("user_id"), F.lit(0)) - 1).alias("user_id")).select(
         F.lit(UNKNOWN_KEY).cast("long").alias("user_key"), "user_id",
@@ -199,7 +206,7 @@ def user_dim(users: DataFrame) -> DataFrame:
     return _conform(keyed.unionByName(unknown, allowMissingColumns=False), "user_dim")
 
 
-def post_dim(posts: DataFrame, post_types: DataFrame) -> DataFrame:
+def post_dim(posts: DataFrame, post_types: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One row per clean question and answer with its type name and creation keys."""
     names = F.broadcast(post_types.select("post_type_id", F.col("name").alias("post_type")))
     p = posts.join(names, "post_type_id").select(
@@ -207,7 +214,7 @@ def post_dim(posts: DataFrame, post_types: DataFrame) -> DataFrame:
         date_key("created_time").alias("created_date_key"),
         time_key("created_time").alias("created_time_key"),
     )
-    return _conform(stable_key(p, "post_id", "post_key"), "post_dim")
+    return _conform(_keyed(p, "post_id", "post_key", keys), "post_dim")
 
 
 def tag_dim(tags: DataFrame) -> DataFrame:
@@ -256,11 +263,9 @@ def _with_user(df: DataFrame, actor: str, users_dim: DataFrame, key_out: str, de
     )
 
 
-def user_activities_fact(
-    posts: DataFrame, votes: DataFrame, users_dim: DataFrame, posts_dim: DataFrame
-) -> DataFrame:
-    """One row per clean post (its owner posting it) and per clean vote (its voter voting)."""
-    acts = posts.select(
+def activities(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """(actor, post_id, user_activity_type_key, t, user_activity_id): each clean post and each clean vote."""
+    return posts.select(
         F.col("owner_user_id").alias("actor"), "post_id",
         _map_codes("post_type_id", POST_TYPE_ACTIVITY).alias("user_activity_type_key"),
         F.col("created_time").alias("t"), F.col("post_id").alias("user_activity_id"),
@@ -271,7 +276,13 @@ def user_activities_fact(
             F.col("created_time").alias("t"), F.col("vote_id").alias("user_activity_id"),
         )
     )
-    acts = _with_user(acts, "actor", users_dim, "user_key", "user_demographic_key")
+
+
+def user_activities_fact(
+    posts: DataFrame, votes: DataFrame, users_dim: DataFrame, posts_dim: DataFrame
+) -> DataFrame:
+    """One row per clean post (its owner posting it) and per clean vote (its voter voting)."""
+    acts = _with_user(activities(posts, votes), "actor", users_dim, "user_key", "user_demographic_key")
     acts = acts.join(posts_dim.select("post_id", "post_key"), "post_id")
     out = acts.select(
         "user_key", "post_key", "user_demographic_key", "user_activity_type_key",

@@ -4,18 +4,23 @@ Every run writes its tables under a fresh run folder; nothing is visible until t
 writes one commit marker naming the tables it published.  Readers resolve each table
 through the newest marker that names it, so a stopped run leaves the previously
 published tables readable, and a restarted run publishes every table exactly once.
-Nothing is ever deleted: earlier runs stay on disk until an operator removes them.
+Commits are numbered, and each number is taken once, so a writer that built on stored tables
+learns whether another one was faster.  No table is ever deleted: earlier runs stay on disk until an operator removes them.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -29,8 +34,31 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime(t)) + f"{int((t % 1) * 1e6):06d}-{uuid.uuid4().hex[:8]}"
 
 
+class CommitConflict(RuntimeError):
+    """Another writer published a table since it was read."""
+
+
+def _marker(number: int) -> str:
+    return f"v{number:012d}"
+
+
+def _claim(fs, draft, marker) -> bool:
+    """Give a finished marker its numbered name, unless another writer has taken the number.
+
+    Renaming never replaces a file on distributed file systems, but does on a local disk.  A
+    hard link fails there in its place.
+    """
+    if fs.getUri().getScheme() == "file":
+        try:
+            os.link(draft.toUri().getPath(), marker.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
+    return not fs.exists(marker) and fs.rename(draft, marker)
+
+
 class VersionedStore:
-    """Tables under ``root``: ``<root>/<table>/run=<id>/`` plus ``<root>/_commits/<id>``."""
+    """Tables under ``root``: ``<root>/<table>/run=<id>/`` plus ``<root>/_commits/<number>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,27 +81,52 @@ class VersionedStore:
         writer.parquet(path)
         return path
 
+    def version(self) -> int:
+        """The number of the newest commit; 0 before the first."""
+        numbered = [n for n in self._commit_names() if n.startswith("v")]
+        return int(numbered[-1][1:]) if numbered else 0
+
     def commit(
-        self, run_id: str, tables: Iterable[str], info: dict | None = None, parts: dict[str, str] | None = None
+        self, run_id: str, tables: Iterable[str], info: dict | None = None, parts: dict[str, str] | None = None,
+        seen: int | None = None,
     ) -> None:
-        """Publish a run's tables at once by creating its commit marker.
+        """Publish a run's tables at once by creating the next commit marker.
 
         ``parts`` names, per table, the sub-folder of its run folder that holds the
-        published rows (for tables written together with their held-back rows).
+        published rows (for tables written together with their held-back rows).  A run that
+        builds on stored tables passes the ``version()`` it read them at as ``seen``; if one
+        of its tables was published since, nothing changes and ``CommitConflict`` is raised.
         """
         fs, _ = _fs(self.spark, self.root)
-        jvm = self.spark.sparkContext._jvm
-        body = json.dumps({"run_id": run_id, "tables": list(tables), "info": info or {}, "parts": parts or {}})
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/.{run_id}.tmp")
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{run_id}")
-        out = fs.create(tmp, False)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        tables = list(tables)
+        body = json.dumps({"run_id": run_id, "tables": tables, "info": info or {}, "parts": parts or {}})
+        draft = path(f"{self.root}/_commits/.{run_id}-{uuid.uuid4().hex[:8]}.tmp")
+        out = fs.create(draft, False)
         out.write(bytearray(body.encode("utf-8")))
         out.close()
-        if not fs.rename(tmp, final):
-            raise RuntimeError(f"could not commit run {run_id} under {self.root}")
+        try:
+            while True:
+                last = self.version()
+                for number in range(last if seen is None else seen, last):
+                    if set(self._load(_marker(number + 1))["tables"]) & set(tables):
+                        raise CommitConflict(f"{tables} changed under {self.root} while run {run_id} was at work")
+                if _claim(fs, draft, path(f"{self.root}/_commits/{_marker(last + 1)}")):
+                    return
+        finally:
+            if fs.exists(draft):
+                fs.delete(draft, False)
+
+    def update(self, attempt: Callable[[int], T]) -> T:
+        """Call ``attempt`` with the current version, again whenever its commit meets another writer's."""
+        while True:
+            try:
+                return attempt(self.version())
+            except CommitConflict:
+                continue
 
     def _commit_names(self) -> list[str]:
-        """Run ids of committed runs, oldest first (names only; markers are not opened)."""
+        """Names of the commit markers, oldest first (markers are not opened)."""
         fs, _ = _fs(self.spark, self.root)
         jvm = self.spark.sparkContext._jvm
         d = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
@@ -82,10 +135,10 @@ class VersionedStore:
         names = [st.getPath().getName() for st in fs.listStatus(d)]
         return sorted(n for n in names if not n.startswith("."))
 
-    def _load(self, run_id: str) -> dict:
+    def _load(self, name: str) -> dict:
         fs, _ = _fs(self.spark, self.root)
         jvm = self.spark.sparkContext._jvm
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{run_id}"))
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{name}"))
         try:
             data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
@@ -129,6 +182,11 @@ class VersionedStore:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.read.parquet(path)
 
+    def read_all(self, table: str, schema) -> DataFrame:
+        """The rows of all published runs of a table that every run adds to."""
+        paths = [self.path(table, c["run_id"]) for c in self.commits() if table in c["tables"]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def path_exists(self, path: str) -> bool:
         fs, p = _fs(self.spark, path)
         return bool(fs.exists(p))
@@ -144,6 +202,7 @@ def refresh_layer(
     order: Sequence[str],
     partition_by: dict[str, Sequence[str]] | None = None,
     info: dict | None = None,
+    seen: int | None = None,
 ) -> str:
     """Full refresh of a set of tables: write each in ``order`` (parents first) to a new
     run under ``target`` and publish them together with one commit.
@@ -155,5 +214,5 @@ def refresh_layer(
     run_id = new_run_id()
     for name in order:
         store.write(name, tables[name], run_id, (partition_by or {}).get(name, ()))
-    store.commit(run_id, list(order), info)
+    store.commit(run_id, list(order), info, seen=seen)
     return run_id
