@@ -5,16 +5,17 @@ stretches of text whose smallest hash is the same shingle form a compact window:
 with everything around it up to smaller hashes on either side.  Only windows that can hold a
 passage of the least length are kept, about two per passage length and function.
 
-Two similar passages share the smallest shingle under most functions, so their windows meet in
-a join on it.  Each shingle's first document keeps the passage; any other document is matched
-with that one alone, so a passage that thousands quote costs thousands of rows, not pairs of
-them.  Matches of one pair of documents under enough functions bound a stretch of the first
-document, and the shingles of that stretch verify the passage in the other.
-
-The first document with a shingle may have only a part of the passage, too short to count.  So
-whole passages of the least length are matched too, each with the first document that has all of
-it: an exact repeat is always found.  A passage with changed words is still missed if earlier
-documents quote parts of it that hold its smallest shingles.
+Two similar passages share the smallest shingle under most functions, so their windows meet on
+it.  Each document is matched with the first that has the shingle, and with the last before
+itself, so a passage that thousands quote costs thousands of rows, not pairs of them.  Matches of
+one pair of documents under enough functions bound a stretch of the earlier document, and the
+shingles of that stretch verify the passage in the other.
+
+The first document with a shingle may have only a part of the passage, too short to count; the
+last one before it then often has the whole.  Whole passages of the least length are matched too,
+each with the first document that has all of it: an exact repeat is always found.  A passage with
+changed words is still missed if documents that quote only parts of it come both before its first
+copy and between the two.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.shingles import mix, shingle_lists
@@ -38,6 +39,8 @@ PERCENT = 75
 FUNCTIONS = 4
 #: Functions under which two passages must share their smallest shingle.
 ENOUGH = 2
+#: Documents with the same shingle among which each one's last before it is looked for.
+HOLDERS = 1000
 #: Stretches to verify begin and end at multiples of this, so that many documents share them.
 GRID = 64
 
@@ -92,11 +95,21 @@ def _once(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return np.unique(keys ^ mix(ids.view(np.uint64)), return_index=True)[1]
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, functions, low, high): the part of each window that a shortest passage can reach.
+def _packed(low: np.ndarray, high: np.ndarray, functions: int) -> np.ndarray:
+    """Where a window begins and ends (30 bits each) and the bits of its functions, as one number for the shuffle."""
+    return low << 34 | high << FUNCTIONS | functions
+
+
+def _low(place: str) -> Column:
+    return F.shiftrightunsigned(place, 34)
 
-    ``functions`` has the bit of the window's function set.
-    """
+
+def _high(place: str) -> Column:
+    return F.shiftrightunsigned(place, FUNCTIONS).bitwiseAND(F.lit((1 << 30) - 1))
+
+
+def _windows(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, place): the part of each window that a shortest passage can reach, packed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,11 +118,10 @@ def _windows(docs: DataFrame) -> DataFrame:
                     keys, first, last = compact_windows(mix(shingles ^ seed), places)
                     once = _once(keys, ids[first])
                     keys, first, last = keys[once], first[once], last[once]
-                    functions = np.full(len(keys), 1 << number, dtype=np.int32)
-                    columns = [keys.view(np.int64), ids[first], functions, places[first], places[last] + SHORTEST]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "functions", "low", "high"])
+                    columns = [keys.view(np.int64), ids[first], _packed(places[first], places[last] + SHORTEST, 1 << number)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, functions int, low long, high long")
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, place long")
 
 
 def _exact_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -140,22 +152,29 @@ def _exact_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 passages = sums[begins + SHORTEST] - sums[begins]
                 once = _once(passages, ids[begins])
                 passages, begins = passages[once], begins[once]
-                columns = [passages.view(np.int64), ids[begins], places[begins]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "low"])
+                columns = [passages.view(np.int64), ids[begins], _packed(places[begins], places[begins] + SHORTEST, (1 << FUNCTIONS) - 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "place"])
 
-    passages = texts.mapInArrow(run, "key long, doc_id long, low long")
-    return passages.select("key", "doc_id", F.lit((1 << FUNCTIONS) - 1).alias("functions"), "low", (F.col("low") + SHORTEST).alias("high"))
+    return texts.mapInArrow(run, "key long, doc_id long, place long")
 
 
-def _with_first(keyed: DataFrame) -> DataFrame:
-    """(key, doc_id, functions, first_id, first_low, first_high): the first holder of each key that several documents have."""
-    firsts = (
-        keyed.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "low", "high")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-        .select("key", F.col("first.doc_id").alias("first_id"), F.col("first.low").alias("first_low"), F.col("first.high").alias("first_high"))
-    )
-    return keyed.select("key", "doc_id", "functions").join(firsts, "key")
+def _held_by_several(keyed: DataFrame) -> DataFrame:
+    """The rows whose key several documents have, with its first document and the number of its rows."""
+    known = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("holders"))
+    return keyed.join(known.where("first_id < last_id").drop("last_id"), "key").checkpoint()
+
+
+def _with_first(held: DataFrame) -> DataFrame:
+    """(doc_id, place, first_id, first_place): each row beside the first document with its key."""
+    firsts = held.where("doc_id = first_id").groupBy("key").agg(F.min("place").alias("first_place"))
+    return held.join(firsts, "key").select("doc_id", "place", "first_id", "first_place")
+
+
+def _with_last_before(held: DataFrame) -> DataFrame:
+    """Like _with_first, for the last document before each row's own; the rows of a very common key are dealt into parts."""
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("holders") / HOLDERS))
+    order = Window.partitionBy("key", part).orderBy("doc_id")
+    return held.select("doc_id", "place", F.lag("doc_id").over(order).alias("first_id"), F.lag("place").over(order).alias("first_place"))
 
 
 def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -253,24 +272,26 @@ def _verify(matched: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, first_id, start_word, end_word): passages that an earlier document has too.
 
-    Words are counted from 0 and ``end_word`` is the word behind the passage.  ``first_id`` is a
-    document with a smaller id that holds a passage like it, and which is not reported for it.
+    Words are counted from 0 and ``end_word`` is the word behind the passage.  ``first_id`` is the
+    smallest id found of a document with a passage like it.
     Null and short texts have no passages.  Ids identify documents: rows with a null id take no
     part, and rows that repeat an id are read as one document.  Other columns are ignored, and an
     empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    similar = _with_first(_windows(docs)).checkpoint()
-    exact = _with_first(_exact_passages(docs, similar))
+    similar = _held_by_several(_windows(docs))
+    exact = _held_by_several(_exact_passages(docs, similar))
     matched = (
-        similar.union(exact)
+        _with_first(similar)
+        .union(_with_last_before(similar))
+        .union(_with_first(exact))
         .where("doc_id > first_id")
         .groupBy("doc_id", "first_id")
         .agg(
-            F.bit_count(F.bit_or("functions")).alias("functions"),
-            (F.floor(F.min("first_low") / GRID) * GRID).alias("low"),
-            (F.ceil(F.max("first_high") / GRID) * GRID).alias("high"),
+            F.bit_count(F.bit_or(F.col("place").bitwiseAND(F.lit((1 << FUNCTIONS) - 1)))).alias("functions"),
+            (F.floor(F.min(_low("first_place")) / GRID) * GRID).alias("low"),
+            (F.ceil(F.max(_high("first_place")) / GRID) * GRID).alias("high"),
         )
         .where(F.col("functions") >= ENOUGH)
         .drop("functions")
@@ -278,7 +299,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     stretches = _stretches(docs, matched.select("first_id", "low", "high").distinct())
     texts = docs.join(checked_broadcast(matched.select("doc_id").distinct()), "doc_id")
-    return _verify(matched.join(stretches, ["first_id", "low", "high"]).join(texts, "doc_id")).distinct()
+    found = _verify(matched.join(stretches, ["first_id", "low", "high"]).join(texts, "doc_id"))
+    return found.groupBy("doc_id", "start_word", "end_word").agg(F.min("first_id").alias("first_id")).select("doc_id", "first_id", "start_word", "end_word")
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -128,6 +128,24 @@ def test_repeated_passages(docs, rows, nothing):
     assert repeated_passages(nothing).count() == remove_repeated_passages(nothing).count() == 0
 
 
+def test_changed_passages_that_earlier_documents_quote(spark):
+    """Sixty words with one of them changed are found, whatever parts of them earlier documents have."""
+    rng, rows, asked = random.Random(4), [], {}
+    for case, parts in enumerate(([], [(0, 45)], [(0, 30), (30, 60)])):
+        for number in range(60):
+            passage = [f"p{case}x{number}x{i}" for i in range(60)]
+            changed = [*passage]
+            changed[rng.randrange(60)] = "other"
+            for words in [*(passage[a:b] for a, b in parts), passage, changed]:
+                own = [[f"o{len(rows)}x{side}x{i}" for i in range(70)] for side in range(2)]
+                rows.append((len(rows), " ".join([*own[0], *words, *own[1]])))
+            asked[len(rows) - 1] = case
+    found = {r["doc_id"] for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # A passage whose first 45 words were quoted before is near enough to that quote itself.
+    assert found <= set(asked) | {doc_id - 1 for doc_id, case in asked.items() if case == 1}
+    assert min(Counter(asked[doc_id] for doc_id in found & set(asked)).values()) >= 54
+
+
 @pytest.mark.parametrize("length", [50, 55, 60, 70, 300])
 def test_passages_with_a_changed_word(length):
     """One word of a passage is changed, at every position, between texts of their own."""
