@@ -12,8 +12,9 @@ one pair of documents under enough functions bound a stretch of the earlier docu
 shingles of that stretch verify the passage in the other.
 
 The first document with a shingle may have only a part of the passage, too short to count; the
-last one before it then often has the whole.  Whole passages of the least length are matched too,
-each with the first document that has all of it: an exact repeat is always found.  A passage with
+last one before it then often has the whole.  Where text with shared shingles is left over, whole
+passages of the least length are matched too, each with the first document that has all of it: an
+exact repeat is always found.  A passage with
 changed words is still missed if documents that quote only parts of it come both before its first
 copy and between the two.
 """
@@ -125,7 +126,7 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def _exact_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Like _windows, with a key for every whole passage of the least length that may be repeated.
+    """Like _windows, with a key for every whole passage of the least length that may still be repeated.
 
     A repeated passage has its smallest shingles in common with another document, whatever the
     function, so only passages whose keys are all among the ``shared`` ones are taken.
@@ -269,24 +270,10 @@ def _verify(matched: DataFrame) -> DataFrame:
     )
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, first_id, start_word, end_word): passages that an earlier document has too.
-
-    Words are counted from 0 and ``end_word`` is the word behind the passage.  ``first_id`` is the
-    smallest id found of a document with a passage like it.
-    Null and short texts have no passages.  Ids identify documents: rows with a null id take no
-    part, and rows that repeat an id are read as one document.  Other columns are ignored, and an
-    empty table gives an empty result.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    similar = _held_by_several(_windows(docs))
-    exact = _held_by_several(_exact_passages(docs, similar))
+def _verified(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """(doc_id, first_id, start_word, end_word): the passages of documents that are matched under enough functions."""
     matched = (
-        _with_first(similar)
-        .union(_with_last_before(similar))
-        .union(_with_first(exact))
-        .where("doc_id > first_id")
+        matches.where("doc_id > first_id")
         .groupBy("doc_id", "first_id")
         .agg(
             F.bit_count(F.bit_or(F.col("place").bitwiseAND(F.lit((1 << FUNCTIONS) - 1)))).alias("functions"),
@@ -299,7 +286,36 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     stretches = _stretches(docs, matched.select("first_id", "low", "high").distinct())
     texts = docs.join(checked_broadcast(matched.select("doc_id").distinct()), "doc_id")
-    found = _verify(matched.join(stretches, ["first_id", "low", "high"]).join(texts, "doc_id"))
+    return _verify(matched.join(stretches, ["first_id", "low", "high"]).join(texts, "doc_id"))
+
+
+def _still_open(windows: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, key) of the windows whose key may stand for a repeat that was not found.
+
+    That takes a document, other than the first with the key, whose window reaches beyond the
+    passages found in it.
+    """
+    spans = found.select(F.col("doc_id").alias("of"), "start_word", "end_word").distinct()
+    within = (F.col("doc_id") == F.col("of")) & (_low("place") >= F.col("start_word")) & (_high("place") + WIDTH - 1 <= F.col("end_word"))
+    keys = windows.where("doc_id > first_id").join(spans, within, "left_anti").select("key").distinct()
+    return windows.select("doc_id", "key").join(checked_broadcast(keys), "key")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, first_id, start_word, end_word): passages that an earlier document has too.
+
+    Words are counted from 0 and ``end_word`` is the word behind the passage.  ``first_id`` is the
+    smallest id found of a document with a passage like it.
+    Null and short texts have no passages.  Ids identify documents: rows with a null id take no
+    part, and rows that repeat an id are read as one document.  Other columns are ignored, and an
+    empty table gives an empty result.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    windows = _held_by_several(_windows(docs))
+    similar = _verified(docs, _with_first(windows).union(_with_last_before(windows))).checkpoint()
+    exact = _held_by_several(_exact_passages(docs, _still_open(windows, similar)))
+    found = similar.union(_verified(docs, _with_first(exact)))
     return found.groupBy("doc_id", "start_word", "end_word").agg(F.min("first_id").alias("first_id")).select("doc_id", "first_id", "start_word", "end_word")
 
 
