@@ -7,8 +7,8 @@ threshold, and until it has been counted in every shard once.  So all lengths ar
 by side, mostly within two cycles.
 
 These counts live in a table of fixed size, by hash.  Phrases that share a place can only look
-more frequent than they are.  A last scan counts the words of all phrases that seem frequent,
-which makes the result exact.
+more frequent than they are.  One more scan marks the words that frequent phrases consist of, and
+a last one counts these words and all phrases that seem frequent, which makes the result exact.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,18 +129,34 @@ def _scan(now, before) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _ in _blocks(batches):
             keys = np.concatenate([counted(block, size) for size in range(LONGEST)])
-            places, counts = np.unique(_places(keys[~_holds(now.value, keys)]), return_counts=True)
-            parts = np.unique(places >> PART_BITS)
-            cuts = np.append(np.searchsorted(places, parts << PART_BITS), len(places))
-            rows = [(places[a:b].astype(np.int32).tobytes(), np.minimum(counts[a:b], 255).astype(np.uint8).tobytes()) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(parts, pa.int32()), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
-                names=["part", "places", "counts"],
-            )
+            yield _tally(keys[~_holds(now.value, keys)])
 
     return run
 
 
+def _marked(bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tally the words of all pairs that seem frequent; longer phrases consist of such pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _ in _blocks(batches):
+            at = block.at[1][_holds(bits.value, block.keys[1])]
+            yield _tally(block.keys[0][np.union1d(at, at + 1)])
+
+    return run
+
+
+def _tally(keys: np.ndarray) -> pa.RecordBatch:
+    """How often each place is hit, by the parts of the table."""
+    places, counts = np.unique(_places(keys), return_counts=True)
+    parts = np.unique(places >> PART_BITS)
+    cuts = np.append(np.searchsorted(places, parts << PART_BITS), len(places))
+    rows = [(places[a:b].astype(np.int32).tobytes(), np.minimum(counts[a:b], 255).astype(np.uint8).tobytes()) for a, b in zip(cuts, cuts[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts, pa.int32()), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
+        names=["part", "places", "counts"],
+    )
+
+
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of each part of the table, up to 255."""
     sums: dict[int, np.ndarray] = {}
@@ -152,6 +169,14 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["part", "total"])
 
 
+def _add_up(texts: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], table: np.ndarray) -> None:
+    """Add the tallies of a scan to the table of counts, up to 255."""
+    counts = texts.mapInArrow(tally, "part int, places binary, counts binary")
+    for row in counts.repartition("part").mapInArrow(_summed, "part int, total binary").toLocalIterator():
+        part = table[row.part << PART_BITS : row.part + 1 << PART_BITS]
+        part[:] = np.minimum(part.astype(np.int32) + np.frombuffer(row.total, dtype=np.uint8), 255)
+
+
 def _frequent_places(spark: SparkSession, path: str, least: int) -> np.ndarray:
     """Packed bits of the places of all phrases that may occur ``least`` times or more."""
     table = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
@@ -169,40 +194,38 @@ def _frequent_places(spark: SparkSession, path: str, least: int) -> np.ndarray:
             continue
         idle = 0
         history.append(spark.sparkContext.broadcast(bits))
-        shard = spark.read.parquet(f"{path}/shard={step % SHARDS}")
-        counts = shard.mapInArrow(_scan(history[-1], before), "part int, places binary, counts binary")
-        for row in counts.repartition("part").mapInArrow(_summed, "part int, total binary").toLocalIterator():
-            part = table[row.part << PART_BITS : row.part + 1 << PART_BITS]
-            part[:] = np.minimum(part.astype(np.int32) + np.frombuffer(row.total, dtype=np.uint8), 255)
+        _add_up(spark.read.parquet(f"{path}/shard={step % SHARDS}"), _scan(history[-1], before), table)
     return np.packbits(table >= least, bitorder="little")
 
 
-def _counted(bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(lang, words, phrase, n) of each block's phrases that seem frequent; 0 words stand for all single words."""
+def _counted(bits, words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(key, n) of each block's phrases that seem frequent, single words only if marked.
+
+    The key is the phrase, a line feed and the language; an empty phrase stands for all words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, langs in _blocks(batches):
             names = pa.array(langs, pa.string())
-            many = np.bincount(block.text, minlength=len(langs))
-            yield _rows(names, 0, pa.array([""] * len(langs), pa.string()), many)
+            yield _rows(pa.array([""] * len(langs), pa.string()), names, np.bincount(block.text, minlength=len(langs)))
             for size in range(LONGEST):
                 seems = _holds(bits.value, block.keys[size])
+                if size == 0:
+                    seems &= _holds(words.value, block.keys[size])
                 _, some, counts = np.unique(block.keys[size][seems], return_index=True, return_counts=True)
                 at = block.at[size][seems][some]
                 if len(at):
-                    yield _rows(names.take(pa.array(block.text[at])), size + 1, block.strings(size, at), counts)
+                    yield _rows(block.strings(size, at), names.take(pa.array(block.text[at])), counts)
 
     return run
 
 
-def _rows(langs: pa.Array, words: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [langs, pa.array(np.full(len(langs), words), pa.int32()), phrases, pa.array(counts, pa.int64())], names=["lang", "words", "phrase", "n"]
-    )
+def _rows(phrases: pa.Array, langs: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(phrases, langs, "\n"), pa.array(counts, pa.int64())], names=["key", "n"])
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """(lang, words, phrase, n): exact counts of all phrases of one to three words that occur ``least`` times or more.
+    """(lang, words, phrase, n): exact counts of all phrases of two and three words that occur ``least`` times or more, and of their words.
 
     A row with 0 words and an empty phrase holds the number of all words of a language.
     """
@@ -215,8 +238,19 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     for shard in range(SHARDS):
         texts.limit(0).write.mode("append").parquet(f"{path}/shard={shard}")
     bits = spark.sparkContext.broadcast(_frequent_places(spark, path, least))
-    counts = spark.read.parquet(path).select("lang", "text").mapInArrow(_counted(bits), "lang string, words int, phrase string, n long")
-    return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)).checkpoint()
+    texts = spark.read.parquet(path).select("lang", "text")
+    marks = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
+    _add_up(texts, _marked(bits), marks)
+    words = spark.sparkContext.broadcast(np.packbits(marks > 0, bitorder="little"))
+    counts = texts.mapInArrow(_counted(bits, words), "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("key", "\n", 1)
+    named = counts.where((F.col("n") >= least) | F.col("key").startswith("\n")).select(
+        F.expr("substring(key, instr(key, '\\n') + 1)").alias("lang"),
+        F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"),
+        phrase.alias("phrase"),
+        "n",
+    )
+    return named.checkpoint()
 
 
 def top_phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
