@@ -116,7 +116,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, recall: float = 0.96)
 
     Vectors that are null, zero or empty, hold a null or non-finite component, or differ in
     length from the most common one take no part, nor do null ids.  With k or fewer others, all
-    of them are returned.  Repeated rows are separate entries.  Ties go to the smaller vec_id.
+    of them are returned.  Repeated rows are separate entries, but one query.  Ties go to the smaller vec_id.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -178,7 +178,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, recall: float = 0.96)
                 of = np.repeat(own, [len(b[0]) for b in best])
                 yield pa.RecordBatch.from_arrays([pa.array(of), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"])
 
-    probes = indexed.where(queries).mapInArrow(probe, INDEXED)
+    asked = indexed.where(queries).groupBy("vec_id").agg(F.min(F.struct("vector", "cell")).alias("row")).select("vec_id", "row.cell", "row.vector")
+    probes = asked.mapInArrow(probe, INDEXED)
     met = blocks(indexed, BLOCK_ENTRIES, "entries").join(blocks(probes, BLOCK_QUERIES, "asked"), "cell").select("entries", "asked")
     ranked = met.mapInArrow(rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -49,6 +49,8 @@ def test_nearest_vectors(spark):
     assert {r["query_id"] for r in found} == set(lists) and hits >= 0.9 * 5 * len(lists)
     assert lists[150] == [7, 100, 101, 102, 103]
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>")
+    twice = nearest(few.union(few.where("vec_id = 0")), "vec_id = 0").orderBy("rank").collect()
+    assert [r["rank"] for r in twice] == [1, 2] and {r["vec_id"] for r in twice} == {1, 2}
     assert nearest(few, "vec_id = 0").count() == 2 and nearest(few.limit(0), "true").count() == 0
 
 
