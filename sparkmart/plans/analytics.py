@@ -671,7 +671,7 @@ acc AS (
 ),
 c AS (
   SELECT pt.tag_name, acc.user_id, count(*) AS accepted_answers
-  FROM acc JOIN posts_tags pt ON pt.post_id = acc.qid GROUP BY 1, 2
+  FROM acc JOIN (SELECT DISTINCT post_id, tag_name FROM posts_tags) pt ON pt.post_id = acc.qid GROUP BY 1, 2
 ),
 r AS (SELECT *, row_number() OVER (PARTITION BY tag_name ORDER BY accepted_answers DESC, user_id) AS rank FROM c)
 SELECT tag_name, rank::INTEGER AS rank, user_id, accepted_answers::BIGINT AS accepted_answers
@@ -691,7 +691,8 @@ def top_answerers_per_tag(raw: RawTables, k: int = 10) -> DataFrame:
     )
     pt = clean_posts_tags(raw["posthistory"], raw["tags"])
     names = raw["tags"].select(F.col("Id").alias("tag_id"), F.col("TagName").alias("tag_name"))
-    tagged = acc.join(pt, "post_id").join(names, "tag_id")
+    # Two tags may share a name; a question counts once for it.
+    tagged = acc.join(pt.join(names, "tag_id").select("post_id", "tag_name").distinct(), "post_id")
     counts = tagged.groupBy("tag_name", "user_id").agg(F.count("*").alias("accepted_answers"))
     w = Window.partitionBy("tag_name").orderBy(F.col("accepted_answers").desc(), F.col("user_id"))
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(

@@ -18,7 +18,7 @@ from sparkmart.operators import integrity
 from sparkmart.plans.clean import clean_posts
 from sparkmart.plans.loads import load_clean_layer, published_layer
 from sparkmart.plans.specs import CLEAN_ORDER, CLEAN_SPECS, WAREHOUSE_ORDER, WAREHOUSE_SPECS
-from sparkmart.plans.warehouse import activity_month_key, build_warehouse
+from sparkmart.plans.warehouse import activity_month_key, build_warehouse, in_months
 from sparkmart.session import new_work_path
 from sparkmart.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables, read_raw_table
 from sparkmart.sources.store import VersionedStore, new_run_id, refresh_layer
@@ -193,7 +193,7 @@ def load_warehouse(spark: SparkSession, layer: Mapping[str, DataFrame], target:
         df = staged[name]
         if name == "user_activities_fact":
             df = df.withColumn(ACTIVITY_PARTITION, activity_month_key(F.col("activity_date_key")))
-            store.write(name, df, run_id, partition_by=[ACTIVITY_PARTITION])
+            store.write(name, in_months(df, ACTIVITY_PARTITION), run_id, partition_by=[ACTIVITY_PARTITION])
         else:
             store.write(name, df, run_id)
 

@@ -297,6 +297,11 @@ def activity_month_key(date_key_col: Column) -> Column:
     return F.when(date_key_col == UNKNOWN_KEY, F.lit(UNKNOWN_KEY)).otherwise((date_key_col / 100).cast("int"))
 
 
+def in_months(df: DataFrame, month: str) -> DataFrame:
+    """``df`` with each month's rows in as few tasks as their size asks for, so that a month is written to few files."""
+    return df.hint("rebalance", month)
+
+
 def monthly_activities_fact(activities: DataFrame) -> DataFrame:
     """Activities per user, month and type; the band is the latest activity's.
 
@@ -453,7 +458,7 @@ def run_user_activities_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     path = new_work_path(spark, "user-activities-fact")
     by_month = fact.withColumn("activity_month_key", activity_month_key(F.col("activity_date_key")))
-    by_month.write.partitionBy("activity_month_key").parquet(path)
+    in_months(by_month, "activity_month_key").write.partitionBy("activity_month_key").parquet(path)
     return spark.read.schema(by_month.schema).parquet(path).select(*fact.columns)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,27 @@ def test_keys_unique_and_references_resolve(built):
     assert integrity.check_foreign_keys(wh, WAREHOUSE_SPECS).count() == 0
 
 
+def test_activities_point_at_their_user_post_type_and_day(built):
+    layer, wh = built
+    users = {row.user_key: row.user_id for row in wh["user_dim"].collect()}
+    posts = {row.post_key: row.post_id for row in wh["post_dim"].collect()}
+    known, unknown = set(users.values()), users[W.UNKNOWN_KEY]
+    actor = lambda user_id: user_id if user_id is not None and user_id in known else unknown
+    day = lambda t: int(t.strftime("%Y%m%d"))
+    expected = [(actor(p.owner_user_id), p.post_id, W.POST_TYPE_ACTIVITY[p.post_type_id], day(p.created_time), p.post_id) for p in layer["posts"].collect()]
+    expected += [(actor(v.user_id), v.post_id, W.VOTE_TYPE_ACTIVITY[v.vote_type_id], day(v.created_time), v.vote_id) for v in layer["votes"].collect()]
+    found = [
+        (users[a.user_key], posts[a.post_key], a.user_activity_type_key, a.activity_date_key, a.user_activity_id) for a in wh["user_activities_fact"].collect()
+    ]
+    assert Counter(found) == Counter(expected)
+
+
+def test_each_month_is_written_to_one_file_while_small(spark, data_root):
+    fact = W.run_user_activities_fact(spark, f"{data_root}/sf0.001")
+    months = fact.select(W.activity_month_key(F.col("activity_date_key"))).distinct().count()
+    assert len(fact.inputFiles()) == months
+
+
 def test_fact_row_counts(built):
     layer, wh = built
     acts = wh["user_activities_fact"].count()
