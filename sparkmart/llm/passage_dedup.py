@@ -15,9 +15,8 @@ The first document with a shingle may have only a part of the passage, too short
 last one before it then often has the whole.  Where text with shared shingles is left over, whole
 passages of the least length are matched too, each with the first document that has all of it.  So
 an exact repeat is found, unless its smallest shingle also occurs earlier in the same document,
-within a passage found there.  A passage with
-changed words is still missed if documents that quote only parts of it come both before its first
-copy and between the two.
+within a passage found there.  A passage with changed words is missed if documents that quote only
+parts of it come both before its first copy and between the two.
 """
 
 from __future__ import annotations
