@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm.shingles import mix, span_hashes
@@ -30,10 +30,12 @@ LEAST_COUNT = 10
 LONGEST = 3
 TOP = 2000
 SHARDS = 4
-#: The table of counts has 2^25 places, dealt out in 256 parts.
-PLACE_BITS, PART_BITS = 25, 17
+#: The table of counts has 2^25 places, dealt out in 512 parts; a place within its part takes two bytes.
+PLACE_BITS, PART_BITS = 25, 16
 #: Texts are scanned in blocks of about so many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 22
+#: The last count adds up each phrase over about so many bytes of text before it is shuffled.
+TASK_BYTES = 1 << 26
 #: Groups of phrases whose best are chosen separately before the best of a language are.
 TOP_GROUPS = 64
 
@@ -150,7 +152,7 @@ def _tally(keys: np.ndarray) -> pa.RecordBatch:
     places, counts = np.unique(_places(keys), return_counts=True)
     parts = np.unique(places >> PART_BITS)
     cuts = np.append(np.searchsorted(places, parts << PART_BITS), len(places))
-    rows = [(places[a:b].astype(np.int32).tobytes(), np.minimum(counts[a:b], 255).astype(np.uint8).tobytes()) for a, b in zip(cuts, cuts[1:])]
+    rows = [(places[a:b].astype(np.uint16).tobytes(), np.minimum(counts[a:b], 255).astype(np.uint8).tobytes()) for a, b in zip(cuts, cuts[1:])]
     return pa.RecordBatch.from_arrays(
         [pa.array(parts, pa.int32()), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
         names=["part", "places", "counts"],
@@ -163,7 +165,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
             total = sums.setdefault(part, np.zeros(1 << PART_BITS, dtype=np.uint8))
-            places = np.frombuffer(places, dtype=np.int32) & (1 << PART_BITS) - 1
+            places = np.frombuffer(places, dtype=np.uint16)
             total[places] = np.minimum(total[places].astype(np.int32) + np.frombuffer(counts, dtype=np.uint8), 255)
     for part, total in sums.items():
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["part", "total"])
@@ -233,7 +235,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     ensure_checkpoint_dir(spark)
     path = new_work_path(spark, "phrase-shards")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(path)
+    size = Observation()
+    sharded = texts.observe(size, F.sum(F.octet_length("text")).alias("bytes")).withColumn("shard", F.monotonically_increasing_id() % SHARDS)
+    sharded.write.partitionBy("shard").parquet(path)
     # A shard without rows has no folder; an empty one in its place keeps the scans alike.
     for shard in range(SHARDS):
         texts.limit(0).write.mode("append").parquet(f"{path}/shard={shard}")
@@ -242,7 +246,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     marks = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
     _add_up(texts, _marked(bits), marks)
     words = spark.sparkContext.broadcast(np.packbits(marks > 0, bitorder="little"))
-    counts = texts.mapInArrow(_counted(bits, words), "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # Small tasks would each send most phrases again.
+    tasks = max(spark.sparkContext.defaultParallelism, (size.get["bytes"] or 0) // TASK_BYTES)
+    counts = texts.coalesce(tasks).mapInArrow(_counted(bits, words), "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
     phrase = F.substring_index("key", "\n", 1)
     named = counts.where((F.col("n") >= least) | F.col("key").startswith("\n")).select(
         F.expr("substring(key, instr(key, '\\n') + 1)").alias("lang"),
