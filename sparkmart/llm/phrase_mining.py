@@ -35,7 +35,7 @@ PLACE_BITS, PART_BITS = 25, 16
 #: Texts are scanned in blocks of about so many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 22
 #: The last count adds up each phrase over about so many bytes of text before it is shuffled.
-TASK_BYTES = 1 << 26
+TASK_BYTES = 1 << 25
 #: Groups of phrases whose best are chosen separately before the best of a language are.
 TOP_GROUPS = 64
 
@@ -60,21 +60,24 @@ class _Block:
         first[inner], last[inner - 1] = solid[inner], solid[inner - 1]
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last)
         self.data, self.solid = data, solid
-        self.text = np.searchsorted(bounds, self.starts, side="right") - 1
+        self.text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(self.starts, bounds)))
         piece = np.cumsum(kinds == _BREAK)[self.starts] if len(data) else self.starts
         words = mix(span_hashes(data, self.starts, self.ends) ^ seeds[self.text]) if len(self.starts) else np.zeros(0, dtype=np.uint64)
         #: For each length, where its phrases begin, and their hashes.
         self.at, self.keys = [np.arange(len(words))], [words]
+        self._by_word = [words]
         for size in range(1, LONGEST):
             at = self.at[-1]
             at = at[at + size < len(words)]
             at = at[(piece[at] == piece[at + size]) & (self.text[at] == self.text[at + size])]
             self.keys.append(mix(self.of(size - 1, at) * np.uint64(0x9E3779B97F4A7C15) ^ words[at + size]))
             self.at.append(at)
+            self._by_word.append(np.zeros(len(words), dtype=np.uint64))
+            self._by_word[size][at] = self.keys[size]
 
     def of(self, size: int, at: np.ndarray) -> np.ndarray:
         """Hashes of the phrases of a length (0 for one word) that begin at some words."""
-        return self.keys[size][np.searchsorted(self.at[size], at)]
+        return self._by_word[size][at]
 
     def strings(self, size: int, at: np.ndarray) -> pa.Array:
         """The phrases that begin at some words, in lower case and joined by single spaces."""
@@ -142,7 +145,9 @@ def _marked(bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _ in _blocks(batches):
             at = block.at[1][_holds(bits.value, block.keys[1])]
-            yield _tally(block.keys[0][np.union1d(at, at + 1)])
+            part = np.zeros(len(block.keys[0]), dtype=bool)
+            part[at] = part[at + 1] = True
+            yield _tally(block.keys[0][part])
 
     return run
 
