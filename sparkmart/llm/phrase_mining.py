@@ -179,7 +179,8 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _add_up(texts: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], table: np.ndarray) -> None:
     """Add the tallies of a scan to the table of counts, up to 255."""
     counts = texts.mapInArrow(tally, "part int, places binary, counts binary")
-    for row in counts.repartition("part").mapInArrow(_summed, "part int, total binary").toLocalIterator():
+    # The table's size is fixed, so the sums fit in the driver's memory whatever the input.
+    for row in counts.repartition("part").mapInArrow(_summed, "part int, total binary").collect():
         part = table[row.part << PART_BITS : row.part + 1 << PART_BITS]
         part[:] = np.minimum(part.astype(np.int32) + np.frombuffer(row.total, dtype=np.uint8), 255)
 
