@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import minutes_between, naive_to_utc, utc_month_label, utc_offset
-from sparkmart.operators.relational import surrogate_key
+from sparkmart.operators.relational import flag_referenced, surrogate_key
 from sparkmart.plans.clean import clean_posts, clean_posts_tags, clean_vote_types, clean_votes
 from sparkmart.plans.common import (
     accepted_answers,
@@ -634,6 +634,55 @@ def run_unanswered_questions_by_tag(spark: SparkSession, raw_dir: str) -> DataFr
     return unanswered_questions_by_tag(RawTables(spark, raw_dir))
 
 
+ANSWER_SCORE_BY_ACCEPTANCE_SQL = f"""
+WITH {POSTS_TAGS_CTE_SQL},
+tagged AS (SELECT DISTINCT post_id, tag_name FROM posts_tags),
+a AS (
+  SELECT ParentId, coalesce(Score, 0) AS score,
+         Id IN (SELECT AcceptedAnswerId FROM posts WHERE AcceptedAnswerId IS NOT NULL) AS accepted
+  FROM posts WHERE PostTypeId = 2
+)
+SELECT t.tag_name, count(*) FILTER (WHERE a.accepted)::BIGINT AS accepted_answers,
+       count(*) FILTER (WHERE NOT a.accepted)::BIGINT AS other_answers,
+       avg(a.score) FILTER (WHERE a.accepted) AS accepted_average_score,
+       avg(a.score) FILTER (WHERE NOT a.accepted) AS other_average_score
+FROM a JOIN posts q ON q.Id = a.ParentId AND q.PostTypeId = 1 JOIN tagged t ON t.post_id = q.Id
+GROUP BY 1
+"""
+
+
+def answer_score_by_acceptance(raw: RawTables) -> DataFrame:
+    """Per tag: how many answers to its questions were accepted or not, and the mean score of each.
+
+    An answer is accepted if any post names it as its accepted answer; a NULL score counts as 0.
+    Answers are added up per question before they meet its tags, so none is copied once per tag.
+    """
+    posts = raw["posts"]
+    scored = answers(posts).where(F.col("ParentId").isNotNull()).select(
+        "Id", F.col("ParentId").alias("post_id"), F.coalesce(F.col("Score"), F.lit(0)).alias("score")
+    )
+    flagged = flag_referenced(scored, "Id", posts, "AcceptedAnswerId", "accepted")
+    accepted = F.col("accepted")
+    per_question = flagged.groupBy("post_id").agg(
+        F.count_if(accepted).alias("accepted_answers"),
+        F.count_if(~accepted).alias("other_answers"),
+        F.sum(F.when(accepted, F.col("score"))).alias("accepted_score"),
+        F.sum(F.when(~accepted, F.col("score"))).alias("other_score"),
+    )
+    totals = _tagged_questions(raw).join(per_question, "post_id").groupBy("tag_name").agg(
+        *[F.sum(c).alias(c) for c in ("accepted_answers", "other_answers", "accepted_score", "other_score")]
+    )
+    return totals.select(
+        "tag_name", "accepted_answers", "other_answers",
+        F.try_divide("accepted_score", "accepted_answers").alias("accepted_average_score"),
+        F.try_divide("other_score", "other_answers").alias("other_average_score"),
+    )
+
+
+def run_answer_score_by_acceptance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return answer_score_by_acceptance(RawTables(spark, raw_dir))
+
+
 TAG_COOCCURRENCE_SQL = f"""
 WITH {POSTS_TAGS_CTE_SQL},
 q AS (SELECT pt.post_id, pt.tag_name FROM posts_tags pt JOIN posts p ON p.Id = pt.post_id AND p.PostTypeId = 1)

@@ -24,6 +24,7 @@ CASES = [
     ("tag_monthly_question_counts", A.run_tag_monthly_question_counts, A.TAG_MONTHLY_QUESTION_COUNTS_SQL),
     ("approx_top_tags_by_month", A.run_approx_top_tags_by_month, A.APPROX_TOP_TAGS_BY_MONTH_SQL),
     ("unanswered_questions_by_tag", A.run_unanswered_questions_by_tag, A.UNANSWERED_QUESTIONS_BY_TAG_SQL),
+    ("answer_score_by_acceptance", A.run_answer_score_by_acceptance, A.ANSWER_SCORE_BY_ACCEPTANCE_SQL),
     ("tag_cooccurrence", A.run_tag_cooccurrence, A.TAG_COOCCURRENCE_SQL),
     ("top_answerers_per_tag", A.run_top_answerers_per_tag, A.TOP_ANSWERERS_PER_TAG_SQL),
     ("first_answer_lag_by_tag", A.run_first_answer_lag_by_tag, A.FIRST_ANSWER_LAG_BY_TAG_SQL),
