@@ -2,17 +2,18 @@
 
 Unit vectors are cut in two halves, and each half is quantised on its own, so two small
 codebooks make up a grid of fine cells.  A query ranks the codes of either half by distance and
-walks the grid of code pairs by the sum of both, with a heap, until the cells it has passed hold
-enough entries.  Those entries are ranked by their exact cosine.
+passes the grid's cells in order of the sum of both, until they hold enough entries.  Those entries
+are ranked by their exact cosine.
 
 The codebooks are fitted on a bounded sample, and on it queries with known neighbours tell how
-many entries a search must pass for the wanted recall; every vector is indexed.  Cells are dealt out in
-blocks of bounded size, so a vector that fills a third of the table spreads over many tasks.
+many entries a search must pass for the wanted recall; every vector is indexed.  Neighbouring cells
+share a block of bounded size, and a vector that fills a third of the table spreads over many blocks.
+Vectors without clusters have to pass a large share of all cells.  So a query isn't copied for each
+cell: it carries the distance of the last one it passes, and blocks of queries meet blocks of entries.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +33,12 @@ MOST_CODES = 128
 TRIALS = 400
 #: A query passes so many vectors at least.
 LEAST = 2000
-#: Entries and queries that meet in one step.
-BLOCK_ENTRIES, BLOCK_QUERIES = 2000, 250
+#: Entries and queries that meet in one step, about.
+BLOCK_ENTRIES, BLOCK_QUERIES = 4000, 1000
+#: Groups that the blocks of entries are dealt into; each group gets a copy of all queries.
+GROUPS = 32
 
-INDEXED = "vec_id long, cell int, vector array<double>"
+INDEXED = "vec_id long, cell int, vector binary"
 
 
 def fit_codes(halves: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
@@ -55,21 +58,11 @@ def distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (rows**2).sum(axis=1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(axis=1)
 
 
-def cells_by_distance(first: np.ndarray, second: np.ndarray, counts: np.ndarray, enough: int) -> list[int]:
-    """Filled cells in order of summed distance until they hold ``enough`` entries."""
-    rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    agenda, passed, found = [(first[rows[0]] + second[columns[0]], 0, 0)], [], 0
-    while agenda and found < enough:
-        _, i, j = heapq.heappop(agenda)
-        cell = int(rows[i]) * len(second) + int(columns[j])
-        if counts[cell]:
-            passed.append(cell)
-            found += int(counts[cell])
-        if j + 1 < len(columns):
-            heapq.heappush(agenda, (first[rows[i]] + second[columns[j + 1]], i, j + 1))
-        if j == 0 and i + 1 < len(rows):
-            heapq.heappush(agenda, (first[rows[i + 1]] + second[columns[0]], i + 1, 0))
-    return passed
+def last_distance(first: np.ndarray, second: np.ndarray, counts: np.ndarray, enough: int) -> float:
+    """Summed distance up to which the cells hold ``enough`` entries (all cells, if there are fewer)."""
+    away = (first[:, None] + second).ravel()
+    order = np.argsort(away)
+    return float(away[order[min(np.searchsorted(np.cumsum(counts[order]), enough), len(order) - 1)]])
 
 
 def share_for_recall(units: np.ndarray, books: list[np.ndarray], k: int, recall: float) -> float:
@@ -91,21 +84,36 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _vectors(column: pa.Array) -> np.ndarray:
+    """The rows of a binary column of doubles."""
+    return np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
+
+
+def _packed(vectors: np.ndarray) -> pa.Array:
+    return pa.array([v.tobytes() for v in vectors], pa.binary())
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1, keepdims=True)
     scaled = vectors / largest
     return scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True))
 
 
-def _best(ids: np.ndarray, units: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k entries with the largest cosine, ties by id; equal vectors get equal scores."""
-    rough = units @ query
-    rough[ids == query_id] = -np.inf
-    bar = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-    near = np.flatnonzero((rough >= bar - 1e-9) & (rough > -np.inf))
-    scores = (units[near] * query).sum(axis=1)
-    order = np.lexsort((ids[near], -scores))[:k]
-    return ids[near][order], scores[order]
+def _best(ids: np.ndarray, units: np.ndarray, own: np.ndarray, queries: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, entry, cosine) of each query's k best entries, ties by id; equal vectors get equal scores.
+
+    ``rough`` has the cosines of all pairs, up to rounding, and -inf for those that don't count.
+    """
+    bar = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(len(rough), -np.inf)
+    of, near = np.nonzero((rough >= bar[:, None] - 1e-9) & (rough > -np.inf))
+    scores = np.empty(len(of))
+    for at in range(0, len(of), 50_000):  # a crowd of equal vectors makes many pairs
+        part = slice(at, at + 50_000)
+        scores[part] = (units[near[part]] * queries[of[part]]).sum(axis=1)
+    order = np.lexsort((ids[near], -scores, of))
+    of, near, scores = of[order], near[order], scores[order]
+    top = np.arange(len(of)) - np.searchsorted(of, of) < k
+    return own[of[top]], ids[near[top]], scores[top]
 
 
 def nearest(vectors: DataFrame, queries: str, k: int = 5, recall: float = 0.96) -> DataFrame:
@@ -130,7 +138,9 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, recall: float = 0.96)
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     clean = clean.where(F.size("vector") == common["length"])
     rows, cut = common["rows"], (common["length"] + 1) // 2
-    sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    # Ids with small hashes, about twice as many as wanted, so that a task doesn't sort all vectors.
+    few = clean.where(F.xxhash64("vec_id") < int(-(2**63) + 2**64 * 2 * SAMPLE / rows)) if rows > 4 * SAMPLE else clean
+    sample = few.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     units = _unit(_matrix(sample))
     codes = int(min(MOST_CODES, max(2, 2 * rows**0.25)))
     books = [fit_codes(half, codes) for half in (units[:, :cut], units[:, cut:])]
@@ -143,44 +153,59 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, recall: float = 0.96)
                 units = _unit(_matrix(batch.column(1)))
                 first, second = (distances(h, b).argmin(axis=1) for h, b in zip((units[:, :cut], units[:, cut:]), books))
                 cells = pa.array((first * len(books[1]) + second).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0), cells, batch.column(1)], names=["vec_id", "cell", "vector"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), cells, _packed(_matrix(batch.column(1)))], names=["vec_id", "cell", "vector"])
 
     indexed = clean.mapInArrow(index, INDEXED).checkpoint()
     counts = np.zeros(len(books[0]) * len(books[1]), dtype=np.int64)
     for row in indexed.groupBy("cell").count().collect():  # a row per cell: the square of the codes at most
         counts[row["cell"]] = row["count"]
 
+    first_block = (np.cumsum(counts) - counts) // BLOCK_ENTRIES
+    blocks = np.maximum(1, -(-counts // BLOCK_ENTRIES))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, spread = batch.column(1).to_numpy(), batch.column(3).to_numpy()
+            block = pa.array(first_block[cells] + spread % blocks[cells])
+            yield pa.RecordBatch.from_arrays([block, *batch.columns[:3]], names=["block", "vec_id", "cell", "vector"])
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                units = _unit(_matrix(batch.column(2)))
+                units = _unit(_vectors(batch.column(1)))
                 away = [distances(h, b) for h, b in zip((units[:, :cut], units[:, cut:]), books)]
-                passed = [cells_by_distance(a, b, counts, enough) for a, b in zip(*away)]
-                at = pa.array(np.repeat(np.arange(len(passed)), [len(p) for p in passed]))
-                cells = pa.array(np.concatenate(passed).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), cells, batch.column(2).take(at)], names=["vec_id", "cell", "vector"])
-
-    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-        """Rows of a cell gathered in blocks of about ``size``."""
-        many = rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("blocks"))
-        block = F.pmod(F.xxhash64("vec_id", F.lit(name)), "blocks").alias("block")
-        dealt = rows.join(F.broadcast(many), "cell").select("cell", block, F.struct("vec_id", "vector").alias("row"))  # a row per cell
-        return dealt.groupBy("cell", "block").agg(F.collect_list("row").alias(name)).drop("block")
+                last = pa.array([last_distance(a, b, counts, enough) for a, b in zip(*away)])
+                yield pa.RecordBatch.from_arrays([batch.column(0), last, batch.column(1)], names=["vec_id", "last", "vector"])
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 entries, asked = (batch.column(c)[row].values for c in (0, 1))
-                ids, units = entries.field("vec_id").to_numpy(), _unit(_matrix(entries.field("vector")))
-                own = asked.field("vec_id").to_numpy()
-                best = [_best(ids, units, q, v, k) for q, v in zip(own, _unit(_matrix(asked.field("vector"))))]
-                found, scores = (np.concatenate(x) for x in zip(*best))
-                of = np.repeat(own, [len(b[0]) for b in best])
-                yield pa.RecordBatch.from_arrays([pa.array(of), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"])
-
-    asked = indexed.where(queries).groupBy("vec_id").agg(F.min(F.struct("vector", "cell")).alias("row")).select("vec_id", "row.cell", "row.vector")
-    probes = asked.mapInArrow(probe, INDEXED)
-    met = blocks(indexed, BLOCK_ENTRIES, "entries").join(blocks(probes, BLOCK_QUERIES, "asked"), "cell").select("entries", "asked")
+                cells = entries.field("cell").to_numpy()
+                order = np.argsort(cells, kind="stable")
+                cells, ids = cells[order], entries.field("vec_id").to_numpy()[order]
+                units, queries = _unit(_vectors(entries.field("vector")))[order], _unit(_vectors(asked.field("vector")))
+                own, last = asked.field("vec_id").to_numpy(), asked.field("last").to_numpy()
+                first, second = (distances(h, b) for h, b in zip((queries[:, :cut], queries[:, cut:]), books))
+                rough = np.full((len(own), len(ids)), -np.inf)
+                starts = np.flatnonzero(np.diff(cells, prepend=-1))
+                for start, end in zip(starts, [*starts[1:], len(cells)]):
+                    i, j = divmod(int(cells[start]), len(books[1]))
+                    passing = np.flatnonzero(first[:, i] + second[:, j] <= last + 1e-9)
+                    rough[passing, start:end] = queries[passing] @ units[start:end].T
+                rough[own[:, None] == ids] = -np.inf
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best(ids, units, own, queries, rough, k)], names=["query_id", "vec_id", "score"])
+
+    dealt = indexed.withColumn("spread", F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(1 << 30))).mapInArrow(deal, f"block long, {INDEXED}")
+    entries = dealt.groupBy("block").agg(F.collect_list(F.struct("vec_id", "cell", "vector")).alias("entries"))
+    once = indexed.where(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = once.mapInArrow(probe, "vec_id long, last double, vector binary")
+    parts = F.pmod(F.xxhash64("vec_id"), F.lit(indexed.where(queries).count() // BLOCK_QUERIES + 1))
+    asked = asked.groupBy(parts.alias("part")).agg(F.collect_list(F.struct("vec_id", "last", "vector")).alias("asked"))
+    groups = min(GROUPS, rows // BLOCK_ENTRIES + 1)
+    everywhere = asked.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "asked")
+    # Spark would judge the copied queries by their size before copying, and broadcast them from the driver.
+    met = entries.withColumn("group", (F.col("block") % groups).cast("int")).join(everywhere.hint("merge"), "group").select("entries", "asked")
     ranked = met.mapInArrow(rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

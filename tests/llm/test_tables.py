@@ -54,6 +54,13 @@ def test_nearest_vectors(spark):
     assert nearest(few, "vec_id = 0").count() == 2 and nearest(few.limit(0), "true").count() == 0
 
 
+def test_queries_are_not_broadcast_by_the_driver(spark):
+    rows = spark.range(500).selectExpr("id AS vec_id", "transform(sequence(1, 8), i -> rand(i) - 0.5) AS embedding")
+    found = nearest(rows, "vec_id % 50 = 0")
+    assert found.count() == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_language_of_pages(spark):
     words = {"en": "the wind and the sea were with that thing", "de": "der wind und die see waren nicht mit dem schiff"}
     docs = spark.createDataFrame([(w, lang) for lang, w in words.items() for _ in range(6)] + [(None, None)], "text string, lang string")
