@@ -130,7 +130,9 @@ class MergedTable:
         current = self.read(touched)
         merged = _null_safe_anti(current, replaced_keys, keys).unionByName(new_rows.select(*self.schema.names))
         run_id = new_run_id()
-        self.store.write(self.table, merged.withColumn(self.PART, part_of_key.cast("string")), run_id, partition_by=[self.PART])
+        # Each partition's rows meet in few tasks first; else every task writes a file for every partition.
+        gathered = merged.withColumn(self.PART, part_of_key.cast("string")).hint("rebalance", self.PART)
+        self.store.write(self.table, gathered, run_id, partition_by=[self.PART])
         self.store.commit(run_id, [self.table], {"query": query, "batch_id": batch_id, "parts": touched})
 
 
@@ -142,11 +144,14 @@ def key_bucket(column: str, buckets: int = 64):
 def _merge_updates(
     df: DataFrame, target: MergedTable, keys: Sequence[str], checkpoint: str, name: str, transform=None
 ) -> StreamingQuery:
-    """Run an update-mode aggregation, upserting each micro-batch's changed groups."""
+    """Run an update-mode aggregation, upserting each micro-batch's changed groups.
+
+    An upsert reads its batch several times, so the batch is kept: the state is updated once.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        target.upsert(rows, batch.select(*keys), keys, name, batch_id)
+        batch = batch.localCheckpoint()
+        target.upsert(transform(batch) if transform else batch, batch.select(*keys), keys, name, batch_id)
 
     return (
         df.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint)
@@ -254,17 +259,15 @@ def current_post_tags_stream(
         posthistory.sparkSession, root, "posts_tags", CLEAN_SPECS["posts_tags"].schema, key_bucket("post_id")
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.col("PostId").alias("post_id"), naive_to_utc("CreationDate").alias("tagged_time"),
+    def tagged(batch: DataFrame) -> DataFrame:
+        items = batch.select(
+            "post_id", naive_to_utc("CreationDate").alias("tagged_time"),
             F.explode(F.array_distinct(parse_tag_list("Text"))).alias("tag_name"),
-        ).join(names, "tag_name").select("post_id", "tag_id", "tagged_time")
-        target.upsert(rows, batch.select(F.col("PostId").alias("post_id")), ["post_id"], "current_post_tags", batch_id)
+        )
+        return items.join(names, "tag_name").select("post_id", "tag_id", "tagged_time")
 
-    return (
-        latest.writeStream.queryName("current_post_tags").outputMode("update")
-        .option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
-    )
+    latest = latest.withColumnRenamed("PostId", "post_id")
+    return _merge_updates(latest, target, ["post_id"], checkpoint, "current_post_tags", tagged)
 
 
 MERGED_SCHEMAS = {

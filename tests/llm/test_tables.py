@@ -55,7 +55,7 @@ def test_nearest_vectors(spark):
 
 
 def test_queries_are_not_broadcast_by_the_driver(spark):
-    rows = spark.range(500).selectExpr("id AS vec_id", "transform(sequence(1, 8), i -> rand(i) - 0.5) AS embedding")
+    rows = spark.range(500).selectExpr("id AS vec_id", "transform(sequence(1, 8), i -> sin(id * i + i)) AS embedding")
     found = nearest(rows, "vec_id % 50 = 0")
     assert found.count() == 50
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -99,3 +99,22 @@ def test_clean_comments_stream_equals_batch(spark, sf_small, tmp_path):
                lambda s: jobs.clean_comments_stream(jobs.read_raw_stream(spark, s["comments"], "comments"), raw["posts"], target, ckpt),
                str(tmp_path))
     assert _rows(spark.read.parquet(target)) == _rows(clean.clean_comments(raw["comments"], raw["posts"]))
+
+
+def test_an_upsert_reads_its_batch_once_and_writes_few_files(spark, tmp_path):
+    posts = spark.range(1, 2001).selectExpr(
+        "id AS Id", "2 AS PostTypeId", "id % 500 AS ParentId", "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS CreaionDate")
+    posts.write.parquet(str(tmp_path / "in"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    stream = jobs.read_stream(spark, str(tmp_path / "in"), posts.schema, files_per_batch=1000).mapInArrow(counted, posts.schema)
+    root = str(tmp_path / "out")
+    jobs.question_first_answer_stream(stream, root, str(tmp_path / "ckpt")).awaitTermination()
+    assert jobs.read_merged(spark, root, "question_first_answer").where("answers = 4").count() == 500
+    assert reads.value == 2000
+    assert len(list((tmp_path / "out").glob("question_first_answer/*/*/*.parquet"))) <= 64
