@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.operators.relational import settled_keys
 from sparkmart.spec import AS_OF, TableSpec
 
 RULES = ("primary_key", "not_null", "domain", "foreign_key")
@@ -117,7 +118,10 @@ def flag_violations(
     published parent's keys, which are unique because duplicates were held back there.
     """
     pk = list(spec.primary_key)
-    out = df
+    null_cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.not_null], F.lit(False))
+    dom_cond = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in spec.lengths.items()], F.lit(False))
+    # Worked out before the joins, so that a reader of keys and rules alone moves no text.
+    out = df.withColumns({"__null": null_cond, "__long": dom_cond})
     if pk:
         dup = (
             df.groupBy(*pk).agg(F.count("*").alias("__n")).where(F.col("__n") > 1)
@@ -127,8 +131,6 @@ def flag_violations(
         out = out.join(dup, cond, "left").drop(*[f"__dk_{c}" for c in pk])
     else:
         out = out.withColumn("__dup", F.lit(None).cast("boolean"))
-    null_cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.not_null], F.lit(False))
-    dom_cond = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in spec.lengths.items()], F.lit(False))
     fk_conds = []
     for i, fk in enumerate(spec.foreign_keys):
         parent = published_parents.get(fk.parent)
@@ -140,13 +142,30 @@ def flag_violations(
     fk_cond = reduce(lambda a, b: a | b, fk_conds, F.lit(False))
     rule = (
         F.when(F.coalesce(F.col("__dup"), F.lit(False)), "primary_key")
-        .when(null_cond, "not_null")
-        .when(dom_cond, "domain")
+        .when(F.col("__null"), "not_null")
+        .when(F.col("__long"), "domain")
         .when(fk_cond, "foreign_key")
     )
     return out.withColumn("__rule", rule).select(*df.columns, "__rule")
 
 
+def flag_violations_in_place(
+    df: DataFrame, spec: TableSpec, published_parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """``flag_violations`` for rows with long texts: only keys are shuffled.
+
+    Rows with equal primary keys break the same first rule, so the keys of all rows that
+    break one are listed first, and the rows are joined with that list where they are.
+    """
+    pk = list(spec.primary_key)
+    if not pk:
+        return flag_violations(df, spec, published_parents)
+    flagged = flag_violations(df, spec, published_parents).where(F.col("__rule").isNotNull())
+    broken = settled_keys(flagged.select(*[F.col(c).alias(f"__k_{c}") for c in pk], "__rule").distinct())
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in pk])
+    return df.join(broken, same, "left").select(*df.columns, "__rule")
+
+
 def apply_defaults(df: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Add declared defaults for columns absent from ``df``; present columns are never filled.
 

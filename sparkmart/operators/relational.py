@@ -88,6 +88,28 @@ def keep_with_parent(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> D
     return child.join(parent.select(F.col(pk).alias(fk)), on=fk, how="left_semi").select(*child.columns)
 
 
+#: Keys that a broadcast may hold; a longer list is joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def settled_keys(keys: DataFrame) -> DataFrame:
+    """A list of keys, worked out once and kept, with a broadcast hint if it is short.
+
+    Spark shuffles both sides of a join before it learns how small one of them is.  Rows
+    that are joined with a settled list stay where they are.
+    """
+    ensure_checkpoint_dir(keys.sparkSession)
+    kept = keys.checkpoint()
+    return F.broadcast(kept) if kept.count() <= BROADCAST_KEYS else kept
+
+
+def keep_with_parent_in_place(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """``keep_with_parent`` for rows with long texts: only keys are shuffled, to list those without a parent."""
+    known = child.where(F.col(fk).isNotNull())
+    lost = known.select(fk).distinct().join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
+    return known.join(settled_keys(lost), fk, "left_anti").select(*child.columns)
+
+
 def keep_known_codes(df: DataFrame, column: str, codes: DataFrame, code_col: str) -> DataFrame:
     """Keep rows whose code is in a small code table (broadcast: code tables are literal)."""
     small = F.broadcast(codes.select(F.col(code_col).alias(column)))
@@ -130,6 +152,15 @@ def dedup_by_id(df: DataFrame, id_col: str = "Id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def dedup_by_id_in_place(df: DataFrame, id_col: str = "Id") -> DataFrame:
+    """``dedup_by_id`` for rows with long texts: only repeated rows are shuffled."""
+    repeated = settled_keys(
+        df.groupBy(F.col(id_col).alias("__id")).agg(F.count("*").alias("__n")).where(F.col("__n") > 1).select("__id")
+    )
+    same = F.col(id_col).eqNullSafe(F.col("__id"))
+    return df.join(repeated, same, "left_anti").unionByName(dedup_by_id(df.join(repeated, same, "left_semi"), id_col))
+
+
 def surrogate_key(df: DataFrame, order: Sequence[str | Column], out: str, start: int = 1) -> DataFrame:
     """Add dense keys ``start, start+1, ...`` following the sort order ``order``.
 

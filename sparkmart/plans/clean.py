@@ -17,6 +17,7 @@ from sparkmart.functions import blank_to_null, date_to_utc, naive_to_utc, parse_
 from sparkmart.operators.relational import (
     conform_schema,
     dedup_by_id,
+    dedup_by_id_in_place,
     distinct_values,
     fill_measures,
     filter_codes,
@@ -24,6 +25,7 @@ from sparkmart.operators.relational import (
     keep_known_codes,
     keep_valid_edges,
     keep_with_parent,
+    keep_with_parent_in_place,
     latest_per_key,
     lookup_key,
     rename_columns,
@@ -188,9 +190,9 @@ def clean_posts_answers(posts: DataFrame) -> DataFrame:
     return _conform(out, "posts_answers")
 
 
-def clean_comments(comments: DataFrame, posts: DataFrame) -> DataFrame:
+def clean_comments(comments: DataFrame, posts: DataFrame, keep=keep_with_parent) -> DataFrame:
     """Comments on retained posts, with zero-filled score; display names unchanged."""
-    kept = keep_with_parent(comments, "PostId", retained_post_ids(posts), "post_id")
+    kept = keep(comments, "PostId", retained_post_ids(posts), "post_id")
     out = rename_columns(
         kept,
         {"Id": "comment_id", "PostId": "post_id", "UserId": "user_id",
@@ -291,12 +293,14 @@ def clean_post_history_types(
     return code_table(spark, "post_history_types", rows)
 
 
-def clean_post_histories(posthistory: DataFrame, history_types: DataFrame, posts: DataFrame) -> DataFrame:
+def clean_post_histories(
+    posthistory: DataFrame, history_types: DataFrame, posts: DataFrame, keep=keep_with_parent, dedup=dedup_by_id
+) -> DataFrame:
     """History events of known types on retained posts; copies count once."""
     known = keep_known_codes(posthistory, "PostHistoryTypeId", history_types, "post_history_type_id")
-    kept = keep_with_parent(known, "PostId", retained_post_ids(posts), "post_id")
+    kept = keep(known, "PostId", retained_post_ids(posts), "post_id")
     out = rename_columns(
-        dedup_by_id(kept),
+        dedup(kept),
         {"Id": "post_history_id", "PostHistoryTypeId": "post_history_type_id",
          "RevisionGUID": "revision_guid", "UserId": "user_id", "PostId": "post_id",
          "Text": "text", "Comment": "comment"},
@@ -316,11 +320,15 @@ class CleanLayer(Mapping):
     """The 15 clean tables as lazy DataFrames, each built on first use.
 
     A query that needs two tables builds two (plus the parents they depend on), not
-    fifteen.  Iteration follows the parents-first order.
+    fifteen.  Iteration follows the parents-first order.  With ``whole_rows``, tables with
+    long texts are built for readers of all their columns: their keys are compared first,
+    and the texts aren't shuffled.
     """
 
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables, whole_rows: bool = False):
         self.raw = raw
+        self.keep = keep_with_parent_in_place if whole_rows else keep_with_parent
+        self.dedup = dedup_by_id_in_place if whole_rows else dedup_by_id
         self._tables: dict[str, DataFrame] = {}
 
     def _build(self, name: str) -> DataFrame:
@@ -338,7 +346,7 @@ class CleanLayer(Mapping):
         if name == "posts_answers":
             return clean_posts_answers(raw["posts"])
         if name == "comments":
-            return clean_comments(raw["comments"], raw["posts"])
+            return clean_comments(raw["comments"], raw["posts"], self.keep)
         if name == "tags":
             return clean_tags(raw["tags"], raw["posts"])
         if name == "posts_tags":
@@ -354,7 +362,7 @@ class CleanLayer(Mapping):
         if name == "post_history_types":
             return clean_post_history_types(spark)
         if name == "post_histories":
-            return clean_post_histories(raw["posthistory"], self["post_history_types"], raw["posts"])
+            return clean_post_histories(raw["posthistory"], self["post_history_types"], raw["posts"], self.keep, self.dedup)
         raise KeyError(name)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -371,9 +379,9 @@ class CleanLayer(Mapping):
         return len(CLEAN_ORDER)
 
 
-def build_clean_layer(raw: RawTables) -> CleanLayer:
+def build_clean_layer(raw: RawTables, whole_rows: bool = False) -> CleanLayer:
     """All 15 clean tables, parents before children, built lazily on access."""
-    return CleanLayer(raw)
+    return CleanLayer(raw, whole_rows)
 
 
 # ---------------------------------------------------------------------------- jobs

@@ -55,6 +55,11 @@ def dependency_levels(specs: Mapping[str, TableSpec], order: Sequence[str]) -> l
     return [[n for n in order if level[n] == k] for k in range(max(level.values()) + 1)]
 
 
+def _flagged(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    flag = integrity.flag_violations_in_place if spec.has_long_texts else integrity.flag_violations
+    return flag(df, spec, parents)
+
+
 def check_layer(
     built: Mapping[str, DataFrame],
     store: VersionedStore,
@@ -78,7 +83,7 @@ def check_layer(
     def one(name: str) -> tuple[str, DataFrame]:
         spec = CLEAN_SPECS[name]
         parents = {fk.parent: published[fk.parent] for fk in spec.foreign_keys if fk.parent in published}
-        flagged = integrity.flag_violations(built[name], spec, parents)
+        flagged = _flagged(built[name], spec, parents)
         flagged = flagged.withColumn(STATUS, F.coalesce(F.col("__rule"), F.lit(PUBLISHED))).drop("__rule")
         seen = Observation(f"rows_{name}")
         flagged = flagged.observe(
@@ -123,7 +128,7 @@ def load_clean_layer(
     staging = VersionedStore(spark, new_work_path(spark, "clean-staging"))
     stage_id = new_run_id()
     counts: dict[str, tuple[int, int]] = {}
-    check_layer(build_clean_layer(raw), staging, stage_id, counts=counts)
+    check_layer(build_clean_layer(raw, whole_rows=True), staging, stage_id, counts=counts)
 
     store = VersionedStore(spark, target)
     run_id = new_run_id()
@@ -243,7 +248,7 @@ def published_clean_layer(raw: RawTables, materialize_to: str | None = None) ->
     every table feeds several consumers); without it the result stays a lazy plan,
     which suits a single downstream query.
     """
-    built = build_clean_layer(raw)
+    built = build_clean_layer(raw, whole_rows=materialize_to is not None)
     if materialize_to:
         spark = raw.spark
         return check_layer(built, VersionedStore(spark, materialize_to), new_run_id())
@@ -283,7 +288,7 @@ class PublishedLayer(Mapping):
         if name not in self._tables:
             spec = CLEAN_SPECS[name]
             parents = {fk.parent: self.keys(fk.parent) for fk in spec.foreign_keys}
-            flagged = integrity.flag_violations(self.built[name], spec, parents)
+            flagged = _flagged(self.built[name], spec, parents)
             self._tables[name] = flagged.where(F.col("__rule").isNull()).drop("__rule")
         return self._tables[name]
 

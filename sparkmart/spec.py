@@ -60,6 +60,11 @@ class TableSpec:
                 seen.append(c)
         return seen
 
+    @property
+    def has_long_texts(self) -> bool:
+        """Whether a column may hold text of any length."""
+        return any(isinstance(f.dataType, StringType) and f.name not in self.lengths for f in self.schema.fields)
+
     def ddl_schema(self) -> StructType:
         """The schema with key and required columns marked non-nullable."""
         req = set(self.not_null)

@@ -55,6 +55,14 @@ def spark() -> SparkSession:
     yield session
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Joins are planned as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -5,10 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart.operators import integrity
+from sparkmart.operators import integrity, relational
 from sparkmart.operators.relational import (
+    dedup_by_id,
+    dedup_by_id_in_place,
     flag_referenced,
     keep_valid_edges,
+    keep_with_parent,
+    keep_with_parent_in_place,
     latest_per_key,
     rename_columns,
     surrogate_key,
@@ -116,6 +120,19 @@ def test_flag_violations_reports_first_rule(spark):
     assert rules == {1: {"primary_key"}, 2: {"not_null"}, 3: {"domain"}, 4: {"foreign_key"}, 5: {None}, None: {"not_null"}}
 
 
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_rows_checked_in_place_are_those_of_a_shuffle(spark, monkeypatch, most):
+    monkeypatch.setattr(relational, "BROADCAST_KEYS", most)
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    child, parent = _child(spark), spark.createDataFrame([(10,), (10,), (None,)], "pid long")
+    assert rows(keep_with_parent_in_place(child, "parent_id", parent, "pid")) == rows(keep_with_parent(child, "parent_id", parent, "pid"))
+    twice = child.union(child)
+    assert rows(dedup_by_id_in_place(twice, "id")) == rows(dedup_by_id(twice, "id"))
+    parent = parent.where("pid is not null").distinct()
+    for df in (child, twice):
+        assert rows(integrity.flag_violations_in_place(df, SPEC, {"parent": parent})) == rows(integrity.flag_violations(df, SPEC, {"parent": parent}))
+
+
 def test_apply_defaults_fills_only_absent_columns(spark):
     import datetime as dt
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sparkmart.plans import analytics, clean, graphs, loads, warehouse
+from sparkmart.sources.raw import RawTables
 
 JOBS = {
     **{n: getattr(clean, n) for n in dir(clean) if n.startswith("run_clean_")},
@@ -45,6 +46,12 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<Id:bigint,CreationDate:timestamp_ntz,UserId:bigint>" in plan
 
 
+def test_texts_are_not_shuffled_to_check_keys(spark, sf_small, large_tables):
+    raw = RawTables(spark, sf_small)
+    assert "hashpartitioning" not in _plan(loads.published_clean_layer(raw)["posts"])
+    assert "hashpartitioning" not in _plan(clean.build_clean_layer(raw, whole_rows=True)["comments"])
+
+
 def test_graph_jobs_checkpoint_instead_of_growing(spark, sf_small):
     # The iterative jobs return a result whose plan starts from checkpointed data.
     plan = _plan(graphs.run_duplicate_question_clusters(spark, sf_small))
