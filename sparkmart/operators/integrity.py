@@ -202,7 +202,7 @@ def propagate_deletes(
             c = tables[child]
             blockers.append(c.where(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias(pk)))
     blocked = request.join(_union(blockers, request.limit(0)).distinct(), pk, "left_semi") if blockers else request.limit(0)
-    doomed = request.join(blocked, pk, "left_anti")
+    doomed = settled_keys(request.join(blocked, pk, "left_anti"))
 
     changed: dict[str, DataFrame] = {table: tables[table].join(doomed, pk, "left_anti")}
     effects: dict[str, dict[str, DataFrame]] = {table: {"deleted": tables[table].join(doomed, pk, "left_semi")}}
@@ -250,6 +250,7 @@ def propagate_key_updates(
         m = m.join(blocked_keys, "old", "left").withColumn("blocked", F.coalesce(F.col("__b"), F.lit(False))).drop("__b")
     else:
         m = m.withColumn("blocked", F.lit(False))
+    m = settled_keys(m)
     effective = m.where(~F.col("blocked")).select("old", "new")
 
     def remap(df: DataFrame, column: str, touch: str | None = None) -> DataFrame:

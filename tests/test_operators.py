@@ -175,6 +175,15 @@ def test_delete_cascades_nulls_and_blocks(spark):
     assert effects["votes"]["deleted"].count() == 1 and effects["comments"]["nulled"].count() == 1
 
 
+def test_deletes_and_key_updates_shuffle_no_referencing_rows(spark, large_tables):
+    users = spark.createDataFrame([(1,)], "user_id long")
+    changed, _, _ = integrity.propagate_deletes(_tables(spark), SPECS, "users", users)
+    mapping = spark.createDataFrame([(1, 1001)], "old long, new long")
+    rekeyed, _ = integrity.propagate_key_updates(_tables(spark), SPECS, "users", mapping)
+    for df in (changed["comments"], rekeyed["comments"]):
+        assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_key_update_cascades_unless_blocked(spark):
     tables = _tables(spark)
     mapping = spark.createDataFrame([(1, 1001), (2, 1002)], "old long, new long")
