@@ -75,7 +75,8 @@ class VersionedStore:
         A restarted run uses a new run id, so it never writes into a stopped run's folder.
         """
         path = self.path(table, run_id)
-        writer = df.write.mode("errorifexists")
+        # Texts take about half the space that the default codec leaves them.
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
