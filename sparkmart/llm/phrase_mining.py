@@ -13,6 +13,7 @@ a last one counts these words and all phrases that seem frequent, which makes th
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -165,7 +166,7 @@ def _tally(keys: np.ndarray) -> pa.RecordBatch:
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each part of the table, up to 255."""
+    """Add up the counts of each part of the table, up to 255, and compress them."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
@@ -173,7 +174,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.frombuffer(places, dtype=np.uint16)
             total[places] = np.minimum(total[places].astype(np.int32) + np.frombuffer(counts, dtype=np.uint8), 255)
     for part, total in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["part", "total"])
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([zlib.compress(total, 1)], pa.binary())], names=["part", "total"])
 
 
 def _add_up(texts: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], table: np.ndarray) -> None:
@@ -182,7 +183,12 @@ def _add_up(texts: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Iterat
     # The table's size is fixed, so the sums fit in the driver's memory whatever the input.
     for row in counts.repartition("part").mapInArrow(_summed, "part int, total binary").collect():
         part = table[row.part << PART_BITS : row.part + 1 << PART_BITS]
-        part[:] = np.minimum(part.astype(np.int32) + np.frombuffer(row.total, dtype=np.uint8), 255)
+        part[:] = np.minimum(part.astype(np.int32) + np.frombuffer(zlib.decompress(row.total), dtype=np.uint8), 255)
+
+
+def _reached(table: np.ndarray, least: int) -> np.ndarray:
+    """Packed bits of the places with ``least`` counts or more."""
+    return np.concatenate([np.packbits(part >= least, bitorder="little") for part in table.reshape(-1, 1 << PART_BITS)])
 
 
 def _frequent_places(spark: SparkSession, path: str, least: int) -> np.ndarray:
@@ -193,7 +199,7 @@ def _frequent_places(spark: SparkSession, path: str, least: int) -> np.ndarray:
     # Words are complete after one cycle, so pairs are active by then and complete after two, and so on.
     while idle < SHARDS and len(history) < LONGEST * SHARDS:
         step = len(history)
-        bits = np.packbits(table >= least, bitorder="little")
+        bits = _reached(table, least)
         before = history[step - SHARDS] if step >= SHARDS else None
         if before is not None and np.array_equal(before.value, bits):
             # Nothing has become active since this shard was scanned.
@@ -203,7 +209,18 @@ def _frequent_places(spark: SparkSession, path: str, least: int) -> np.ndarray:
         idle = 0
         history.append(spark.sparkContext.broadcast(bits))
         _add_up(spark.read.parquet(f"{path}/shard={step % SHARDS}"), _scan(history[-1], before), table)
-    return np.packbits(table >= least, bitorder="little")
+        if before is not None and not any(later is before for later in history[step - SHARDS + 1 :]):
+            before.destroy()
+    for bits in {id(b): b for b in history[-SHARDS:]}.values():
+        bits.destroy()
+    return _reached(table, least)
+
+
+def _part_places(texts: DataFrame, bits) -> np.ndarray:
+    """Packed bits of the places of the words that phrases which seem frequent consist of."""
+    marks = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
+    _add_up(texts, _marked(bits), marks)
+    return _reached(marks, 1)
 
 
 def _counted(bits, words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -249,9 +266,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         texts.limit(0).write.mode("append").parquet(f"{path}/shard={shard}")
     bits = spark.sparkContext.broadcast(_frequent_places(spark, path, least))
     texts = spark.read.parquet(path).select("lang", "text")
-    marks = np.zeros(1 << PLACE_BITS, dtype=np.uint8)
-    _add_up(texts, _marked(bits), marks)
-    words = spark.sparkContext.broadcast(np.packbits(marks > 0, bitorder="little"))
+    words = spark.sparkContext.broadcast(_part_places(texts, bits))
     # Small tasks would each send most phrases again.
     tasks = max(spark.sparkContext.defaultParallelism, (size.get["bytes"] or 0) // TASK_BYTES)
     counts = texts.coalesce(tasks).mapInArrow(_counted(bits, words), "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sparkmart.llm import periodic_runs as runs_job
@@ -140,3 +142,10 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     assert {tuple(r) for r in phrase_mining.top_phrases(docs, top=20).collect()} == expected
     assert phrase_mining.top_phrases(docs.limit(0)).count() == 0
+
+
+def test_a_sparse_part_of_the_table_of_counts_is_sent_small():
+    tally = phrase_mining._tally(np.array([1, 1, 2], dtype=np.uint64))
+    (sums,) = phrase_mining._summed(iter([tally, tally]))
+    (total,) = sums.column("total").to_pylist()
+    assert len(total) < 1000 and max(zlib.decompress(total)) == 6
