@@ -27,6 +27,7 @@ from sparkmart.functions import date_to_utc, naive_to_utc, parse_tag_list, utc_m
 from sparkmart.plans.analytics import POST_ACTIVITY_TYPES, VOTE_ACTIVITY_TYPES, code_names
 from sparkmart.plans.clean import clean_comments, current_tag_revisions
 from sparkmart.plans.specs import CLEAN_SPECS
+from sparkmart.session import ensure_checkpoint_dir
 from sparkmart.sources.raw import RAW_SCHEMAS, canonical_name
 from sparkmart.sources.store import VersionedStore, new_run_id
 from sparkmart.spec import schema_of
@@ -146,11 +147,13 @@ def _merge_updates(
 ) -> StreamingQuery:
     """Run an update-mode aggregation, upserting each micro-batch's changed groups.
 
-    An upsert reads its batch several times, so the batch is kept: the state is updated once.
+    An upsert reads its batch several times, so the batch is kept, where no lost executor can take
+    it along: the state is updated once.
     """
+    ensure_checkpoint_dir(df.sparkSession)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.localCheckpoint()
+        batch = batch.checkpoint()
         target.upsert(transform(batch) if transform else batch, batch.select(*keys), keys, name, batch_id)
 
     return (
