@@ -4,7 +4,8 @@ The encoder starts from single characters and keeps an agenda of adjacent symbol
 form a piece, ordered by piece score, then by position.  The best pair is merged until no
 pair is left.  A pair can only merge where some piece holds both neighbouring characters, so
 a text falls apart at white space and line ends into short parts that merge on their own;
-each Python worker remembers the ids of parts it has seen.
+each Python worker remembers the ids of parts it has seen, until it has had nothing to encode for
+a while.  Workers live on between jobs, and other jobs need the memory.
 
 The parts that an Arrow batch brings for the first time are checked against the sentencepiece
 library in one call.  Should the two ever differ, the library's ids are taken.
@@ -15,7 +16,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -29,10 +32,12 @@ from sparkmart.llm.tables import read_table, schema_with
 
 #: Parts remembered per Python worker before the memo starts afresh; it only saves time.
 MEMO_PARTS = 700_000
+#: Seconds without a text after which a worker forgets these parts.
+MEMO_SECONDS = 2.0
 #: Parts of up to so many characters keep their agenda as a plain list, longer ones as a heap.
 SHORT_PART = 48
 #: Characters encoded at a time, so that a batch of long texts stays small in memory.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 
 SPACE = "▁"
 _NEVER = float("inf")
@@ -85,6 +90,25 @@ class AgendaEncoder:
         self._line_end = self._pack("\n")
         self._first = _Parts(self._pack, "")
         self._later = _Parts(self._pack, SPACE)
+        self._rest = threading.Timer(0, self.forget)
+
+    def forget(self) -> None:
+        """Give up the memory of all parts seen so far."""
+        self._first.clear()
+        self._later.clear()
+
+    @contextmanager
+    def remembering(self) -> Iterator[None]:
+        """Keep the parts seen inside, and for ``MEMO_SECONDS`` after, in case another task follows."""
+        self._rest.cancel()
+        if self._rest.is_alive():
+            self._rest.join()
+        try:
+            yield
+        finally:
+            self._rest = threading.Timer(MEMO_SECONDS, self.forget)
+            self._rest.daemon = True
+            self._rest.start()
 
     def encode_one(self, part: str) -> list[int]:
         """Ids of one part whose spaces are already written as the space symbol."""
@@ -178,9 +202,10 @@ def _codec(path: str) -> tuple[sentencepiece.SentencePieceProcessor, AgendaEncod
     return model, AgendaEncoder(model)
 
 
-def _blocks(texts: list[str]) -> Iterator[list[str]]:
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column in lists of about ``BLOCK_CHARS``; a null text is empty."""
     block, chars = [], 0
-    for text in texts:
+    for text in (t or "" for at in range(0, len(texts), 100) for t in texts.slice(at, 100).to_pylist()):
         if block and chars + len(text) > BLOCK_CHARS:
             yield block
             block, chars = [], 0
@@ -206,17 +231,18 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, agenda = _codec(shipped_path(model_file))
-        for batch in batches:
-            start = 0
-            for block in _blocks([t or "" for t in batch.column(at).to_pylist()]):
-                ids = agenda.encode_checked(block)
-                decoded = model.decode([np.frombuffer(i, dtype="<u4").tolist() for i in ids], num_threads=1)
-                rows = batch.slice(start, len(block))
-                start += len(block)
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                    names=[*names, *added],
-                )
+        with agenda.remembering():
+            for batch in batches:
+                start = 0
+                for block in _blocks(batch.column(at)):
+                    ids = agenda.encode_checked(block)
+                    decoded = model.decode([np.frombuffer(i, dtype="<u4").tolist() for i in ids], num_threads=1)
+                    rows = batch.slice(start, len(block))
+                    start += len(block)
+                    yield pa.RecordBatch.from_arrays(
+                        [*rows.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                        names=[*names, *added],
+                    )
 
     return kept.mapInArrow(run, schema_with(kept, "piece_ids binary, piece_text string"))
 

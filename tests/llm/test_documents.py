@@ -14,10 +14,11 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sparkmart.llm import sentencepiece_codec
 from sparkmart.llm.ngram_jaccard import keep_one_of_each, near_duplicate_classes
 from sparkmart.llm.passage_dedup import remove_repeated_passages, repeated_passages, similar_spans
 from sparkmart.llm.quality_rules import judge, keep_good
-from sparkmart.llm.sentencepiece_codec import encode_texts
+from sparkmart.llm.sentencepiece_codec import AgendaEncoder, encode_texts
 from sparkmart.llm.shingles import distinct, shingle_lists
 from sparkmart.llm.source_mixing import mix_sources, mixed_documents, word_count
 from sparkmart.llm.token_sequences import Shard, read_documents, write_sequences
@@ -206,6 +207,18 @@ def test_sentencepiece_round_trip(docs, rows, nothing):
     assert encode_texts(nothing, path).count() == 0
 
 
+def test_idle_encoder_gives_up_its_memory(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "MEMO_SECONDS", 0.05)
+    agenda = AgendaEncoder(sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    with agenda.remembering():
+        ids = agenda.encode_checked(["sea  wind\nland sea"])
+        assert agenda._first and agenda._later
+    agenda._rest.join()
+    assert not agenda._first and not agenda._later
+    with agenda.remembering():
+        assert agenda.encode_checked(["sea  wind\nland sea"]) == ids
+
+
 def test_token_sequences_round_trip(spark, docs, rows, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, folder = Tokenizer.from_file(path), new_work_path(spark, "sequences")
