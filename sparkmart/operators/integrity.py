@@ -108,7 +108,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], specs: Mapping[str, Tabl
 
 
 def flag_violations(
-    df: DataFrame, spec: TableSpec, published_parents: Mapping[str, DataFrame]
+    df: DataFrame, spec: TableSpec, published_parents: Mapping[str, DataFrame], keys_only: bool = False
 ) -> DataFrame:
     """Add ``__rule``: the first rule the row breaks (NULL when it breaks none).
 
@@ -116,13 +116,20 @@ def flag_violations(
     partially aggregated count and joined back (the duplicate set is small, so the
     optimizer broadcasts it at run time); each foreign key is a left join to the
     published parent's keys, which are unique because duplicates were held back there.
+
+    With ``keys_only``, the result has one row per primary key value and no other columns.
+    Rows with equal keys break the same first rule, so one pass over ``df`` is enough.
     """
     pk = list(spec.primary_key)
     null_cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.not_null], F.lit(False))
     dom_cond = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in spec.lengths.items()], F.lit(False))
     # Worked out before the joins, so that a reader of keys and rules alone moves no text.
     out = df.withColumns({"__null": null_cond, "__long": dom_cond})
-    if pk:
+    if keys_only:
+        checked = dict.fromkeys(["__null", "__long", *[fk.column for fk in spec.foreign_keys if fk.column not in pk]])
+        # What is checked on a row matters only where its key has no other row.
+        out = out.groupBy(*pk).agg((F.count("*") > 1).alias("__dup"), *[F.min(c).alias(c) for c in checked])
+    elif pk:
         dup = (
             df.groupBy(*pk).agg(F.count("*").alias("__n")).where(F.col("__n") > 1)
             .select(*[F.col(c).alias(f"__dk_{c}") for c in pk], F.lit(True).alias("__dup"))
@@ -146,7 +153,7 @@ def flag_violations(
         .when(F.col("__long"), "domain")
         .when(fk_cond, "foreign_key")
     )
-    return out.withColumn("__rule", rule).select(*df.columns, "__rule")
+    return out.withColumn("__rule", rule).select(*(pk if keys_only else df.columns), "__rule")
 
 
 def flag_violations_in_place(
@@ -160,8 +167,8 @@ def flag_violations_in_place(
     pk = list(spec.primary_key)
     if not pk:
         return flag_violations(df, spec, published_parents)
-    flagged = flag_violations(df, spec, published_parents).where(F.col("__rule").isNotNull())
-    broken = settled_keys(flagged.select(*[F.col(c).alias(f"__k_{c}") for c in pk], "__rule").distinct())
+    flagged = flag_violations(df, spec, published_parents, keys_only=True).where(F.col("__rule").isNotNull())
+    broken = settled_keys(flagged.select(*[F.col(c).alias(f"__k_{c}") for c in pk], "__rule"))
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in pk])
     return df.join(broken, same, "left").select(*df.columns, "__rule")
 

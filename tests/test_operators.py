@@ -133,6 +133,17 @@ def test_rows_checked_in_place_are_those_of_a_shuffle(spark, monkeypatch, most):
         assert rows(integrity.flag_violations_in_place(df, SPEC, {"parent": parent})) == rows(integrity.flag_violations(df, SPEC, {"parent": parent}))
 
 
+def test_keys_that_refer_to_a_parent_are_checked_in_place(spark):
+    spec = TableSpec("links", schema_of("a long, b long, name string"), primary_key=("a", "b"), lengths={"name": 3},
+                     foreign_keys=(ForeignKey("a", "parent", "pid", "cascade", "cascade"),))
+    links = [(10, 1, "x"), (10, 2, "long"), (10, 2, "x"), (11, 1, "x"), (10, 3, "long"), (10, None, "x"), (None, None, "x"), (None, None, None), (10, 4, None)]
+    parent = spark.createDataFrame([(10,)], "pid long")
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    for some in (links, []):
+        df = spark.createDataFrame(some, "a long, b long, name string")
+        assert rows(integrity.flag_violations_in_place(df, spec, {"parent": parent})) == rows(integrity.flag_violations(df, spec, {"parent": parent}))
+
+
 def test_apply_defaults_fills_only_absent_columns(spark):
     import datetime as dt
 

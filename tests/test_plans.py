@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from sparkmart.operators import integrity
 from sparkmart.plans import analytics, clean, graphs, loads, warehouse
 from sparkmart.sources.raw import RawTables
 
@@ -52,6 +53,13 @@ def test_texts_are_not_shuffled_to_check_keys(spark, sf_small, large_tables):
     assert "hashpartitioning" not in _plan(clean.build_clean_layer(raw, whole_rows=True)["comments"])
 
 
+def test_one_pass_lists_the_keys_that_break_a_rule(spark, sf_small, monkeypatch):
+    plans = []
+    monkeypatch.setattr(integrity, "settled_keys", lambda keys: plans.append(_plan(keys)) or keys)
+    loads.published_clean_layer(RawTables(spark, sf_small))["users"]
+    assert [plan.count("FileScan parquet") for plan in plans] == [1]
+
+
 def test_graph_jobs_checkpoint_instead_of_growing(spark, sf_small):
     # The iterative jobs return a result whose plan starts from checkpointed data.
     plan = _plan(graphs.run_duplicate_question_clusters(spark, sf_small))
